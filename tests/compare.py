@@ -23,12 +23,12 @@ def _norm(v, digits):
         if math.isnan(v):
             return ("nan",)
         return ("f", round(v, digits))
+    if hasattr(v, "asDict"):
+        return _norm(v.asDict(recursive=True), digits)
     if isinstance(v, (list, tuple)):
         return ("l", tuple(_norm(x, digits) for x in v))
     if isinstance(v, dict):
         return ("d", tuple(sorted((k, _norm(x, digits)) for k, x in v.items())))
-    if hasattr(v, "asDict"):
-        return _norm(v.asDict(recursive=True), digits)
     if v is None:
         return ("none",)
     return ("v", v)
@@ -45,9 +45,9 @@ def assert_same_rows(spark_df, data_dir: str, sql: str, digits: int = 9) -> int:
     assert list(spark_df.columns) == cols, (spark_df.columns, cols)
     a, b = canonical(got, digits), canonical(expected, digits)
     if a != b:
-        missing = [r for r in b if r not in a][:5]
-        extra = [r for r in a if r not in b][:5]
+        missing = [r for r in b if r not in a][:3]
+        extra = [r for r in a if r not in b][:3]
         raise AssertionError(
-            f"{len(got)} rows vs {len(expected)} expected; missing {missing}; extra {extra}"
+            f"{len(got)} rows vs {len(expected)} expected; missing {missing}; extra {extra}"[:3000]
         )
     return len(got)
