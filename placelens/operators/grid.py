@@ -58,6 +58,21 @@ def term_flags(labels: str | Column = LABELS, terms: list[str] = TERMS) -> list[
     return [contains_ci(text, t).alias(term_column(t)) for t in terms]
 
 
+def with_term_flags(rows: DataFrame, keep: list[str], terms: list[str]) -> DataFrame:
+    """``keep`` columns plus one boolean flag column per term.
+
+    The lower-cased label text is built once per row in its own projection and
+    every flag tests it, instead of joining and lower-casing the labels again for
+    each term inside the aggregate.
+    """
+    text = rows.select(*keep, F.lower(joined_labels(LABELS)).alias("_label_text"))
+    flags = [
+        F.coalesce(F.col("_label_text").contains(t.lower()), F.lit(False)).alias(term_column(t))
+        for t in dict.fromkeys(terms)
+    ]
+    return text.select(*keep, *flags)
+
+
 def category_flags(places: DataFrame) -> DataFrame:
     """For each place with a label list, which synergy-map terms its labels contain."""
     return places.where(F.col(LABELS).isNotNull()).select(PLACE_ID, *term_flags())
@@ -91,11 +106,12 @@ def cell_stats_from_rows(rows: DataFrame, target: str, keys: list[str] | None =
     requests are answered at once).
     """
     keys = list(keys or [])
-    text = joined_labels(LABELS)
-    syn = any_of([contains_ci(text, t) for t in synergy_terms(target)])
-    tgt = contains_ci(text, target)
+    terms = [target, *synergy_terms(target)]
+    flagged = with_term_flags(rows, [*keys, "cell_x", "cell_y", "locality"], terms)
+    syn = any_of([F.col(term_column(t)) for t in synergy_terms(target)])
+    tgt = F.col(term_column(target))
     return (
-        rows.groupBy(*keys, "cell_x", "cell_y")
+        flagged.groupBy(*keys, "cell_x", "cell_y")
         .agg(
             F.count(F.lit(1)).alias("activity"),
             _count_if(syn).alias("synergy"),
@@ -146,9 +162,10 @@ def cell_stats_all_categories(
     any-of-synergy flag for each target (a place counts once per target), then
     unpivots to one row per (target, cell).
     """
-    rows = grid_rows(places, min_lat, max_lat, min_lng, max_lng)
-    text = joined_labels(LABELS)
-    flags = {t: contains_ci(text, t) for t in TERMS}
+    rows = with_term_flags(
+        grid_rows(places, min_lat, max_lat, min_lng, max_lng), ["cell_x", "cell_y", "locality"], TERMS
+    )
+    flags = {t: F.col(term_column(t)) for t in TERMS}
     aggs = [F.count(F.lit(1)).alias("activity"), F.mode("locality", deterministic=True).alias("suburb")]
     for i, t in enumerate(TARGETS):
         aggs.append(_count_if(any_of([flags[s] for s in SYNERGY_MAP[t]])).alias(f"s{i}"))

@@ -29,8 +29,10 @@ def spark():
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="placelens-tests-"))
+    # spark.checkpoint.dir cannot change in a running session; when it is unset,
+    # give the context a fresh folder, which result tables then live under.
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="placelens-tests-"))
     yield session
 
 
