@@ -10,12 +10,20 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
 
+# Continuous jobs whose final result, once every landed file is processed, is
+# the result of a batch job; they share its statement.
+SAME_AS = {
+    "stream_apply_updates": "apply_place_updates",
+    "stream_ingest_places": "dedupe_release",
+    "stream_recommend_requests": "answer_recommend_requests",
+}
+
 
 def names() -> list[str]:
     """Jobs that have a reference statement."""
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
+    return sorted({p.stem for p in SQL_DIR.glob("*.sql")} | set(SAME_AS))
 
 
 def statement(name: str) -> str:
     """The reference statement of job ``name``."""
-    return (SQL_DIR / f"{name}.sql").read_text()
+    return (SQL_DIR / f"{SAME_AS.get(name, name)}.sql").read_text()
