@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placelens.operators import boxes
 from placelens.functions.columns import (
     any_of,
     cell_center,
@@ -215,3 +216,39 @@ def cell_activity_quantiles(places: DataFrame, accuracy: int = 10_000) -> DataFr
         F.col("q")[1].cast("bigint").alias("p90"),
         F.col("q")[2].cast("bigint").alias("p99"),
     )
+
+
+def target_case(values: dict[str, Column], target: Column) -> Column:
+    """The value of ``values`` for the target held in column ``target``; false for others."""
+    out = None
+    for t, v in values.items():
+        out = F.when(target == t, v) if out is None else out.when(target == t, v)
+    return out.otherwise(F.lit(False))
+
+
+def cell_stats_in_boxes(places: DataFrame, boxed: DataFrame, cells: DataFrame, keys: list[str]) -> DataFrame:
+    """Per (box, cell) statistics of each box's target over the place rows inside the box.
+
+    ``boxed`` holds the columns ``keys`` (which include ``target``) and the four
+    bounds; ``cells`` is ``cell_stats_all_categories`` of the same places. Cells
+    wholly inside a box take their precomputed statistics; only the cells a box
+    cuts are aggregated from place rows (see ``placelens.operators.boxes``).
+    Returns ``keys``, cell_x, cell_y, activity, synergy, target_density, suburb.
+    """
+    ext = boxes.cell_extent(cells)
+    with_bounds = boxes.with_cell_bounds(boxed)
+    out_cols = [*keys, "cell_x", "cell_y", "activity", "synergy", "target_density", "suburb"]
+    stats = cells.select("target", "cell_x", "cell_y", "activity", "synergy", "target_density", "suburb")
+    inner = boxes.interior_pairs(with_bounds, stats, ext, ["target"]).select(*out_cols)
+    rows = with_term_flags(grid_rows(places), ["latitude", "longitude", "cell_x", "cell_y", "locality"], TERMS)
+    pairs = boxes.border_pairs(with_bounds, rows, ext)
+    tcol = F.col("target")
+    syn = target_case({t: any_of([F.col(term_column(s)) for s in SYNERGY_MAP[t]]) for t in TARGETS}, tcol)
+    tgt = target_case({t: F.col(term_column(t)) for t in TARGETS}, tcol)
+    edge = pairs.groupBy(*keys, "cell_x", "cell_y").agg(
+        F.count(F.lit(1)).alias("activity"),
+        _count_if(syn).alias("synergy"),
+        _count_if(tgt).alias("target_density"),
+        F.mode("locality", deterministic=True).alias("suburb"),
+    )
+    return inner.unionByName(edge.select(*out_cols))
