@@ -73,3 +73,70 @@ def test_capped_training_uses_at_most_the_cap(spark):
     capped = ml.cap_cells(cells, 50)
     assert capped.count() == 50
     assert capped.select("cell_x", "cell_y").distinct().count() == 50
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_in_task_fits_follow_labels_for_every_target_and_mode(spark, scale):
+    from placelens.operators.grid import cell_stats_all_categories
+    from placelens.schema import MODES
+
+    places = read_table(spark, f"{data_root()}/{scale}", "places")
+    cells = cell_stats_all_categories(places).where(F.col("activity") > 2).toPandas()
+    for target, pdf in cells.groupby("target"):
+        if len(pdf) < 10:
+            continue
+        a, s, t = (pdf[c].to_numpy(float) for c in ["activity", "synergy", "target_density"])
+        feats = np.column_stack([a, s, t, s / np.maximum(a, 1), t / np.maximum(a, 1), np.log1p(a)])
+        for mode in MODES:
+            y = ml._label_values(a, s, t, mode)
+            pred, shares = ml.boosted_tree_predictions(feats, y)
+            if np.std(y) > 0:
+                assert np.corrcoef(pred, y)[0, 1] >= 0.95, (target, mode)
+            assert shares.min() >= 0 and abs(shares.sum() - 1) < 1e-9 or shares.sum() == 0
+
+
+def test_recommend_all_models_rank_training_cells(spark):
+    places = read_table(spark, f"{data_root()}/sf0.01", "places")
+    tops = ml.ml_recommend_all(places).collect()
+    by_model = {}
+    for r in tops:
+        by_model.setdefault((r["target"], r["mode"]), []).append(r)
+    assert len(by_model) == 33
+    for rows in by_model.values():
+        assert sorted(r["rank"] for r in rows) == [1, 2, 3, 4, 5]
+        assert all(r["activity"] > 2 for r in rows)
+
+
+def _ml_log(spark, rows):
+    # Made-up model requests for the test.
+    return spark.createDataFrame(
+        rows,
+        "request_id long, endpoint string, category string, mode string, "
+        "min_lat string, max_lat string, min_lng string, max_lng string, zones string",
+    ).withColumns({c: F.lit(None).cast("string") for c in ["country", "state", "row_limit", "open_only"]})
+
+
+def test_model_requests_train_on_their_own_area(spark):
+    places = read_table(spark, f"{data_root()}/sf0.01", "places")
+    log = _ml_log(
+        spark,
+        [
+            (1, "ml-recommend", "Cafe", "smart", "-1.30", "-1.15", "0.20", "0.40", "3"),
+            (2, "ml-recommend", " Cafe ", "SMART", "-1.30", "-1.15", "0.20", "0.40", "3"),
+            (3, "ml-recommend", "Office", "opportunity", None, None, None, None, "80"),
+            (4, "ml-recommend", "Cafe", "smart", "-1.226", "-1.224", "0.294", "0.296", None),
+            (5, "ml-recommend", "Coffee", "smart", None, None, None, None, None),
+        ],
+    )
+    # Request 3 (all cells of the table) goes to the cluster-wide trainer.
+    got = ml.answer_ml_requests(places, log, local_cells=100).collect()
+    by_request = {}
+    for r in got:
+        by_request.setdefault(r["request_id"], []).append(r)
+    assert set(by_request) == {1, 2, 3}
+    boxed = ml.training_cells(places, "Cafe", -1.30, -1.15, 0.20, 0.40).count()
+    assert {r["n_cells"] for r in by_request[1]} == {boxed}
+    assert sorted(tuple(r)[1:] for r in by_request[1]) == sorted(tuple(r)[1:] for r in by_request[2])
+    assert [r["rank"] for r in sorted(by_request[1], key=lambda r: r["rank"])] == [1, 2, 3]
+    assert {r["n_cells"] for r in by_request[3]} == {ml.training_cells(places, "Office").count()}
+    assert len(by_request[3]) == 50
