@@ -142,15 +142,53 @@ def scaled(cells: DataFrame) -> DataFrame:
 class SiteModel:
     """A fitted site model with the cells it was trained on."""
 
-    model: GBTRegressionModel
+    model: GBTRegressionModel | None  # None when the model was fitted inside one task
     cells: DataFrame  # training cells with features, z-features, label and prediction
     n_cells: int
+    shares: list[float] | None = None  # feature importances of a model fitted in a task
 
     def importances(self) -> list[tuple[str, float]]:
-        imp = self.model.featureImportances.toArray()
+        imp = self.shares if self.shares is not None else self.model.featureImportances.toArray()
         return [(f, float(v)) for f, v in zip(FEATURES, imp)]
 
 
+def _fit_in_task(prepared: DataFrame, trees: int, depth: int, rate: float) -> SiteModel:
+    """Fit one model on a training set small enough for one task (see LOCAL_FIT_CELLS)."""
+    zcols = [f"z_{f}" for f in FEATURES]
+    share_cols = [f"share_{f}" for f in FEATURES]
+    schema = T.StructType(
+        prepared.schema.fields + [T.StructField(c, T.DoubleType()) for c in [*zcols, "prediction", *share_cols]]
+    )
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.drop(columns=["_model"])
+        feats = pdf[FEATURES].to_numpy(dtype=float)
+        mean, dev = feats.mean(axis=0), feats.std(axis=0)
+        z = (feats - mean) / np.where(dev == 0, 1.0, dev)
+        y = pdf["label"].to_numpy(dtype=float)
+        pred, shares = boosted_tree_predictions(z, y, trees, depth, rate)
+        for i, c in enumerate(zcols):
+            pdf[c] = z[:, i]
+        pdf["prediction"] = np.clip(pred, y.min(), y.max())
+        for i, c in enumerate(share_cols):
+            pdf[c] = float(shares[i])
+        return pdf
+
+    predicted = (
+        prepared.withColumn("_model", F.lit(0))
+        .groupBy("_model")
+        .applyInPandas(fit, schema)
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    first = predicted.select(*share_cols).first()
+    return SiteModel(
+        model=None,
+        cells=predicted.drop(*share_cols),
+        n_cells=predicted.count(),
+        shares=[first[c] for c in share_cols],
+    )
+
+
 def fit_site_model(
     cells: DataFrame,
     mode: str,
@@ -158,9 +196,12 @@ def fit_site_model(
     depth: int = GBT_DEPTH,
     rate: float = GBT_RATE,
     seed: int = GBT_SEED,
+    local_cells: int | None = None,
 ) -> SiteModel:
     """Train the boosted-tree model on ``cells`` (training cells of one target).
 
+    The training cells are counted first: up to ``local_cells`` of them are
+    fitted inside one task, more by Spark ML's GBTRegressor across the cluster.
     Raises NotEnoughCells when there are fewer than ten cells.
     """
     prepared = with_features(cells).withColumn("label", label_expr(mode))
@@ -169,6 +210,8 @@ def fit_site_model(
     if n < ML_MIN_CELLS:
         prepared.unpersist()
         raise NotEnoughCells(f"{n} training cells; at least {ML_MIN_CELLS} are needed")
+    if n <= (LOCAL_FIT_CELLS if local_cells is None else local_cells):
+        return _fit_in_task(prepared, trees, depth, rate)
     parts = max(1, math.ceil(n / CELLS_PER_PARTITION))
     zcols = [f"z_{f}" for f in FEATURES]
     moments = feature_moments(prepared, ["label"])
@@ -236,12 +279,17 @@ def ml_recommend(
     min_lng: float | None = None,
     max_lng: float | None = None,
     max_cells: int | None = None,
+    local_cells: int | None = None,
 ) -> tuple[DataFrame, SiteModel]:
-    """Best cells for ``category`` by the site model, with the fitted model."""
+    """Best cells for ``category`` by the site model, with the fitted model.
+
+    ``local_cells`` bounds the training sets fitted inside one task (default
+    LOCAL_FIT_CELLS); larger ones are fitted by Spark ML.
+    """
     cells = training_cells(places, category.strip(), min_lat, max_lat, min_lng, max_lng)
     if max_cells is not None:
         cells = cap_cells(cells, max_cells)
-    site = fit_site_model(cells, mode)
+    site = fit_site_model(cells, mode, local_cells=local_cells)
     return top_zones(site, zones), site
 
 
@@ -443,7 +491,7 @@ def _fit_large(training: DataFrame, shapes: list[dict], keys: list[str], paralle
     def fit(shape):
         match = all_of([F.col(k).eqNullSafe(F.lit(shape[k])) for k in keys])
         try:
-            site = fit_site_model(training.where(match), shape["mode"])
+            site = fit_site_model(training.where(match), shape["mode"], local_cells=0)
         except NotEnoughCells:
             return None
         top = top_zones(site, shape["zones"])

@@ -28,10 +28,12 @@ def test_model_inputs_match_reference(spark, name, scale):
     assert_same_rows(WITH_SQL[name](spark, data_dir), data_dir, reference_sql.statement(name), 9)
 
 
-@pytest.fixture(scope="module")
-def cafe_model(spark):
+@pytest.fixture(scope="module", params=["in_task", "spark_ml"])
+def cafe_model(spark, request):
     places = read_table(spark, f"{data_root()}/sf0.01", "places")
-    return ml.ml_recommend(places, "Cafe", "smart", 5)
+    # A bound of 0 cells sends the fit to Spark ML's GBTRegressor.
+    local_cells = None if request.param == "in_task" else 0
+    return ml.ml_recommend(places, "Cafe", "smart", 5, local_cells=local_cells)
 
 
 def test_predictions_follow_labels(cafe_model):
