@@ -106,9 +106,13 @@ def recommend(
     return rank_cells(scored, k).select(*RANKED_COLUMNS).orderBy("rank")
 
 
-def recommend_all(places: DataFrame, k: int = CANDIDATE_CELLS) -> DataFrame:
-    """Top ``k`` cells for every target and every mode, from one aggregation."""
-    cells = cell_stats_all_categories(places).where(F.col("activity") > HEURISTIC_MIN_ACTIVITY)
+def recommend_all(places: DataFrame, k: int = CANDIDATE_CELLS, cells: DataFrame | None = None) -> DataFrame:
+    """Top ``k`` cells for every target and every mode, from one aggregation.
+
+    ``cells`` may hold a precomputed ``cell_stats_all_categories`` of ``places``.
+    """
+    cells = cell_stats_all_categories(places) if cells is None else cells
+    cells = cells.where(F.col("activity") > HEURISTIC_MIN_ACTIVITY)
     modes = F.array(*[F.lit(m) for m in MODES])
     scored = cells.withColumn("mode", F.explode(modes)).withColumn(
         "score", mode_score_column(F.col("mode"))
