@@ -99,6 +99,23 @@ def upper_key(c: str | Column) -> Column:
     return F.upper(col(c))
 
 
+# Search keys a prepared place table stores next to the raw columns (see
+# ``placelens.operators.release.prepared_places``).
+PREPARED_KEYS = {"country": "country_uc", "region": "region_uc"}
+
+
+def search_key(columns: list[str], c: str) -> Column:
+    """The upper-cased key of column ``c``: its stored copy in a prepared table
+    (a partition column there, so equality prunes folders), else computed."""
+    stored = PREPARED_KEYS.get(c)
+    return F.col(stored) if stored in columns else upper_key(c)
+
+
+def label_text(columns: list[str]) -> Column:
+    """Labels joined with '|': the stored ``label_text`` of a prepared table, else computed."""
+    return F.col("label_text") if "label_text" in columns else joined_labels(LABELS)
+
+
 def in_box(
     min_lat: float | Column | None = None,
     max_lat: float | Column | None = None,

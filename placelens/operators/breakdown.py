@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from placelens.functions.columns import in_box, located, top_category, upper_key
+from placelens.functions.columns import in_box, located, search_key, top_category, upper_key
 from placelens.schema import BREAKDOWN_LIMIT, BREAKDOWN_SAMPLE_CAP, LABELS, PLACE_ID
 
 
@@ -43,9 +43,9 @@ def breakdown_rows(
     c = (country or "").strip().upper()
     s = (state or "").strip().upper()
     if c:
-        cond = cond & (upper_key("country") == F.lit(c))
+        cond = cond & (search_key(places.columns, "country") == F.lit(c))
     if s:
-        cond = cond & (upper_key("region") == F.lit(s))
+        cond = cond & (search_key(places.columns, "region") == F.lit(s))
     return places.where(cond)
 
 

@@ -33,7 +33,12 @@ def synergy_terms(target: str) -> list[str]:
 
 
 def with_cells(df: DataFrame) -> DataFrame:
-    """Add cell_x and cell_y; rows must already have usable coordinates."""
+    """Add cell_x and cell_y; rows must already have usable coordinates.
+
+    A prepared place table already stores them and is used as it is.
+    """
+    if {"cell_x", "cell_y"} <= set(df.columns):
+        return df
     return df.withColumn("cell_x", cell_index("latitude")).withColumn(
         "cell_y", cell_index("longitude")
     )

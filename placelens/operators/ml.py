@@ -27,8 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from placelens.functions.columns import cell_center
-from placelens.functions.columns import all_of, any_of
+from placelens.functions.columns import all_of, any_of, cell_center
 from placelens.operators.grid import cell_stats, cell_stats_all_categories, cell_stats_in_boxes
 from placelens.operators.scoring import clamp_zones, normalize_mode
 from placelens.schema import (
@@ -42,7 +41,6 @@ from placelens.schema import (
     ML_MIN_ACTIVITY,
     ML_MIN_CELLS,
     MODES,
-    TARGETS,
 )
 
 # Training cells per partition when the model is fitted; small training sets fit

@@ -16,10 +16,10 @@ from placelens.functions.columns import (
     all_of,
     display_labels,
     in_box,
-    joined_labels,
+    label_text,
     like_ci,
     located,
-    upper_key,
+    search_key,
 )
 from placelens.schema import DEFAULT_LIMIT, LABELS, MAX_LIMIT
 
@@ -69,18 +69,24 @@ def location_filter(
     max_lat: float | None = None,
     min_lng: float | None = None,
     max_lng: float | None = None,
+    columns: list[str] | None = None,
 ) -> Column:
-    """Predicate of a location search; blank or None arguments mean no filter."""
+    """Predicate of a location search; blank or None arguments mean no filter.
+
+    ``columns`` are the columns of the searched frame; on a prepared table the
+    stored keys are used, so a country filter prunes its partition folders.
+    """
+    columns = list(columns or [])
     conds = [located(), F.col("name").isNotNull()]
     c = (country or "").strip().upper()
     s = (state or "").strip().upper()
     t = check_category_text(category or "")
     if c:
-        conds.append(upper_key("country") == F.lit(c))
+        conds.append(search_key(columns, "country") == F.lit(c))
     if s:
-        conds.append(upper_key("region") == F.lit(s))
+        conds.append(search_key(columns, "region") == F.lit(s))
     if t:
-        conds.append(like_ci(joined_labels(LABELS), t))
+        conds.append(like_ci(label_text(columns), t))
     conds.append(in_box(min_lat, max_lat, min_lng, max_lng))
     if open_only:
         conds.append(F.col("date_closed").isNull())
@@ -119,7 +125,7 @@ def find_locations(
 ) -> DataFrame:
     """Places meeting every given filter, at most ``limit`` of them, in no order."""
     n = clamp_limit(limit)
-    cond = location_filter(country, state, category, open_only, min_lat, max_lat, min_lng, max_lng)
+    cond = location_filter(country, state, category, open_only, min_lat, max_lat, min_lng, max_lng, places.columns)
     return location_record(places.where(cond)).limit(n)
 
 

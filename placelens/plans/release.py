@@ -76,8 +76,16 @@ def quarantine_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prepared table with search keys, partitioned by upper-cased country, read back."""
-    return publish(release.prepared_places(_places(spark, data_dir)), spark, "prepared_places", ["country_uc"])
+    """Prepared table with search keys, partitioned by upper-cased country, read back.
+
+    Rows are sorted by cell within each task before the write (no shuffle), so the
+    row groups of each country folder cover narrow coordinate ranges and box
+    filters skip most of them.
+    """
+    prepared = release.prepared_places(_places(spark, data_dir)).sortWithinPartitions(
+        "country_uc", "cell_x", "cell_y"
+    )
+    return publish(prepared, spark, "prepared_places", ["country_uc"])
 
 
 def export_by_country(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ The place rows below are made up for these tests.
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 
 import pytest
@@ -181,3 +183,26 @@ def test_recommend_all_agrees_with_single_rankings(places):
         one = [tuple(r) for r in scoring.recommend(places, target, mode, 50).collect()]
         sub = every.where((F.col("target") == target) & (F.col("mode") == mode)).drop("target", "mode")
         assert sorted(one) == sorted(tuple(r) for r in sub.collect())
+
+
+def test_prepared_table_gives_the_same_answers_and_prunes_countries(spark, places):
+    from placelens.operators.release import prepared_places
+
+    prepared = prepared_places(places)
+    key = lambda df: sorted(repr(tuple(r)) for r in df.collect())
+    for kwargs in [dict(country=" us ", state="miselval county"), dict(category="caf_"), dict(min_lat=-1.3, max_lat=-1.1)]:
+        assert key(search.find_locations(prepared, **kwargs)) == key(search.find_locations(places, **kwargs))
+    assert key(category_breakdown(prepared, "US")) == key(category_breakdown(places, "US"))
+    assert key(grid.cell_stats(prepared, "Cafe")) == key(grid.cell_stats(places, "Cafe"))
+
+
+def test_prepared_folders_are_pruned_by_country(spark, places, tmp_path):
+    from placelens.operators.release import prepared_places
+
+    path = str(tmp_path / "prepared")
+    prepared_places(places).write.partitionBy("country_uc").parquet(path)
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        search.find_locations(spark.read.parquet(path), country="us").explain()
+    plan = out.getvalue()
+    assert "PartitionFilters: [isnotnull(country_uc" in plan and "(country_uc#" in plan
