@@ -9,7 +9,7 @@ per task before the shuffle and needs no salting.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placelens.operators import boxes
@@ -257,3 +257,65 @@ def cell_stats_in_boxes(places: DataFrame, boxed: DataFrame, cells: DataFrame, k
         F.mode("locality", deterministic=True).alias("suburb"),
     )
     return inner.unionByName(edge.select(*out_cols))
+
+
+def synergy_table(spark: SparkSession) -> DataFrame:
+    """The synergy map as rows (category, synergy_category), one per pair, in map order."""
+    rows = [(t, s) for t in TARGETS for s in SYNERGY_MAP[t]]
+    return spark.createDataFrame(rows, "category string, synergy_category string")
+
+
+def cell_neighbourhood_stats(
+    places: DataFrame,
+    target: str,
+    min_lat: float | None = None,
+    max_lat: float | None = None,
+    min_lng: float | None = None,
+    max_lng: float | None = None,
+) -> DataFrame:
+    """Per populated cell, the statistics of its 3 x 3 block of cells for one target.
+
+    A site near a cell edge also serves the neighbouring cells, so the block sums
+    of activity, synergy and target_density smooth the cell grid. Each cell's
+    statistics are sent to the keys of its nine block cells (itself included,
+    flagged) and summed per key in one aggregation; keys whose own cell holds no
+    rows are dropped by the flag, with no join.
+    """
+    cells = cell_stats(places, target, min_lat, max_lat, min_lng, max_lng)
+    offsets = F.array(*[F.lit(d) for d in (-1, 0, 1)])
+    spread = (
+        cells.select(
+            F.explode(offsets).alias("dx"), "cell_x", "cell_y", "activity", "synergy", "target_density"
+        )
+        .select(
+            "*",
+            F.explode(offsets).alias("dy"),
+        )
+        .select(
+            (F.col("cell_x") + F.col("dx")).alias("cell_x"),
+            (F.col("cell_y") + F.col("dy")).alias("cell_y"),
+            ((F.col("dx") == 0) & (F.col("dy") == 0)).alias("own"),
+            "activity",
+            "synergy",
+            "target_density",
+        )
+    )
+    block = spread.groupBy("cell_x", "cell_y").agg(
+        F.max("own").alias("own"),
+        F.sum(F.when(F.col("own"), F.col("activity"))).cast("bigint").alias("activity"),
+        F.sum("activity").cast("bigint").alias("block_activity"),
+        F.sum("synergy").cast("bigint").alias("block_synergy"),
+        F.sum("target_density").cast("bigint").alias("block_target_density"),
+        F.count(F.lit(1)).cast("int").alias("block_cells"),
+    )
+    return block.where(F.col("own")).select(
+        "cell_x",
+        "cell_y",
+        cell_center("cell_x").alias("center_lat"),
+        cell_center("cell_y").alias("center_lng"),
+        "activity",
+        "block_cells",
+        "block_activity",
+        "block_synergy",
+        "block_target_density",
+    )

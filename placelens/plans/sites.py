@@ -36,6 +36,11 @@ def cell_stats_all_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return grid.cell_stats_all_categories(_places(spark, data_dir))
 
 
+def cell_neighbourhood_stats(spark: SparkSession, data_dir: str, target: str = "Cafe") -> DataFrame:
+    """Per populated cell, the cafe statistics of its 3 x 3 block of cells."""
+    return grid.cell_neighbourhood_stats(_places(spark, data_dir), target)
+
+
 def approx_cell_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cell count and approximate median, p90 and p99 of cell activity."""
     return grid.cell_activity_quantiles(_places(spark, data_dir))

@@ -206,3 +206,16 @@ def test_prepared_folders_are_pruned_by_country(spark, places, tmp_path):
         search.find_locations(spark.read.parquet(path), country="us").explain()
     plan = out.getvalue()
     assert "PartitionFilters: [isnotnull(country_uc" in plan and "(country_uc#" in plan
+
+
+def test_synergy_table_holds_the_map(spark):
+    rows = grid.synergy_table(spark).collect()
+    assert len(rows) == 40
+    assert len({r["category"] for r in rows}) == 11
+    assert len({r["category"] for r in rows} | {r["synergy_category"] for r in rows}) == 12
+    assert [r["synergy_category"] for r in rows if r["category"] == "Cafe"] == [
+        "Office",
+        "Education",
+        "Retail",
+        "Health and Medicine",
+    ]
