@@ -7,7 +7,7 @@ row_number, which Spark plans with a partial WindowGroupLimit before the shuffle
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placelens.functions.columns import located, upper_key
@@ -98,3 +98,30 @@ def approx_distinct_places(places: DataFrame, rsd: float = 0.01) -> DataFrame:
         .groupBy("country")
         .agg(F.approx_count_distinct(PLACE_ID, rsd).cast("bigint").alias("distinct_places"))
     )
+
+
+# Well-formed contact values: an e-mail with one '@' and a dotted domain, no spaces;
+# a website that names its scheme; a phone number with at least six digits.
+EMAIL_TEXT = r"^[^@ \t\r\n]+@[^@ \t\r\n]+\.[^@ \t\r\n]+$"
+WEBSITE_TEXT = r"(?i)^https?://"
+MIN_PHONE_DIGITS = 6
+
+
+def contact_quality(places: DataFrame) -> DataFrame:
+    """Per exact country value: place rows and the share with a well-formed e-mail,
+    website and phone number (null counts as not well-formed)."""
+
+    def share(cond: Column) -> Column:
+        return F.avg(F.coalesce(cond, F.lit(False)).cast("double"))
+
+    digits = F.length(F.regexp_replace(F.col("tel"), r"[^0-9]", ""))
+    return (
+        places.where(F.col("country").isNotNull())
+        .groupBy("country")
+        .agg(
+            F.count(F.lit(1)).alias("places"),
+            share(F.col("email").rlike(EMAIL_TEXT)).alias("email_share"),
+            share(F.col("website").rlike(WEBSITE_TEXT)).alias("website_share"),
+            share(digits >= MIN_PHONE_DIGITS).alias("phone_share"),
+        )
+    )

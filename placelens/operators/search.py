@@ -7,6 +7,7 @@ whole-stage generated code right after the scan.
 
 from __future__ import annotations
 
+import math
 import re
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +22,7 @@ from placelens.functions.columns import (
     located,
     search_key,
 )
-from placelens.schema import DEFAULT_LIMIT, LABELS, MAX_LIMIT
+from placelens.schema import DEFAULT_LIMIT, LABELS, MAX_LIMIT, PLACE_ID
 
 # A category search text: letters of any script, digits, '_', white space, '&', ',' or '-'.
 CATEGORY_TEXT = re.compile(r"^[\w\s&,\-]+$")
@@ -132,3 +133,52 @@ def find_locations(
 def locations_json(records: DataFrame) -> DataFrame:
     """One JSON object per search record; null fields are left out."""
     return records.select(F.to_json(F.struct(*LOCATION_COLUMNS)).alias("json"))
+
+
+# Mean Earth radius in km (IUGG), used for great-circle distances.
+EARTH_RADIUS_KM = 6371.0088
+
+
+def great_circle_km(lat: float, lng: float) -> Column:
+    """Haversine distance in km from (lat, lng) to each row's latitude, longitude."""
+    p1, l1 = math.radians(lat), math.radians(lng)
+    p2, l2 = F.radians("latitude"), F.radians("longitude")
+    h = F.pow(F.sin((p2 - F.lit(p1)) / 2), 2) + F.lit(math.cos(p1)) * F.cos(p2) * F.pow(
+        F.sin((l2 - F.lit(l1)) / 2), 2
+    )
+    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
+
+
+def radius_box(lat: float, lng: float, radius_km: float) -> tuple[float, float, float | None, float | None]:
+    """Bounds (min_lat, max_lat, min_lng, max_lng) holding every point within ``radius_km``.
+
+    Latitude moves at most radius / R radians; longitude at most
+    asin(sin(radius / R) / cos(lat)) while the circle stays clear of a pole and of
+    the 180th meridian. Otherwise longitude is left unbounded. Bounds are widened
+    by a micro-degree so rounding never drops a row.
+    """
+    ang = radius_km / EARTH_RADIUS_KM
+    eps = 1e-6
+    dlat = math.degrees(ang)
+    min_lat, max_lat = lat - dlat - eps, lat + dlat + eps
+    if ang < math.pi / 2 and math.sin(ang) < math.cos(math.radians(lat)) and -90 < min_lat and max_lat < 90:
+        dlng = math.degrees(math.asin(math.sin(ang) / math.cos(math.radians(lat))))
+        if -180 <= lng - dlng - eps and lng + dlng + eps <= 180:
+            return min_lat, max_lat, lng - dlng - eps, lng + dlng + eps
+    return min_lat, max_lat, None, None
+
+
+def places_within_radius(places: DataFrame, lat: float, lng: float, radius_km: float) -> DataFrame:
+    """Located places within ``radius_km`` of (lat, lng), with their distance, in no order.
+
+    A bounding box of the circle filters first (it reaches the Parquet scan as
+    pushed filters); the exact great-circle distance decides.
+    """
+    if radius_km < 0:
+        raise ValueError("radius must not be negative")
+    box = radius_box(lat, lng, radius_km)
+    near = places.where(located() & in_box(*box))
+    return (
+        near.select(PLACE_ID, "name", "latitude", "longitude", great_circle_km(lat, lng).alias("distance_km"))
+        .where(F.col("distance_km") <= F.lit(radius_km))
+    )

@@ -76,3 +76,8 @@ def category_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     return taxonomy.category_consistency(
         _places(spark, data_dir), read_table(spark, data_dir, "categories")
     )
+
+
+def contact_quality_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country, the share of places with a well-formed e-mail, website and phone."""
+    return profile.contact_quality(_places(spark, data_dir))

@@ -56,3 +56,10 @@ def locations_json(spark: SparkSession, data_dir: str) -> DataFrame:
     records = search.find_locations(_places(spark, data_dir), country="US", state="MISELVAL COUNTY")
     path = write_json_lines(search.locations_json(records), run_folder(spark, "locations_json"))
     return spark.read.text(path).select(F.col("value").alias("json"))
+
+
+def places_within_radius(
+    spark: SparkSession, data_dir: str, lat: float = -1.225, lng: float = 0.295, radius_km: float = 5.0
+) -> DataFrame:
+    """Places within 5 km of a point in the dense downtown block, with their distance."""
+    return search.places_within_radius(_places(spark, data_dir), lat, lng, radius_km)

@@ -219,3 +219,31 @@ def test_synergy_table_holds_the_map(spark):
         "Retail",
         "Health and Medicine",
     ]
+
+
+@pytest.mark.parametrize("lat, lng, radius", [(-1.225, 0.295, 5.0), (89.9, 10.0, 50.0), (10.0, 179.99, 20.0), (-60.0, -45.0, 800.0)])
+def test_radius_box_holds_every_point_within_the_radius(lat, lng, radius):
+    import numpy as np
+
+    rng = np.random.default_rng(7)
+    r = search.EARTH_RADIUS_KM
+    # Points at random bearings and distances up to the radius, by the direct formula on a sphere.
+    d = rng.uniform(0, radius, 20000) / r
+    b = rng.uniform(0, 2 * np.pi, 20000)
+    p1, l1 = np.radians(lat), np.radians(lng)
+    p2 = np.arcsin(np.sin(p1) * np.cos(d) + np.cos(p1) * np.sin(d) * np.cos(b))
+    l2 = l1 + np.arctan2(np.sin(b) * np.sin(d) * np.cos(p1), np.cos(d) - np.sin(p1) * np.sin(p2))
+    plat, plng = np.degrees(p2), (np.degrees(l2) + 540) % 360 - 180
+    lo_lat, hi_lat, lo_lng, hi_lng = search.radius_box(lat, lng, radius)
+    assert ((plat >= lo_lat) & (plat <= hi_lat)).all()
+    if lo_lng is not None:
+        assert ((plng >= lo_lng) & (plng <= hi_lng)).all()
+
+
+def test_radius_search_pushes_its_box_to_the_scan(spark, places):
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        search.places_within_radius(places, -1.225, 0.295, 5.0).explain()
+    assert "PushedFilters: [IsNotNull(latitude), IsNotNull(longitude), GreaterThanOrEqual(latitude" in out.getvalue()
+    with pytest.raises(ValueError):
+        search.places_within_radius(places, 0.0, 0.0, -1.0)
