@@ -17,6 +17,9 @@ from placelens.sources.tables import read_table
 from placelens.streaming import jobs
 
 
+# The jobs below take one file per micro-batch, so results are merged across many batches.
+
+
 def _land(df, folder, parts):
     """Write ``df`` into ``folder`` as ``parts`` more Parquet files (appended)."""
     df.repartition(parts).write.mode("append").parquet(folder)
@@ -51,17 +54,17 @@ def test_country_counts_survive_a_restart(spark, places):
     landing, state = f"{root}/landing", f"{root}/state"
     first, second = places.randomSplit([0.5, 0.5], seed=7)
     _land(first, landing, 2)
-    jobs.stream_country_counts(spark, landing, state)
+    jobs.stream_country_counts(spark, landing, state, max_files=1)
     _drop_last_commit(state)
     _land(second, landing, 2)
-    got = jobs.stream_country_counts(spark, landing, state)
+    got = jobs.stream_country_counts(spark, landing, state, max_files=1)
     assert canonical(got.collect()) == canonical(_country_counts(places).collect())
 
 
 def test_cell_activity_equals_batch(spark, places):
     root = tempfile.mkdtemp(prefix="placelens-stream-")
     _land(places, f"{root}/landing", 3)
-    got = jobs.stream_cell_activity(spark, f"{root}/landing", f"{root}/state")
+    got = jobs.stream_cell_activity(spark, f"{root}/landing", f"{root}/state", max_files=1)
     assert canonical(got.collect()) == canonical(grid.cell_activity(places).collect())
 
 
@@ -79,10 +82,10 @@ def test_ingest_keeps_latest_row_per_place_in_any_order(spark, places):
     landing, state = f"{root}/landing", f"{root}/state"
     newer, older = places.randomSplit([0.5, 0.5], seed=3)
     _land(newer, landing, 2)
-    jobs.stream_ingest_places(spark, landing, state)
+    jobs.stream_ingest_places(spark, landing, state, max_files=1)
     _drop_last_commit(state)
     _land(older, landing, 2)
-    got = jobs.stream_ingest_places(spark, landing, state)
+    got = jobs.stream_ingest_places(spark, landing, state, max_files=1)
     assert canonical(got.collect()) == canonical(release.dedupe_release(places).collect())
 
 
@@ -94,10 +97,10 @@ def test_apply_updates_in_any_arrival_order(spark):
     landing, state = f"{root}/landing", f"{root}/state"
     late, early = updates.randomSplit([0.3, 0.7], seed=11)
     _land(early, landing, 2)
-    jobs.stream_apply_updates(spark, places, landing, state)
+    jobs.stream_apply_updates(spark, places, landing, state, max_files=1)
     _drop_last_commit(state)
     _land(late, landing, 2)
-    got = jobs.stream_apply_updates(spark, places, landing, state)
+    got = jobs.stream_apply_updates(spark, places, landing, state, max_files=1)
     assert canonical(got.collect()) == canonical(changes.apply_updates(places, updates).collect())
 
 
@@ -107,5 +110,5 @@ def test_streamed_requests_equal_batch_answers(spark):
     log = read_table(spark, data_dir, "site_requests")
     root = tempfile.mkdtemp(prefix="placelens-stream-")
     _land(log, f"{root}/landing", 3)
-    got = jobs.stream_recommend_requests(spark, places, f"{root}/landing", f"{root}/state")
+    got = jobs.stream_recommend_requests(spark, places, f"{root}/landing", f"{root}/state", max_files=1)
     assert canonical(got.collect()) == canonical(answer_recommend_requests(places, log).collect())
