@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from placelens.functions.columns import located, upper_key
+from placelens.functions.columns import located, search_key, upper_key
 from placelens.schema import COUNTRY_PROFILE_LIMIT, PLACE_ID, STATE_PROFILE_LIMIT
 
 
@@ -51,12 +51,13 @@ def state_profile(places: DataFrame, country: str | None, limit: int = STATE_PRO
     value; a blank country gives no rows.
     """
     code = (country or "").strip().upper()
-    cond = located() & F.col("region").isNotNull() & (upper_key("country") == F.lit(code))
+    cols = places.columns
+    cond = located() & F.col("region").isNotNull() & (search_key(cols, "country") == F.lit(code))
     if not code:
         cond = F.lit(False)
     g = (
         places.where(cond)
-        .groupBy(upper_key("region").alias("state"))
+        .groupBy(search_key(cols, "region").alias("state"))
         .agg(
             F.count(F.lit(1)).alias("place_count"),
             F.avg("latitude").alias("mean_lat"),
