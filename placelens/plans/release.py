@@ -78,12 +78,16 @@ def quarantine_places(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepared table with search keys, partitioned by upper-cased country, read back.
 
-    Rows are sorted by cell within each task before the write (no shuffle), so the
-    row groups of each country folder cover narrow coordinate ranges and box
+    Rows are rebalanced on the country key (adaptive execution splits a large
+    country over several tasks and merges small ones, so each folder gets a few
+    well-sized files instead of one file per task) and sorted by cell within each
+    task, so the row groups of each folder cover narrow coordinate ranges and box
     filters skip most of them.
     """
-    prepared = release.prepared_places(_places(spark, data_dir)).sortWithinPartitions(
-        "country_uc", "cell_x", "cell_y"
+    prepared = (
+        release.prepared_places(_places(spark, data_dir))
+        .hint("rebalance", "country_uc")
+        .sortWithinPartitions("country_uc", "cell_x", "cell_y")
     )
     return publish(prepared, spark, "prepared_places", ["country_uc"])
 
@@ -92,11 +96,13 @@ def export_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole table written as one sub-folder per exact country value, read back.
 
     The folder key is a copy of country, so the stored country keeps its exact
-    value (an empty text is not turned into null by the folder name).
+    value (an empty text is not turned into null by the folder name). Rows are
+    rebalanced on the key before the write, so each folder gets a few well-sized
+    files rather than one small file per task.
     """
     places = _places(spark, data_dir)
     path = write_parquet(
-        places.withColumn("country_value", F.col("country")),
+        places.withColumn("country_value", F.col("country")).hint("rebalance", "country_value"),
         run_folder(spark, "places_by_country"),
         ["country_value"],
     )
