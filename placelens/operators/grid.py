@@ -223,38 +223,111 @@ def cell_activity_quantiles(places: DataFrame, accuracy: int = 10_000) -> DataFr
     )
 
 
-def target_case(values: dict[str, Column], target: Column) -> Column:
-    """The value of ``values`` for the target held in column ``target``; false for others."""
+# A cell with more place rows than this is read through its sub-cells when a box
+# cuts it, and the dense-cell list is broadcast while it has at most this many rows.
+DENSE_CELL_ROWS = 10_000
+BROADCAST_DENSE_CELLS = 1_000_000
+
+
+def _pick(values: dict[str, Column], target: Column, default: Column) -> Column:
     out = None
     for t, v in values.items():
         out = F.when(target == t, v) if out is None else out.when(target == t, v)
-    return out.otherwise(F.lit(False))
+    return out.otherwise(default)
 
 
-def cell_stats_in_boxes(places: DataFrame, boxed: DataFrame, cells: DataFrame, keys: list[str]) -> DataFrame:
+def cell_stats_in_boxes(
+    places: DataFrame, boxed: DataFrame, cells: DataFrame, keys: list[str], dense_rows: int = DENSE_CELL_ROWS
+) -> DataFrame:
     """Per (box, cell) statistics of each box's target over the place rows inside the box.
 
     ``boxed`` holds the columns ``keys`` (which include ``target``) and the four
     bounds; ``cells`` is ``cell_stats_all_categories`` of the same places. Cells
-    wholly inside a box take their precomputed statistics; only the cells a box
-    cuts are aggregated from place rows (see ``placelens.operators.boxes``).
+    wholly inside a box take their precomputed statistics. Of the cells a box
+    cuts, a cell of at most ``dense_rows`` rows is aggregated from its rows inside
+    the box; a denser cell is read through its 0.0001-degree sub-cells: sub-cells
+    wholly inside the box by their aggregates, and only the rows on the box's
+    sub-cell lines one by one (see ``placelens.operators.boxes``). Border counts
+    are summed per locality first, so the suburb is picked exactly as ``mode``
+    would: the most frequent non-null locality, ties to the smallest.
     Returns ``keys``, cell_x, cell_y, activity, synergy, target_density, suburb.
     """
     ext = boxes.cell_extent(cells)
-    with_bounds = boxes.with_cell_bounds(boxed)
+    bounded = boxes.with_sub_bounds(boxes.with_cell_bounds(boxed))
     out_cols = [*keys, "cell_x", "cell_y", "activity", "synergy", "target_density", "suburb"]
     stats = cells.select("target", "cell_x", "cell_y", "activity", "synergy", "target_density", "suburb")
-    inner = boxes.interior_pairs(with_bounds, stats, ext, ["target"]).select(*out_cols)
-    rows = with_term_flags(grid_rows(places), ["latitude", "longitude", "cell_x", "cell_y", "locality"], TERMS)
-    pairs = boxes.border_pairs(with_bounds, rows, ext)
+    inner = boxes.interior_pairs(bounded, stats, ext, ["target"]).select(*out_cols)
+
+    dense = (
+        cells.where((F.col("target") == TARGETS[0]) & (F.col("activity") > dense_rows))
+        .select("cell_x", "cell_y", F.lit(True).alias("dense"))
+    )
+    if dense.count() <= BROADCAST_DENSE_CELLS:
+        dense = F.broadcast(dense)
+    rows = (
+        with_term_flags(grid_rows(places), ["latitude", "longitude", "cell_x", "cell_y", "locality"], TERMS)
+        .join(dense, ["cell_x", "cell_y"], "left")
+        .withColumn("dense", F.coalesce("dense", F.lit(False)))
+    )
+    flags = {t: F.col(term_column(t)) for t in TERMS}
+    syn_flag = {t: any_of([flags[x] for x in SYNERGY_MAP[t]]) for t in TARGETS}
     tcol = F.col("target")
-    syn = target_case({t: any_of([F.col(term_column(s)) for s in SYNERGY_MAP[t]]) for t in TARGETS}, tcol)
-    tgt = target_case({t: F.col(term_column(t)) for t in TARGETS}, tcol)
-    edge = pairs.groupBy(*keys, "cell_x", "cell_y").agg(
-        F.count(F.lit(1)).alias("activity"),
-        _count_if(syn).alias("synergy"),
-        _count_if(tgt).alias("target_density"),
-        F.mode("locality", deterministic=True).alias("suburb"),
+    part_cols = [*keys, "cell_x", "cell_y", "locality", "n", "s", "t"]
+
+    def row_parts(pairs: DataFrame) -> DataFrame:
+        return pairs.select(
+            *keys,
+            "cell_x",
+            "cell_y",
+            "locality",
+            F.lit(1).cast("bigint").alias("n"),
+            _pick({t: v.cast("bigint") for t, v in syn_flag.items()}, tcol, F.lit(0).cast("bigint")).alias("s"),
+            _pick({t: flags[t].cast("bigint") for t in TARGETS}, tcol, F.lit(0).cast("bigint")).alias("t"),
+        )
+
+    # Cut cells of ordinary density: their rows inside the box.
+    sparse_parts = row_parts(boxes.border_pairs(bounded, rows.where(~F.col("dense")), ext))
+
+    # Cut dense cells: aggregates of sub-cells wholly inside the box ...
+    dense_rows_df = rows.where(F.col("dense")).withColumns(
+        {"sub_x": boxes.sub_index("latitude"), "sub_y": boxes.sub_index("longitude")}
+    )
+    sub_aggs = [F.count(F.lit(1)).alias("n")]
+    for i, t in enumerate(TARGETS):
+        sub_aggs += [
+            F.sum(syn_flag[t].cast("bigint")).alias(f"s{i}"),
+            F.sum(flags[t].cast("bigint")).alias(f"t{i}"),
+        ]
+    sub_cells = dense_rows_df.groupBy("cell_x", "cell_y", "sub_x", "sub_y", "locality").agg(*sub_aggs)
+    sub_parts = (
+        boxes.border_cell_pairs(bounded, sub_cells, ext)
+        .where(boxes.sub_interior())
+        .select(
+            *keys,
+            "cell_x",
+            "cell_y",
+            "locality",
+            "n",
+            _pick({t: F.col(f"s{i}") for i, t in enumerate(TARGETS)}, tcol, F.lit(0).cast("bigint")).alias("s"),
+            _pick({t: F.col(f"t{i}") for i, t in enumerate(TARGETS)}, tcol, F.lit(0).cast("bigint")).alias("t"),
+        )
+    )
+    # ... and their rows on the box's sub-cell lines, tested exactly.
+    line_parts = row_parts(boxes.sub_line_pairs(bounded, dense_rows_df, ext))
+
+    by_locality = (
+        sparse_parts.select(*part_cols)
+        .unionByName(sub_parts.select(*part_cols))
+        .unionByName(line_parts.select(*part_cols))
+        .groupBy(*keys, "cell_x", "cell_y", "locality")
+        .agg(F.sum("n").alias("n"), F.sum("s").alias("s"), F.sum("t").alias("t"))
+    )
+    most_frequent = F.when(F.col("locality").isNotNull(), F.struct((-F.col("n")).alias("k"), F.col("locality").alias("l")))
+    edge = by_locality.groupBy(*keys, "cell_x", "cell_y").agg(
+        F.sum("n").cast("bigint").alias("activity"),
+        F.sum("s").cast("bigint").alias("synergy"),
+        F.sum("t").cast("bigint").alias("target_density"),
+        F.min_by("locality", most_frequent).alias("suburb"),
     )
     return inner.unionByName(edge.select(*out_cols))
 

@@ -77,3 +77,52 @@ def test_interior_and_border_cells_add_up_to_the_box(spark, points, box_list):
 def test_cell_index_is_the_floor_of_the_double_division(spark, v):
     got = spark.range(1).select(cell_index(F.lit(v))).first()[0]
     assert got == math.floor(v / 0.01)
+
+
+# Coordinates on and near 0.0001-degree sub-cell edges inside two cells.
+SUB_EDGES = [0.0100 + i / 10000 for i in range(-3, 4)] + [-0.0200 + i / 10000 for i in range(-3, 4)]
+SUB_COORD = st.one_of(
+    st.sampled_from(SUB_EDGES),
+    st.sampled_from([e + d for e in SUB_EDGES for d in (-1e-10, 1e-10, 0.00005)]),
+    st.floats(min_value=-0.0205, max_value=0.0105, allow_nan=False),
+)
+SUB_BOUND = st.one_of(st.none(), SUB_COORD)
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    points=st.lists(st.tuples(SUB_COORD, SUB_COORD), min_size=1, max_size=60),
+    box_list=st.lists(st.tuples(SUB_BOUND, SUB_BOUND, SUB_BOUND, SUB_BOUND), min_size=1, max_size=4),
+)
+def test_dense_cells_through_sub_cells_add_up_to_the_box(spark, points, box_list):
+    rows = spark.createDataFrame(points, "latitude double, longitude double").withColumns(
+        {
+            "cell_x": cell_index("latitude"),
+            "cell_y": cell_index("longitude"),
+            "sub_x": boxes.sub_index("latitude"),
+            "sub_y": boxes.sub_index("longitude"),
+        }
+    )
+    cells = rows.groupBy("cell_x", "cell_y").agg(F.count(F.lit(1)).alias("n"))
+    subs = rows.groupBy("cell_x", "cell_y", "sub_x", "sub_y").agg(F.count(F.lit(1)).alias("n"))
+    box_df = spark.createDataFrame(
+        [(i, *b) for i, b in enumerate(box_list)],
+        "box long, min_lat double, max_lat double, min_lng double, max_lng double",
+    )
+    bounded = boxes.with_sub_bounds(boxes.with_cell_bounds(box_df))
+    ext = boxes.cell_extent(cells)
+    parts = [
+        boxes.interior_pairs(bounded, cells, ext).select("box", "cell_x", "cell_y", "n"),
+        boxes.border_cell_pairs(bounded, subs, ext).where(boxes.sub_interior()).select("box", "cell_x", "cell_y", "n"),
+        boxes.sub_line_pairs(bounded, rows, ext).select("box", "cell_x", "cell_y", F.lit(1).cast("bigint").alias("n")),
+    ]
+    union = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    got = {
+        (r["box"], r["cell_x"], r["cell_y"]): r["n"]
+        for r in union.groupBy("box", "cell_x", "cell_y").agg(F.sum("n").alias("n")).collect()
+    }
+    want = {}
+    for i, box in enumerate(box_list):
+        for cell, n in _brute(points, box).items():
+            want[(i, *cell)] = n
+    assert got == want
