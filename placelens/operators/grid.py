@@ -262,7 +262,8 @@ def cell_stats_in_boxes(
         cells.where((F.col("target") == TARGETS[0]) & (F.col("activity") > dense_rows))
         .select("cell_x", "cell_y", F.lit(True).alias("dense"))
     )
-    if dense.count() <= BROADCAST_DENSE_CELLS:
+    n_dense = dense.count()
+    if n_dense <= BROADCAST_DENSE_CELLS:
         dense = F.broadcast(dense)
     rows = (
         with_term_flags(grid_rows(places), ["latitude", "longitude", "cell_x", "cell_y", "locality"], TERMS)
@@ -315,11 +316,11 @@ def cell_stats_in_boxes(
     # ... and their rows on the box's sub-cell lines, tested exactly.
     line_parts = row_parts(boxes.sub_line_pairs(bounded, dense_rows_df, ext))
 
+    parts = sparse_parts.select(*part_cols)
+    if n_dense:
+        parts = parts.unionByName(sub_parts.select(*part_cols)).unionByName(line_parts.select(*part_cols))
     by_locality = (
-        sparse_parts.select(*part_cols)
-        .unionByName(sub_parts.select(*part_cols))
-        .unionByName(line_parts.select(*part_cols))
-        .groupBy(*keys, "cell_x", "cell_y", "locality")
+        parts.groupBy(*keys, "cell_x", "cell_y", "locality")
         .agg(F.sum("n").alias("n"), F.sum("s").alias("s"), F.sum("t").alias("t"))
     )
     most_frequent = F.when(F.col("locality").isNotNull(), F.struct((-F.col("n")).alias("k"), F.col("locality").alias("l")))
