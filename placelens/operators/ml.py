@@ -3,13 +3,18 @@
 Training cells are the grid cells with more than two places. Each cell gets six
 features (activity, synergy, target_density, their two ratios and log activity),
 standardised with the population mean and deviation, and a label from the
-heuristic score of the chosen mode. Spark ML's GBTRegressor (100 trees, depth 3,
-step 0.1, squared error) fits the label and predicts every training cell; the
+heuristic score of the chosen mode. Boosted regression trees (100 trees, depth 3,
+step 0.1, squared error) fit the label and predict every training cell; the
 best-predicted cells are the recommendation.
 
-Training is distributed by Spark ML. Several models (one per target and mode, or
-one per request) are fitted concurrently from a thread pool, the way Spark ML's
-own model selection runs candidate fits in parallel.
+Where a model is fitted depends on its training set, which is counted first:
+
+* up to ``LOCAL_FIT_CELLS`` cells, inside one task by ``boosted_tree_predictions``
+  (NumPy, histogram splits). Many such models - one per target and mode, or one per
+  logged request - are fitted in one Spark job with ``applyInPandas``, one group
+  per model, so the number of models costs tasks, not driver round trips;
+* above it, by Spark ML's GBTRegressor across the cluster; several such fits run
+  concurrently from a thread pool, as Spark ML's own model selection does.
 """
 
 from __future__ import annotations
