@@ -184,10 +184,12 @@ def _fit_in_task(prepared: DataFrame, trees: int, depth: int, rate: float) -> Si
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     first = predicted.select(*share_cols).first()
+    n = predicted.count()
+    prepared.unpersist()
     return SiteModel(
         model=None,
         cells=predicted.drop(*share_cols),
-        n_cells=predicted.count(),
+        n_cells=n,
         shares=[first[c] for c in share_cols],
     )
 
@@ -240,7 +242,11 @@ def fit_site_model(
         model.transform(train)
         .drop("features")
         .withColumn("prediction", F.least(F.greatest("prediction", F.lit(lo)), F.lit(hi)))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    predicted.count()
+    train.unpersist()
+    prepared.unpersist()
     return SiteModel(model=model, cells=predicted, n_cells=n)
 
 
