@@ -128,3 +128,20 @@ def test_request_counts_take_late_requests_into_their_hour(spark):
         F.count(F.lit(1)).alias("requests")
     )
     assert canonical(got.collect()) == canonical(want.collect())
+
+
+def test_streamed_requests_survive_a_restart_and_answer_once(spark):
+    data_dir = f"{data_root()}/sf0.01"
+    places = read_table(spark, data_dir, "places")
+    log = read_table(spark, data_dir, "site_requests")
+    root = tempfile.mkdtemp(prefix="placelens-stream-")
+    landing, state = f"{root}/landing", f"{root}/state"
+    first, second = log.randomSplit([0.5, 0.5], seed=3)
+    _land(first, landing, 2)
+    jobs.stream_recommend_requests(spark, places, landing, state, max_files=1)
+    _drop_last_commit(state)
+    _land(second, landing, 2)
+    got = jobs.stream_recommend_requests(spark, places, landing, state, max_files=1)
+    rows = got.collect()
+    assert len({(r["request_id"], r["rank"]) for r in rows}) == len(rows)
+    assert canonical(rows) == canonical(answer_recommend_requests(places, log).collect())
