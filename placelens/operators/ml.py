@@ -564,7 +564,8 @@ def answer_ml_requests(
 ) -> DataFrame:
     """Top zones of every accepted 'ml-recommend' request, each from a model of its own area.
 
-    Requests asking the same question (target, mode, box, zones) share one model.
+    Requests asking about the same target, mode and box share one model, ranked as
+    far as the largest number of zones among them.
     Training cells of a boxed request come from the per-cell statistics of cells
     wholly inside its box and from the place rows of the cells its box cuts.
     Requests whose area has fewer than ten training cells get no rows.
@@ -579,8 +580,10 @@ def answer_ml_requests(
         *rq.typed_bounds(),
         rq.zones().alias("zones"),
     )
-    keys = ["target", "mode", *rq.BOUNDS, "zones"]
-    shapes = shaped.select(*keys).distinct()
+    # One model per (target, mode, box), ranked as far as the largest zones asked.
+    model_keys = ["target", "mode", *rq.BOUNDS]
+    keys = [*model_keys, "zones"]
+    shapes = shaped.groupBy(*model_keys).agg(F.max("zones").alias("zones"))
     cells = cell_stats_all_categories(places).persist(StorageLevel.MEMORY_AND_DISK)
     has_bound = any_of([F.col(b).isNotNull() for b in rq.BOUNDS])
     stat_cols = ["cell_x", "cell_y", "activity", "synergy", "target_density", "suburb"]
@@ -588,8 +591,12 @@ def answer_ml_requests(
     boxed_cells = cell_stats_in_boxes(places, shapes.where(has_bound), cells, keys)
     training = open_cells.unionByName(boxed_cells).where(F.col("activity") > ML_MIN_ACTIVITY)
     answers = fit_models(training, keys, local_cells, parallelism)
-    on = [shaped[k].eqNullSafe(answers[k]) for k in keys]
-    return shaped.join(answers, on).select(shaped["request_id"], *[answers[c] for c in top_zones_columns()])
+    on = [shaped[k].eqNullSafe(answers[k]) for k in model_keys]
+    return (
+        shaped.join(answers, on)
+        .where(answers["rank"] <= shaped["zones"])
+        .select(shaped["request_id"], *[answers[c] for c in top_zones_columns()])
+    )
 
 
 def top_zones_columns() -> list[str]:

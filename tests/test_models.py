@@ -128,6 +128,7 @@ def test_model_requests_train_on_their_own_area(spark):
             (3, "ml-recommend", "Office", "opportunity", None, None, None, None, "80"),
             (4, "ml-recommend", "Cafe", "smart", "-1.226", "-1.224", "0.294", "0.296", None),
             (5, "ml-recommend", "Coffee", "smart", None, None, None, None, None),
+            (6, "ml-recommend", "Cafe", "smart", "-1.30", "-1.15", "0.20", "0.40", "10"),
         ],
     )
     # Request 3 (all cells of the table) goes to the cluster-wide trainer.
@@ -135,7 +136,11 @@ def test_model_requests_train_on_their_own_area(spark):
     by_request = {}
     for r in got:
         by_request.setdefault(r["request_id"], []).append(r)
-    assert set(by_request) == {1, 2, 3}
+    assert set(by_request) == {1, 2, 3, 6}
+    # Request 6 shares request 1's model and asks for more zones.
+    six = sorted(by_request[6], key=lambda r: r["rank"])
+    assert [r["rank"] for r in six] == list(range(1, 11))
+    assert [tuple(r)[1:] for r in six[:3]] == [tuple(r)[1:] for r in sorted(by_request[1], key=lambda r: r["rank"])]
     boxed = ml.training_cells(places, "Cafe", -1.30, -1.15, 0.20, 0.40).count()
     assert {r["n_cells"] for r in by_request[1]} == {boxed}
     assert sorted(tuple(r)[1:] for r in by_request[1]) == sorted(tuple(r)[1:] for r in by_request[2])
