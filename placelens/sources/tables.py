@@ -11,7 +11,6 @@ new table and never appends to, or deletes, an earlier one.
 
 from __future__ import annotations
 
-import os
 import time
 import uuid
 
@@ -116,12 +115,3 @@ def publish(df: DataFrame, spark: SparkSession, name: str, partition_by: list[st
     path = write_parquet(df, run_folder(spark, name), partition_by)
     schema = df.schema
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-
-
-def local_path(path: str) -> str | None:
-    """The local file-system path of a ``file:`` or plain path, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
