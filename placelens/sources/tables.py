@@ -104,6 +104,19 @@ def write_parquet(
     return path
 
 
+def export_places(places: DataFrame, path: str) -> str:
+    """Write a whole place table to Parquet at ``path`` (refusing an existing folder)."""
+    return write_parquet(places, path)
+
+
+def export_subset(subset: DataFrame, path: str) -> str:
+    """Write a subset of places (such as one country's rows) to Parquet at ``path``.
+
+    Parquet keeps no row index, so nothing but the columns is written.
+    """
+    return write_parquet(subset, path)
+
+
 def write_json_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Write a one-column string DataFrame as text lines (one JSON object per line)."""
     df.write.mode(mode).text(path)

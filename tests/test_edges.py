@@ -247,3 +247,15 @@ def test_radius_search_pushes_its_box_to_the_scan(spark, places):
     assert "PushedFilters: [IsNotNull(latitude), IsNotNull(longitude), GreaterThanOrEqual(latitude" in out.getvalue()
     with pytest.raises(ValueError):
         search.places_within_radius(places, 0.0, 0.0, -1.0)
+
+
+def test_exports_write_every_row_and_refuse_an_existing_folder(spark, places, tmp_path):
+    from placelens.operators.release import country_subset
+    from placelens.sources.tables import export_places, export_subset
+
+    whole = export_places(places, str(tmp_path / "all"))
+    assert spark.read.parquet(whole).count() == places.count()
+    sub = export_subset(country_subset(places, "US"), str(tmp_path / "us"))
+    assert spark.read.parquet(sub).columns == places.columns
+    with pytest.raises(Exception):
+        export_places(places, whole)
