@@ -236,8 +236,33 @@ def _pick(values: dict[str, Column], target: Column, default: Column) -> Column:
     return out.otherwise(default)
 
 
+def flagged_grid_rows(places: DataFrame, cells: DataFrame, dense_rows: int = DENSE_CELL_ROWS) -> DataFrame:
+    """Grid rows with their term flags and a ``dense`` flag for cells of more than
+    ``dense_rows`` rows: the place rows that boxed requests read in the cells they cut.
+
+    ``cells`` is ``cell_stats_all_categories`` of ``places``. A job that answers
+    boxes repeatedly (a stream of requests) builds this once and keeps it.
+    """
+    dense = (
+        cells.where((F.col("target") == TARGETS[0]) & (F.col("activity") > dense_rows))
+        .select("cell_x", "cell_y", F.lit(True).alias("dense"))
+    )
+    if dense.count() <= BROADCAST_DENSE_CELLS:
+        dense = F.broadcast(dense)
+    return (
+        with_term_flags(grid_rows(places), ["latitude", "longitude", "cell_x", "cell_y", "locality"], TERMS)
+        .join(dense, ["cell_x", "cell_y"], "left")
+        .withColumn("dense", F.coalesce("dense", F.lit(False)))
+    )
+
+
 def cell_stats_in_boxes(
-    places: DataFrame, boxed: DataFrame, cells: DataFrame, keys: list[str], dense_rows: int = DENSE_CELL_ROWS
+    places: DataFrame,
+    boxed: DataFrame,
+    cells: DataFrame,
+    keys: list[str],
+    dense_rows: int = DENSE_CELL_ROWS,
+    rows: DataFrame | None = None,
 ) -> DataFrame:
     """Per (box, cell) statistics of each box's target over the place rows inside the box.
 
@@ -249,7 +274,8 @@ def cell_stats_in_boxes(
     wholly inside the box by their aggregates, and only the rows on the box's
     sub-cell lines one by one (see ``placelens.operators.boxes``). Border counts
     are summed per locality first, so the suburb is picked exactly as ``mode``
-    would: the most frequent non-null locality, ties to the smallest.
+    would: the most frequent non-null locality, ties to the smallest. ``rows`` may
+    hold a kept ``flagged_grid_rows`` of the same places and threshold.
     Returns ``keys``, cell_x, cell_y, activity, synergy, target_density, suburb.
     """
     ext = boxes.cell_extent(cells)
@@ -258,18 +284,8 @@ def cell_stats_in_boxes(
     stats = cells.select("target", "cell_x", "cell_y", "activity", "synergy", "target_density", "suburb")
     inner = boxes.interior_pairs(bounded, stats, ext, ["target"]).select(*out_cols)
 
-    dense = (
-        cells.where((F.col("target") == TARGETS[0]) & (F.col("activity") > dense_rows))
-        .select("cell_x", "cell_y", F.lit(True).alias("dense"))
-    )
-    n_dense = dense.count()
-    if n_dense <= BROADCAST_DENSE_CELLS:
-        dense = F.broadcast(dense)
-    rows = (
-        with_term_flags(grid_rows(places), ["latitude", "longitude", "cell_x", "cell_y", "locality"], TERMS)
-        .join(dense, ["cell_x", "cell_y"], "left")
-        .withColumn("dense", F.coalesce("dense", F.lit(False)))
-    )
+    n_dense = cells.where((F.col("target") == TARGETS[0]) & (F.col("activity") > dense_rows)).count()
+    rows = flagged_grid_rows(places, cells, dense_rows) if rows is None else rows
     flags = {t: F.col(term_column(t)) for t in TERMS}
     syn_flag = {t: any_of([flags[x] for x in SYNERGY_MAP[t]]) for t in TARGETS}
     tcol = F.col("target")
