@@ -259,3 +259,19 @@ def test_exports_write_every_row_and_refuse_an_existing_folder(spark, places, tm
     assert spark.read.parquet(sub).columns == places.columns
     with pytest.raises(Exception):
         export_places(places, whole)
+
+
+def test_landed_files_with_a_missing_or_retyped_column_are_refused(spark, places, tmp_path):
+    from pyspark.sql import types as T
+
+    from placelens.sources.tables import SchemaMismatch, load_places
+
+    # Made-up broken landings: one without a column, one with a column of another type.
+    missing = str(tmp_path / "missing")
+    places.drop("placemaker_url").write.parquet(missing)
+    retyped = str(tmp_path / "retyped")
+    places.withColumn("latitude", F.col("latitude").cast(T.StringType())).write.parquet(retyped)
+    with pytest.raises(SchemaMismatch, match="missing column placemaker_url"):
+        load_places(spark, missing)
+    with pytest.raises(SchemaMismatch, match="latitude is string"):
+        load_places(spark, retyped)
