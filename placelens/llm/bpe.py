@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
+import struct
 import uuid
 from collections.abc import Iterable
 
@@ -20,8 +21,8 @@ from placelens.llm.arrow import kept_in_worker, map_slices
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A single space between visible characters: no piece crosses it, so each side is encoded alone.
 WORD_START = re.compile(r"(?<=\S)(?= \S)")
-#: Encoded words that a worker remembers; it starts afresh beyond this number.
-REMEMBERED = 400_000
+#: Encoded words, and pieces of words, that a worker remembers; it starts afresh beyond this number.
+REMEMBERED = 700_000
 NO_PAIR = 1 << 62
 
 
@@ -51,7 +52,7 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     if (whole := ranks.get(piece)) is not None:
         return [whole]
     n = len(piece)
-    bits = n.bit_length()
+    bits = (n - 1).bit_length()
     leaves = 1 << bits
     tree = [NO_PAIR] * (2 * leaves)
     for i in range(n - 1):
@@ -69,7 +70,11 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
         while i > 1:
             a, b = tree[i], tree[i ^ 1]
             i >>= 1
-            tree[i] = a if a < b else b
+            if a > b:
+                a = b
+            if tree[i] == a:  # nothing changes further up
+                return
+            tree[i] = a
 
     def pair(i: int) -> int:
         """What leaf i holds for the live token at i and the one after it."""
@@ -95,22 +100,30 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 class Encoder:
-    """Encodes and decodes whole texts; remembers the ids of words it has met."""
+    """Encodes and decodes whole texts; remembers the ids of words and pieces it has met."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.pieces = regex.compile(pattern).findall
         self.seen: dict[str, bytes] = {}
+        self.seen_pieces: dict[str, bytes] = {}
+
+    def _encode_piece(self, piece: str) -> bytes:
+        ids = merge_piece(piece.encode(), self.ranks)
+        return self._remember(self.seen_pieces, piece, struct.pack(f"<{len(ids)}I", *ids))
 
     def _encode_word(self, word: str) -> bytes:
-        ids = [i for piece in self.pieces(word) for i in merge_piece(piece.encode(), self.ranks)]
-        if len(self.seen) >= REMEMBERED:
-            self.seen.clear()
-        packed = np.array(ids, "<u4").tobytes()
-        if len(word) < 100:
-            self.seen[word] = packed
-        return packed
+        seen = self.seen_pieces.get
+        return self._remember(self.seen, word, b"".join([seen(p) or self._encode_piece(p) for p in self.pieces(word)]))
+
+    @staticmethod
+    def _remember(seen: dict[str, bytes], text: str, ids: bytes) -> bytes:
+        if len(seen) >= REMEMBERED:
+            seen.clear()
+        if len(text) < 100:
+            seen[text] = ids
+        return ids
 
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""
