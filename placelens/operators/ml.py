@@ -35,6 +35,7 @@ from pyspark.sql import types as T
 from placelens.functions.columns import all_of, any_of, cell_center
 from placelens.operators.grid import cell_stats, cell_stats_all_categories, cell_stats_in_boxes
 from placelens.operators.scoring import clamp_zones, normalize_mode
+from placelens.sources.tables import publish
 from placelens.schema import (
     DEFAULT_ZONES,
     FEATURES,
@@ -148,50 +149,9 @@ class SiteModel:
     model: GBTRegressionModel | None  # None when the model was fitted inside one task
     cells: DataFrame  # training cells with features, z-features, label and prediction
     n_cells: int
-    shares: list[float] | None = None  # feature importances of a model fitted in a task
 
     def importances(self) -> list[tuple[str, float]]:
-        imp = self.shares if self.shares is not None else self.model.featureImportances.toArray()
-        return [(f, float(v)) for f, v in zip(FEATURES, imp)]
-
-
-def _fit_in_task(prepared: DataFrame, trees: int, depth: int, rate: float) -> SiteModel:
-    """Fit one model on a training set small enough for one task (see LOCAL_FIT_CELLS)."""
-    zcols = [f"z_{f}" for f in FEATURES]
-    share_cols = [f"share_{f}" for f in FEATURES]
-    schema = T.StructType(
-        prepared.schema.fields + [T.StructField(c, T.DoubleType()) for c in [*zcols, "prediction", *share_cols]]
-    )
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.drop(columns=["_model"])
-        feats = pdf[FEATURES].to_numpy(dtype=float)
-        mean, dev = feats.mean(axis=0), feats.std(axis=0)
-        z = (feats - mean) / np.where(dev == 0, 1.0, dev)
-        y = pdf["label"].to_numpy(dtype=float)
-        pred, shares = boosted_tree_predictions(z, y, trees, depth, rate)
-        for i, c in enumerate(zcols):
-            pdf[c] = z[:, i]
-        pdf["prediction"] = np.clip(pred, y.min(), y.max())
-        for i, c in enumerate(share_cols):
-            pdf[c] = float(shares[i])
-        return pdf
-
-    predicted = (
-        prepared.withColumn("_model", F.lit(0))
-        .groupBy("_model")
-        .applyInPandas(fit, schema)
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    first = predicted.select(*share_cols).first()
-    n = predicted.count()
-    prepared.unpersist()
-    return SiteModel(
-        model=None,
-        cells=predicted.drop(*share_cols),
-        n_cells=n,
-        shares=[first[c] for c in share_cols],
-    )
+        return [(f, float(v)) for f, v in zip(FEATURES, self.model.featureImportances.toArray())]
 
 
 def fit_site_model(
@@ -201,13 +161,11 @@ def fit_site_model(
     depth: int = GBT_DEPTH,
     rate: float = GBT_RATE,
     seed: int = GBT_SEED,
-    local_cells: int | None = None,
 ) -> SiteModel:
     """Train the boosted-tree model on ``cells`` (training cells of one target).
 
-    The training cells are counted first: up to ``local_cells`` of them are
-    fitted inside one task, more by Spark ML's GBTRegressor across the cluster.
-    Raises NotEnoughCells when there are fewer than ten cells.
+    The trainer is Spark ML's GBTRegressor at every size. The cells are dealt and sorted
+    by their ids first, so the same cells give the same model however they arrive. Raises NotEnoughCells when there are fewer than ten cells.
     """
     prepared = with_features(cells).withColumn("label", label_expr(mode))
     prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
@@ -215,8 +173,6 @@ def fit_site_model(
     if n < ML_MIN_CELLS:
         prepared.unpersist()
         raise NotEnoughCells(f"{n} training cells; at least {ML_MIN_CELLS} are needed")
-    if n <= (LOCAL_FIT_CELLS if local_cells is None else local_cells):
-        return _fit_in_task(prepared, trees, depth, rate)
     parts = max(1, math.ceil(n / CELLS_PER_PARTITION))
     zcols = [f"z_{f}" for f in FEATURES]
     moments = feature_moments(prepared, ["label"])
@@ -224,7 +180,8 @@ def fit_site_model(
     assembled = VectorAssembler(inputCols=zcols, outputCol="features").transform(
         scale_features(prepared, moments)
     )
-    train = assembled.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+    ordered = assembled.repartition(parts, "cell_x", "cell_y").sortWithinPartitions("cell_x", "cell_y")
+    train = ordered.persist(StorageLevel.MEMORY_AND_DISK)
     gbt = GBTRegressor(
         maxIter=trees,
         maxDepth=depth,
@@ -242,9 +199,8 @@ def fit_site_model(
         model.transform(train)
         .drop("features")
         .withColumn("prediction", F.least(F.greatest("prediction", F.lit(lo)), F.lit(hi)))
-        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    predicted.count()
+    predicted = publish(predicted, cells.sparkSession, "site_model_cells")
     train.unpersist()
     prepared.unpersist()
     return SiteModel(model=model, cells=predicted, n_cells=n)
@@ -288,17 +244,12 @@ def ml_recommend(
     min_lng: float | None = None,
     max_lng: float | None = None,
     max_cells: int | None = None,
-    local_cells: int | None = None,
 ) -> tuple[DataFrame, SiteModel]:
-    """Best cells for ``category`` by the site model, with the fitted model.
-
-    ``local_cells`` bounds the training sets fitted inside one task (default
-    LOCAL_FIT_CELLS); larger ones are fitted by Spark ML.
-    """
+    """Best cells for ``category`` by the site model, with the fitted model."""
     cells = training_cells(places, category.strip(), min_lat, max_lat, min_lng, max_lng)
     if max_cells is not None:
         cells = cap_cells(cells, max_cells)
-    site = fit_site_model(cells, mode, local_cells=local_cells)
+    site = fit_site_model(cells, mode)
     return top_zones(site, zones), site
 
 
@@ -500,7 +451,7 @@ def _fit_large(training: DataFrame, shapes: list[dict], keys: list[str], paralle
     def fit(shape):
         match = all_of([F.col(k).eqNullSafe(F.lit(shape[k])) for k in keys])
         try:
-            site = fit_site_model(training.where(match), shape["mode"], local_cells=0)
+            site = fit_site_model(training.where(match), shape["mode"])
         except NotEnoughCells:
             return None
         top = top_zones(site, shape["zones"])
@@ -516,7 +467,7 @@ def fit_models(training: DataFrame, keys: list[str], local_cells: int = LOCAL_FI
     task per model; larger groups are each fitted by Spark ML across the cluster.
     Only the keys of the large groups reach the driver.
     """
-    training = training.persist(StorageLevel.MEMORY_AND_DISK)
+    training = publish(training, training.sparkSession, "site_model_training")
     sizes = training.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     small = sizes.where(F.col("_n") <= local_cells).drop("_n")
     on = [training[k].eqNullSafe(small[k]) for k in keys]
@@ -584,7 +535,7 @@ def answer_ml_requests(
     model_keys = ["target", "mode", *rq.BOUNDS]
     keys = [*model_keys, "zones"]
     shapes = shaped.groupBy(*model_keys).agg(F.max("zones").alias("zones"))
-    cells = cell_stats_all_categories(places).persist(StorageLevel.MEMORY_AND_DISK)
+    cells = publish(cell_stats_all_categories(places), places.sparkSession, "cell_stats")
     has_bound = any_of([F.col(b).isNotNull() for b in rq.BOUNDS])
     stat_cols = ["cell_x", "cell_y", "activity", "synergy", "target_density", "suburb"]
     open_cells = shapes.where(~has_bound).join(cells, "target").select(*keys, *stat_cols)

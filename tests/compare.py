@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import math
 
 import duckdb
@@ -9,6 +10,11 @@ import duckdb
 TABLES = ("places", "place_updates", "site_requests", "categories")
 
 
+def data_root() -> str:
+    """The folder that holds the test tables."""
+    return os.environ["TEST_DATA_DIR"]
+
+
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     for t in TABLES:

@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-import os
 import sys
 import tempfile
 from pathlib import Path
 
 import pytest
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
+sys.path[:0] = [str(Path(__file__).resolve().parents[1]), str(Path(__file__).resolve().parent)]
 
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
+from compare import data_root
 
 
 @pytest.fixture(scope="session")

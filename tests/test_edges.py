@@ -12,7 +12,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from compare import data_root
 from placelens.functions.columns import cell_index, display_labels
 from placelens.operators import grid, profile, scoring, search
 from placelens.operators.breakdown import category_breakdown

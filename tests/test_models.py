@@ -6,8 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from compare import assert_same_rows
-from conftest import data_root
+from compare import assert_same_rows, data_root
 from placelens.operators import ml
 from placelens.plans import models, reference_sql
 from placelens.sources.tables import read_table
@@ -28,12 +27,16 @@ def test_model_inputs_match_reference(spark, name, scale):
     assert_same_rows(WITH_SQL[name](spark, data_dir), data_dir, reference_sql.statement(name), 9)
 
 
-@pytest.fixture(scope="module", params=["in_task", "spark_ml"])
-def cafe_model(spark, request):
+@pytest.fixture(scope="module")
+def cafe_model(spark):
     places = read_table(spark, f"{data_root()}/sf0.01", "places")
-    # A bound of 0 cells sends the fit to Spark ML's GBTRegressor.
-    local_cells = None if request.param == "in_task" else 0
-    return ml.ml_recommend(places, "Cafe", "smart", 5, local_cells=local_cells)
+    return ml.ml_recommend(places, "Cafe", "smart", 5)
+
+
+def test_importances_do_not_depend_on_the_partitioning(spark):
+    cells = ml.training_cells(read_table(spark, f"{data_root()}/sf0.01", "places"), "Cafe")
+    found = [ml.fit_site_model(cells.repartition(n), "smart", trees=8).importances() for n in (16, 64)]
+    assert found[0] == found[1]
 
 
 def test_predictions_follow_labels(cafe_model):

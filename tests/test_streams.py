@@ -8,8 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from compare import canonical
-from conftest import data_root
+from compare import canonical, data_root
 from placelens.operators import changes, grid, release
 from placelens.operators.requests import answer_recommend_requests
 from placelens.plans import streams
