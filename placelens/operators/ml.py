@@ -7,46 +7,34 @@ heuristic score of the chosen mode. Boosted regression trees (100 trees, depth 3
 step 0.1, squared error) fit the label and predict every training cell; the
 best-predicted cells are the recommendation.
 
-Where a model is fitted depends on its training set, which is counted first:
-
-* up to ``LOCAL_FIT_CELLS`` cells, inside one task by ``boosted_tree_predictions``
-  (NumPy, histogram splits). Many such models - one per target and mode, or one per
-  logged request - are fitted in one Spark job with ``applyInPandas``, one group
-  per model, so the number of models costs tasks, not driver round trips;
-* above it, by Spark ML's GBTRegressor across the cluster; several such fits run
-  concurrently from a thread pool, as Spark ML's own model selection does.
+One model is fitted by Spark ML's GBTRegressor; ``placelens.operators.model_batches`` fits
+many models in one job.
 """
 
 from __future__ import annotations
 
 import math
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
 from pyspark import StorageLevel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from placelens.functions.columns import all_of, any_of, cell_center
-from placelens.operators.grid import cell_stats, cell_stats_all_categories, cell_stats_in_boxes
+from placelens.functions.columns import cell_center
+from placelens.operators.grid import cell_stats
 from placelens.operators.scoring import clamp_zones, normalize_mode
 from placelens.sources.tables import publish
 from placelens.schema import (
     DEFAULT_ZONES,
     FEATURES,
-    GRID_DEGREES,
     GBT_DEPTH,
     GBT_RATE,
     GBT_SEED,
     GBT_TREES,
     ML_MIN_ACTIVITY,
     ML_MIN_CELLS,
-    MODES,
 )
 
 # Training cells per partition when the model is fitted; small training sets fit
@@ -146,14 +134,28 @@ def scaled(cells: DataFrame) -> DataFrame:
 class SiteModel:
     """A fitted site model with the cells it was trained on."""
 
-    model: GBTRegressionModel | None  # None when the model was fitted inside one task
+    model: GBTRegressionModel
     cells: DataFrame  # training cells with features, z-features, label and prediction
     n_cells: int
+    moments: dict[str, tuple[float, float]]  # mean and deviation of each feature; smallest and largest label
 
     def importances(self) -> list[tuple[str, float]]:
         return [(f, float(v)) for f, v in zip(FEATURES, self.model.featureImportances.toArray())]
 
 
+def with_vectors(cells: DataFrame, moments: dict[str, tuple[float, float]]) -> DataFrame:
+    """Cells with features, standardised by ``moments`` and assembled for the trees."""
+    assembler = VectorAssembler(inputCols=[f"z_{f}" for f in FEATURES], outputCol="features")
+    return assembler.transform(scale_features(cells, moments))
+
+
+def predict(model: GBTRegressionModel, vectors: DataFrame, moments: dict[str, tuple[float, float]]) -> DataFrame:
+    """Cells with their prediction, kept within the training labels: boosting can overshoot them a little."""
+    lo, hi = moments["label"]
+    kept = F.least(F.greatest("prediction", F.lit(lo)), F.lit(hi))
+    return model.transform(vectors).drop("features").withColumn("prediction", kept)
+
+
 def fit_site_model(
     cells: DataFrame,
     mode: str,
@@ -174,12 +176,8 @@ def fit_site_model(
         prepared.unpersist()
         raise NotEnoughCells(f"{n} training cells; at least {ML_MIN_CELLS} are needed")
     parts = max(1, math.ceil(n / CELLS_PER_PARTITION))
-    zcols = [f"z_{f}" for f in FEATURES]
     moments = feature_moments(prepared, ["label"])
-    lo, hi = moments["label"]
-    assembled = VectorAssembler(inputCols=zcols, outputCol="features").transform(
-        scale_features(prepared, moments)
-    )
+    assembled = with_vectors(prepared, moments)
     ordered = assembled.repartition(parts, "cell_x", "cell_y").sortWithinPartitions("cell_x", "cell_y")
     train = ordered.persist(StorageLevel.MEMORY_AND_DISK)
     gbt = GBTRegressor(
@@ -193,17 +191,11 @@ def fit_site_model(
         featureSubsetStrategy="all",
     )
     model = gbt.fit(train)
-    # Boosting can overshoot the observed labels by a little; predictions are
-    # kept within the training label range.
-    predicted = (
-        model.transform(train)
-        .drop("features")
-        .withColumn("prediction", F.least(F.greatest("prediction", F.lit(lo)), F.lit(hi)))
-    )
+    predicted = predict(model, train, moments)
     predicted = publish(predicted, cells.sparkSession, "site_model_cells")
     train.unpersist()
     prepared.unpersist()
-    return SiteModel(model=model, cells=predicted, n_cells=n)
+    return SiteModel(model=model, cells=predicted, n_cells=n, moments=moments)
 
 
 def top_zones(site: SiteModel, zones: int | None = DEFAULT_ZONES) -> DataFrame:
@@ -211,7 +203,13 @@ def top_zones(site: SiteModel, zones: int | None = DEFAULT_ZONES) -> DataFrame:
     k = clamp_zones(zones)
     order = [F.desc("prediction"), F.asc("cell_x"), F.asc("cell_y")]
     top = site.cells.orderBy(*order).limit(k).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
-    return top.select(
+    return zone_rows(top.withColumn("n_cells", F.lit(site.n_cells).cast("bigint")))
+
+
+def zone_rows(ranked: DataFrame, keys: list[str] = ()) -> DataFrame:
+    """Ranked cells with features, prediction and n_cells, shaped for output after the columns ``keys``."""
+    return ranked.select(
+        *keys,
         "rank",
         cell_center("cell_x").alias("center_lat"),
         cell_center("cell_y").alias("center_lng"),
@@ -224,7 +222,7 @@ def top_zones(site: SiteModel, zones: int | None = DEFAULT_ZONES) -> DataFrame:
         F.when(F.col("suburb").isNull() | (F.col("suburb") == ""), F.lit("Unknown Area"))
         .otherwise(F.col("suburb"))
         .alias("suburb"),
-        F.lit(site.n_cells).cast("bigint").alias("n_cells"),
+        "n_cells",
     )
 
 
@@ -263,304 +261,23 @@ def predictions(site: SiteModel) -> DataFrame:
     return site.cells.select("cell_x", "cell_y", "label", F.col("prediction").alias("ml_score"))
 
 
-# -- many models in one job ---------------------------------------------------
-
-# A model whose training set has at most this many cells is fitted inside one
-# task (grouped by model); larger training sets are fitted by Spark ML across the
-# cluster. 200,000 cells of six features take about 10 MB in a task.
-LOCAL_FIT_CELLS = 200_000
-# Candidate thresholds per feature: up to this many row quantiles and as many
-# quantiles of the distinct values.
-LOCAL_FIT_BINS = 128
-
-
-def boosted_tree_predictions(
-    x: np.ndarray,
-    y: np.ndarray,
-    trees: int = GBT_TREES,
-    depth: int = GBT_DEPTH,
-    rate: float = GBT_RATE,
-    bins: int = LOCAL_FIT_BINS,
-) -> tuple[np.ndarray, np.ndarray]:
-    """Fit squared-error boosted regression trees and predict the training rows.
-
-    Starts from the mean label; each round fits a tree of ``depth`` levels to the
-    residuals, choosing per node the split of largest squared-error reduction among
-    quantile thresholds of the rows and of the distinct values of each feature, and adds ``rate`` times its
-    leaf means. Returns the predictions and the share of each feature in the
-    total reduction.
-    """
-    n, d = x.shape
-    qs = np.linspace(0.0, 1.0, bins + 1)[1:-1]
-    # Thresholds at quantiles of the rows and of the distinct values, so that a
-    # long tail of rare large values (dense cells) can still be split.
-    edges = []
-    for j in range(d):
-        distinct = np.unique(x[:, j])
-        edges.append(np.unique(np.concatenate([np.quantile(x[:, j], qs), np.quantile(distinct, qs)])))
-    binned = np.stack([np.searchsorted(edges[j], x[:, j], side="right") for j in range(d)], axis=1)
-    widths = [len(e) + 1 for e in edges]
-    rows = np.arange(n)
-    pred = np.full(n, y.mean())
-    gains = np.zeros(d)
-    for _ in range(trees):
-        resid = y - pred
-        node = np.zeros(n, dtype=np.int64)
-        for level in range(depth):
-            nodes = 2**level
-            count = np.bincount(node, minlength=nodes).astype(float)
-            total = np.bincount(node, weights=resid, minlength=nodes)
-            base = np.divide(total**2, count, out=np.zeros(nodes), where=count > 0)
-            best_gain = np.zeros(nodes)
-            best_feature = np.full(nodes, -1)
-            best_bin = np.zeros(nodes, dtype=np.int64)
-            for j in range(d):
-                w = widths[j]
-                idx = node * w + binned[:, j]
-                c = np.bincount(idx, minlength=nodes * w).reshape(nodes, w).cumsum(axis=1)[:, :-1]
-                s = np.bincount(idx, weights=resid, minlength=nodes * w).reshape(nodes, w).cumsum(axis=1)[:, :-1]
-                cr, sr = count[:, None] - c, total[:, None] - s
-                ok = (c > 0) & (cr > 0)
-                gain = np.where(
-                    ok,
-                    np.divide(s**2, c, out=np.zeros_like(s), where=ok)
-                    + np.divide(sr**2, cr, out=np.zeros_like(sr), where=ok)
-                    - base[:, None],
-                    -np.inf,
-                )
-                if gain.shape[1] == 0:
-                    continue
-                b = gain.argmax(axis=1)
-                g = gain[np.arange(nodes), b]
-                better = g > best_gain + 1e-12
-                best_gain = np.where(better, g, best_gain)
-                best_feature = np.where(better, j, best_feature)
-                best_bin = np.where(better, b, best_bin)
-            for j in range(d):
-                gains[j] += best_gain[best_feature == j].sum()
-            f = best_feature[node]
-            right = (f >= 0) & (binned[rows, np.maximum(f, 0)] > best_bin[node])
-            node = node * 2 + right
-        leaves = 2**depth
-        count = np.bincount(node, minlength=leaves)
-        total = np.bincount(node, weights=resid, minlength=leaves)
-        leaf = np.divide(total, count, out=np.zeros(leaves), where=count > 0)
-        pred = pred + rate * leaf[node]
-    shares = gains / gains.sum() if gains.sum() > 0 else gains
-    return pred, shares
-
-
-def _label_values(a: np.ndarray, s: np.ndarray, t: np.ndarray, mode: str) -> np.ndarray:
-    mode = normalize_mode(mode)
-    if mode == "opportunity":
-        return 100.0 * s / np.maximum(a, 1.0) - 20.0 * t
-    if mode == "competitive":
-        return a + 1.5 * s - t
-    return 0.5 * a + 1.2 * s - 4.0 * t
-
-
-def _top_zones_frame(pdf: pd.DataFrame, mode: str, zones: int) -> pd.DataFrame:
-    """Fit one model on a pandas frame of training cells and return its top zones."""
-    a = pdf["activity"].to_numpy(dtype=float)
-    s = pdf["synergy"].to_numpy(dtype=float)
-    t = pdf["target_density"].to_numpy(dtype=float)
-    denom = np.maximum(a, 1.0)
-    feats = np.column_stack([a, s, t, s / denom, t / denom, np.log1p(a)])
-    mean, dev = feats.mean(axis=0), feats.std(axis=0)
-    z = (feats - mean) / np.where(dev == 0, 1.0, dev)
-    y = _label_values(a, s, t, mode)
-    pred, _ = boosted_tree_predictions(z, y)
-    pred = np.clip(pred, y.min(), y.max())
-    cx = pdf["cell_x"].to_numpy()
-    cy = pdf["cell_y"].to_numpy()
-    top = np.lexsort((cy, cx, -pred))[: clamp_zones(zones)]
-    suburb = pdf["suburb"].to_numpy(dtype=object)[top]
-    return pd.DataFrame(
-        {
-            "rank": np.arange(1, len(top) + 1, dtype=np.int32),
-            "center_lat": cx[top].astype(float) * GRID_DEGREES + GRID_DEGREES / 2,
-            "center_lng": cy[top].astype(float) * GRID_DEGREES + GRID_DEGREES / 2,
-            "activity": pdf["activity"].to_numpy()[top].astype(np.int64),
-            "synergy": pdf["synergy"].to_numpy()[top].astype(np.int64),
-            "target_density": pdf["target_density"].to_numpy()[top].astype(np.int64),
-            "synergy_ratio": np.round(s[top] / denom[top], 3),
-            "competition_ratio": np.round(t[top] / denom[top], 3),
-            "ml_score": np.round(pred[top], 4),
-            "suburb": [v if isinstance(v, str) and v != "" else "Unknown Area" for v in suburb],
-            "n_cells": np.full(len(top), len(pdf), dtype=np.int64),
-        }
-    )
-
-
-TOP_ZONES_FIELDS = [
-    T.StructField("rank", T.IntegerType()),
-    T.StructField("center_lat", T.DoubleType()),
-    T.StructField("center_lng", T.DoubleType()),
-    T.StructField("activity", T.LongType()),
-    T.StructField("synergy", T.LongType()),
-    T.StructField("target_density", T.LongType()),
-    T.StructField("synergy_ratio", T.DoubleType()),
-    T.StructField("competition_ratio", T.DoubleType()),
-    T.StructField("ml_score", T.DoubleType()),
-    T.StructField("suburb", T.StringType()),
-    T.StructField("n_cells", T.LongType()),
-]
-
-# pandas dtypes of the Spark types that model outputs use.
-PANDAS_DTYPES = {
-    T.StringType(): object,
-    T.DoubleType(): "float64",
-    T.LongType(): "int64",
-    T.IntegerType(): "int32",
-}
-
-
-def fit_models_in_tasks(cells: DataFrame, keys: list[str]) -> DataFrame:
-    """Top zones of one model per group of ``keys``, all fitted in one Spark job.
-
-    ``cells`` holds training cells (cell_x, cell_y, activity, synergy,
-    target_density, suburb) with the group columns, which include ``mode`` and
-    ``zones``. Each group is one model, fitted in one task by
-    ``boosted_tree_predictions``; groups under ten cells give no rows. Callers
-    keep each group within ``LOCAL_FIT_CELLS`` cells.
-    """
-    schema = T.StructType(cells.select(*keys).schema.fields + TOP_ZONES_FIELDS)
-    cols = [*keys, "cell_x", "cell_y", "activity", "synergy", "target_density", "suburb"]
-    empty = {f.name: pd.Series([], dtype=PANDAS_DTYPES.get(f.dataType, object)) for f in schema.fields}
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        if len(pdf) < ML_MIN_CELLS:
-            return pd.DataFrame(empty)
-        out = _top_zones_frame(pdf, str(pdf["mode"].iloc[0]), int(pdf["zones"].iloc[0]))
-        for k in reversed(keys):
-            out.insert(0, k, pdf[k].iloc[0])
-        return out
-
-    return cells.select(*cols).groupBy(*keys).applyInPandas(fit, schema)
-
+# -- a model used again later ---------------------------------------------------
 
-def fit_many(jobs: list, fit, parallelism: int = 4) -> list:
-    """Run ``fit(job)`` for every job from a thread pool; each fit runs its own Spark jobs."""
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        return list(pool.map(fit, jobs))
 
+def save_site_model(site: SiteModel, spark: SparkSession, path: str) -> str:
+    """Write the trees and the scaling they were trained with to the new folder ``path``; returns it."""
+    site.model.save(f"{path}/trees")
+    rows = [(name, float(a), float(b)) for name, (a, b) in site.moments.items()]
+    spark.createDataFrame(rows, "name string, a double, b double").coalesce(1).write.parquet(f"{path}/scaling")
+    return path
 
-def _fit_large(training: DataFrame, shapes: list[dict], keys: list[str], parallelism: int) -> list[DataFrame]:
-    """Top zones of one Spark ML model per shape (a dict of ``keys`` values)."""
 
-    def fit(shape):
-        match = all_of([F.col(k).eqNullSafe(F.lit(shape[k])) for k in keys])
-        try:
-            site = fit_site_model(training.where(match), shape["mode"])
-        except NotEnoughCells:
-            return None
-        top = top_zones(site, shape["zones"])
-        return top.select(*[F.lit(shape[k]).alias(k) for k in keys], *top.columns)
+def score_with_saved_model(cells: DataFrame, path: str) -> DataFrame:
+    """Predictions for ``cells`` (as ``training_cells`` gives them) by the model saved at ``path``.
 
-    return [df for df in fit_many(shapes, fit, parallelism) if df is not None]
-
-
-def fit_models(training: DataFrame, keys: list[str], local_cells: int = LOCAL_FIT_CELLS, parallelism: int = 4) -> DataFrame:
-    """Top zones of one model per group of ``keys`` over training cells.
-
-    Groups of at most ``local_cells`` cells are all fitted in one Spark job, one
-    task per model; larger groups are each fitted by Spark ML across the cluster.
-    Only the keys of the large groups reach the driver.
-    """
-    training = publish(training, training.sparkSession, "site_model_training")
-    sizes = training.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    small = sizes.where(F.col("_n") <= local_cells).drop("_n")
-    on = [training[k].eqNullSafe(small[k]) for k in keys]
-    local = fit_models_in_tasks(training.join(small, on, "left_semi"), keys)
-    large = [r.asDict() for r in sizes.where(F.col("_n") > local_cells).drop("_n").collect()]
-    out = local.select(*keys, *top_zones_columns())
-    for df in _fit_large(training, large, keys, parallelism):
-        out = out.unionByName(df.select(*keys, *top_zones_columns()))
-    return out
-
-
-def ml_recommend_all(
-    places: DataFrame, zones: int = DEFAULT_ZONES, local_cells: int = LOCAL_FIT_CELLS, parallelism: int = 4
-) -> DataFrame:
-    """Top cells of one site model per (target, mode); targets with under ten cells give no rows.
-
-    The per-cell statistics of all targets come from one aggregation; each of the
-    33 models is then fitted in a task of one job, or by Spark ML when its
-    training set is large.
-    """
-    modes = F.explode(F.array(*[F.lit(m) for m in MODES]))
-    training = (
-        cell_stats_all_categories(places)
-        .where(F.col("activity") > ML_MIN_ACTIVITY)
-        .withColumn("mode", modes)
-        .withColumn("zones", F.lit(clamp_zones(zones)))
-    )
-    tops = fit_models(training, ["target", "mode", "zones"], local_cells, parallelism)
-    return tops.select(
-        "target",
-        "mode",
-        "rank",
-        "center_lat",
-        "center_lng",
-        "activity",
-        "synergy",
-        "target_density",
-        "ml_score",
-        "n_cells",
-    )
-
-
-def answer_ml_requests(
-    places: DataFrame, requests: DataFrame, local_cells: int = LOCAL_FIT_CELLS, parallelism: int = 4
-) -> DataFrame:
-    """Top zones of every accepted 'ml-recommend' request, each from a model of its own area.
-
-    Requests asking about the same target, mode and box share one model, ranked as
-    far as the largest number of zones among them.
-    Training cells of a boxed request come from the per-cell statistics of cells
-    wholly inside its box and from the place rows of the cells its box cuts.
-    Requests whose area has fewer than ten training cells get no rows.
+    A cell's score depends on its own counts alone: the scaling is that of the training cells.
     """
-    from placelens.functions import requests as rq
-
-    accepted = requests.where((F.col("endpoint") == "ml-recommend") & rq.rejection_reason().isNull())
-    shaped = accepted.select(
-        "request_id",
-        rq.target().alias("target"),
-        rq.mode().alias("mode"),
-        *rq.typed_bounds(),
-        rq.zones().alias("zones"),
-    )
-    # One model per (target, mode, box), ranked as far as the largest zones asked.
-    model_keys = ["target", "mode", *rq.BOUNDS]
-    keys = [*model_keys, "zones"]
-    shapes = shaped.groupBy(*model_keys).agg(F.max("zones").alias("zones"))
-    cells = publish(cell_stats_all_categories(places), places.sparkSession, "cell_stats")
-    has_bound = any_of([F.col(b).isNotNull() for b in rq.BOUNDS])
-    stat_cols = ["cell_x", "cell_y", "activity", "synergy", "target_density", "suburb"]
-    open_cells = shapes.where(~has_bound).join(cells, "target").select(*keys, *stat_cols)
-    boxed_cells = cell_stats_in_boxes(places, shapes.where(has_bound), cells, keys)
-    training = open_cells.unionByName(boxed_cells).where(F.col("activity") > ML_MIN_ACTIVITY)
-    answers = fit_models(training, keys, local_cells, parallelism)
-    on = [shaped[k].eqNullSafe(answers[k]) for k in model_keys]
-    return (
-        shaped.join(answers, on)
-        .where(answers["rank"] <= shaped["zones"])
-        .select(shaped["request_id"], *[answers[c] for c in top_zones_columns()])
-    )
-
-
-def top_zones_columns() -> list[str]:
-    return [
-        "rank",
-        "center_lat",
-        "center_lng",
-        "activity",
-        "synergy",
-        "target_density",
-        "synergy_ratio",
-        "competition_ratio",
-        "ml_score",
-        "suburb",
-        "n_cells",
-    ]
+    rows = cells.sparkSession.read.parquet(f"{path}/scaling").collect()
+    moments = {r["name"]: (r["a"], r["b"]) for r in rows}
+    scored = predict(GBTRegressionModel.load(f"{path}/trees"), with_vectors(with_features(cells), moments), moments)
+    return scored.select("cell_x", "cell_y", "activity", "synergy", "target_density", F.col("prediction").alias("ml_score"))

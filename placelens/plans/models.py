@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placelens.operators import ml
+from placelens.operators import changes, ml, model_batches
 from placelens.schema import ML_CELL_CAP
-from placelens.sources.tables import read_table
+from placelens.sources.tables import publish, read_table, run_folder
 
 
 def _places(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,16 +76,23 @@ def ml_predict_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ml_recommend_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top five cells of one site model per target and mode."""
-    return ml.ml_recommend_all(_places(spark, data_dir), parallelism=_parallelism(spark))
+    return model_batches.ml_recommend_all(_places(spark, data_dir))
 
 
 def answer_ml_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every accepted model-based site request with a model trained on its own area."""
-    places = _places(spark, data_dir)
-    log = read_table(spark, data_dir, "site_requests")
-    return ml.answer_ml_requests(places, log, parallelism=_parallelism(spark))
+    return model_batches.answer_ml_requests(_places(spark, data_dir), read_table(spark, data_dir, "site_requests"))
+
 
+def answer_ml_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature importances and number of training cells behind every answered model-based request."""
+    return model_batches.answer_ml_importances(_places(spark, data_dir), read_table(spark, data_dir, "site_requests"))
 
-def _parallelism(spark: SparkSession) -> int:
-    return max(1, min(8, spark.sparkContext.defaultParallelism))
 
+def ml_score_updated_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the cafe site model on the release, save it, and score the cells of the updated places with it."""
+    places = _places(spark, data_dir)
+    _, site = ml.ml_recommend(places, "Cafe", "smart")
+    saved = ml.save_site_model(site, spark, run_folder(spark, "cafe_site_model"))
+    merged = publish(changes.apply_updates(places, read_table(spark, data_dir, "place_updates")), spark, "merged_places")
+    return ml.score_with_saved_model(ml.training_cells(merged, "Cafe"), saved)

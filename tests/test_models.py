@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, data_root
-from placelens.operators import ml
+from placelens.operators import ml, model_batches
+from placelens.operators.grid import cell_stats_all_categories
 from placelens.plans import models, reference_sql
+from placelens.schema import MODES
 from placelens.sources.tables import read_table
 
 WITH_SQL = {
@@ -81,28 +83,36 @@ def test_capped_training_uses_at_most_the_cap(spark):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
-def test_in_task_fits_follow_labels_for_every_target_and_mode(spark, scale):
-    from placelens.operators.grid import cell_stats_all_categories
-    from placelens.schema import MODES
-
-    places = read_table(spark, f"{data_root()}/{scale}", "places")
-    cells = cell_stats_all_categories(places).where(F.col("activity") > 2).toPandas()
-    for target, pdf in cells.groupby("target"):
-        if len(pdf) < 10:
-            continue
-        a, s, t = (pdf[c].to_numpy(float) for c in ["activity", "synergy", "target_density"])
-        feats = np.column_stack([a, s, t, s / np.maximum(a, 1), t / np.maximum(a, 1), np.log1p(a)])
-        for mode in MODES:
-            y = ml._label_values(a, s, t, mode)
-            pred, shares = ml.boosted_tree_predictions(feats, y)
-            if np.std(y) > 0:
-                assert np.corrcoef(pred, y)[0, 1] >= 0.95, (target, mode)
-            assert shares.min() >= 0 and abs(shares.sum() - 1) < 1e-9 or shares.sum() == 0
+def test_many_models_follow_their_labels(spark, scale):
+    cells = cell_stats_all_categories(read_table(spark, f"{data_root()}/{scale}", "places")).where("activity > 2")
+    for mode in MODES:
+        training = cells.withColumns({"model": F.col("target"), "mode": F.lit(mode)})
+        fitted = model_batches.fit_models(training)
+        labelled = training.join(fitted, ["model", *model_batches.COUNTS]).withColumn("label", ml.label_expr(mode))
+        for r in labelled.groupBy("model").agg(
+            F.corr("label", "prediction").alias("corr"),
+            F.stddev_pop("label").alias("spread"),
+            F.first("importances").alias("shares"),
+            F.count("*").alias("n"),
+            F.first("n_cells").alias("n_cells"),
+        ).collect():
+            assert r["n"] == r["n_cells"]
+            assert r["spread"] == 0 or r["corr"] >= 0.95, (r["model"], mode)
+            assert min(r["shares"]) >= 0 and abs(sum(r["shares"]) - (r["spread"] > 0)) < 1e-9
+
+
+def test_weighted_rows_fit_like_repeated_rows():
+    random = np.random.default_rng(3)
+    x = random.integers(0, 9, (60, 2)).astype(float)
+    y, weights = x[:, 0] * 2 - x[:, 1], random.integers(1, 5, 60)
+    once, shares = model_batches.boosted_trees(x, y, weights.astype(float))
+    repeated = model_batches.boosted_trees(x.repeat(weights, axis=0), y.repeat(weights), np.ones(weights.sum()))
+    assert np.allclose(once.repeat(weights), repeated[0]) and np.allclose(shares, repeated[1])
 
 
 def test_recommend_all_models_rank_training_cells(spark):
     places = read_table(spark, f"{data_root()}/sf0.01", "places")
-    tops = ml.ml_recommend_all(places).collect()
+    tops = model_batches.ml_recommend_all(places).collect()
     by_model = {}
     for r in tops:
         by_model.setdefault((r["target"], r["mode"]), []).append(r)
@@ -134,8 +144,7 @@ def test_model_requests_train_on_their_own_area(spark):
             (6, "ml-recommend", "Cafe", "smart", "-1.30", "-1.15", "0.20", "0.40", "10"),
         ],
     )
-    # Request 3 (all cells of the table) goes to the cluster-wide trainer.
-    got = ml.answer_ml_requests(places, log, local_cells=100).collect()
+    got = model_batches.answer_ml_requests(places, log).collect()
     by_request = {}
     for r in got:
         by_request.setdefault(r["request_id"], []).append(r)
@@ -150,3 +159,19 @@ def test_model_requests_train_on_their_own_area(spark):
     assert [r["rank"] for r in sorted(by_request[1], key=lambda r: r["rank"])] == [1, 2, 3]
     assert {r["n_cells"] for r in by_request[3]} == {ml.training_cells(places, "Office").count()}
     assert len(by_request[3]) == 50
+    shares = {}
+    for r in model_batches.answer_ml_importances(places, log).collect():
+        shares.setdefault((r["request_id"], r["n_cells"]), {})[r["feature"]] = r["importance"]
+    assert {i for i, _ in shares} == {1, 2, 3, 6}
+    assert all(len(s) == 6 and abs(sum(s.values()) - 1) <= 0.0006 for s in shares.values())
+    assert {n for i, n in shares if i == 1} == {boxed}
+
+
+def test_saved_model_scores_cells_alone(spark, cafe_model, tmp_path):
+    _, site = cafe_model
+    saved = ml.save_site_model(site, spark, str(tmp_path / "model"))
+    scored = {(r["cell_x"], r["cell_y"]): r["ml_score"] for r in ml.score_with_saved_model(site.cells.select("cell_x", "cell_y", "activity", "synergy", "target_density"), saved).collect()}
+    trained = {(r["cell_x"], r["cell_y"]): r["ml_score"] for r in ml.predictions(site).collect()}
+    assert scored == pytest.approx(trained)
+    few = site.cells.select("cell_x", "cell_y", "activity", "synergy", "target_density").orderBy("cell_x", "cell_y").limit(3)
+    assert all(scored[r["cell_x"], r["cell_y"]] == r["ml_score"] for r in ml.score_with_saved_model(few, saved).collect())
