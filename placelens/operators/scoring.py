@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from placelens.functions.columns import cell_center
 from placelens.operators.grid import cell_stats, cell_stats_all_categories
 from placelens.schema import (
     CANDIDATE_CELLS,
@@ -106,20 +107,50 @@ def recommend(
     return rank_cells(scored, k).select(*RANKED_COLUMNS).orderBy("rank")
 
 
+def rank_all(cells: DataFrame, k: int = CANDIDATE_CELLS) -> DataFrame:
+    """Top ``k`` of the cells of ``cell_stats_all_categories`` for every target and every mode."""
+    modes = F.array(*[F.lit(m) for m in MODES])
+    scored = (
+        cells.where(F.col("activity") > HEURISTIC_MIN_ACTIVITY)
+        .withColumn("mode", F.explode(modes))
+        .withColumn("score", mode_score_column(F.col("mode")))
+    )
+    w = Window.partitionBy("target", "mode").orderBy(*rank_order())
+    return scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+
+
 def recommend_all(places: DataFrame, k: int = CANDIDATE_CELLS, cells: DataFrame | None = None) -> DataFrame:
     """Top ``k`` cells for every target and every mode, from one aggregation.
 
     ``cells`` may hold a precomputed ``cell_stats_all_categories`` of ``places``.
     """
     cells = cell_stats_all_categories(places) if cells is None else cells
-    cells = cells.where(F.col("activity") > HEURISTIC_MIN_ACTIVITY)
-    modes = F.array(*[F.lit(m) for m in MODES])
-    scored = cells.withColumn("mode", F.explode(modes)).withColumn(
-        "score", mode_score_column(F.col("mode"))
+    return rank_all(cells, k).select("target", "mode", *RANKED_COLUMNS)
+
+
+def ranking_moves(before: DataFrame, after: DataFrame) -> DataFrame:
+    """How each top cell moved between two place tables, for every target and mode.
+
+    One row per cell in either ranking; rank and score are null where it isn't ranked.
+    Activity and suburb are those after the change, or before it for a cell that left.
+    """
+    keys = ["target", "mode", "cell_x", "cell_y"]
+    told = ["rank", "score", "activity", "suburb"]
+    old, new = (
+        rank_all(cell_stats_all_categories(places)).select(*keys, F.struct(*told).alias(name))
+        for places, name in ((before, "old"), (after, "new"))
     )
-    w = Window.partitionBy("target", "mode").orderBy(*rank_order())
-    return (
-        scored.withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= k)
-        .select("target", "mode", *RANKED_COLUMNS)
+    latest = F.coalesce("new", "old")
+    return old.join(new, keys, "full").select(
+        *keys[:2],
+        "cell_x",
+        "cell_y",
+        cell_center("cell_x").alias("center_lat"),
+        cell_center("cell_y").alias("center_lng"),
+        F.col("old.rank").alias("rank_before"),
+        F.col("old.score").alias("score_before"),
+        F.col("new.rank").alias("rank_after"),
+        F.col("new.score").alias("score_after"),
+        latest["activity"].alias("activity"),
+        latest["suburb"].alias("suburb"),
     )

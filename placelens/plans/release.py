@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placelens.operators import release
+from placelens.operators import areas, duplicates, release
 from placelens.schema import PLACE_SCHEMA
 from placelens.sources.tables import (
     load_places,
@@ -107,3 +107,13 @@ def export_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
         ["country_value"],
     )
     return spark.read.parquet(path).select(*PLACE_SCHEMA.fieldNames())
+
+
+def duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places that are one business listed under several ids."""
+    return duplicates.duplicate_listings(read_table(spark, data_dir, "places"))
+
+
+def fill_missing_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every place row with missing area names taken from the places around it."""
+    return areas.fill_missing_areas(read_table(spark, data_dir, "places"))

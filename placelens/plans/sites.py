@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placelens.operators import grid, scoring
-from placelens.sources.tables import read_table
+from placelens.operators import changes, districts, grid, release, scoring
+from placelens.sources.tables import publish, read_table
 
 
 def _places(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,3 +83,15 @@ def recommend_max_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top fifty cells for every target and mode in one job."""
     return scoring.recommend_all(_places(spark, data_dir))
+
+
+def refresh_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the change feed, rank all sites again and show how each top cell moved."""
+    places = _places(spark, data_dir)
+    merged = publish(changes.apply_updates(places, read_table(spark, data_dir, "place_updates")), spark, "merged_places")
+    return publish(scoring.ranking_moves(release.dedupe_release(places), merged), spark, "ranking_moves")
+
+
+def business_districts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Districts of adjoining busy cells with the best cafe site of each."""
+    return districts.business_districts(_places(spark, data_dir))
