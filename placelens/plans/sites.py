@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placelens.operators import changes, districts, grid, release, scoring
+from placelens.operators import changes, competitors, districts, grid, release, scoring
 from placelens.sources.tables import publish, read_table
 
 
@@ -95,3 +95,8 @@ def refresh_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
 def business_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Districts of adjoining busy cells with the best cafe site of each."""
     return districts.business_districts(_places(spark, data_dir))
+
+
+def nearest_competitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest other open place of the same category for every open place of each target."""
+    return competitors.nearest_competitors(_places(spark, data_dir))

@@ -5,9 +5,10 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import data_root
-from placelens.operators import districts, duplicates, scoring
+from placelens.operators import competitors, districts, duplicates, scoring
 from placelens.operators.changes import apply_updates
 from placelens.operators.grid import cell_stats
 from placelens.operators.release import dedupe_release
@@ -79,3 +80,35 @@ def test_moves_hold_both_rankings(spark, scale):
         assert told == ranked
     still = scoring.ranking_moves(dedupe_release(places), apply_updates(places, updates.limit(0)))
     assert still.where("not (rank_before <=> rank_after and score_before <=> score_after)").count() == 0
+
+
+def check_nearest(places) -> None:
+    """Compare every answer with the least distance over all pairs."""
+    open_places = competitors._open_places(places).collect()
+    of_target: dict[str, dict] = {}
+    for r in open_places:
+        of_target.setdefault(r["target"], {})[r["fsq_place_id"]] = (r["latitude"], r["longitude"])
+    got = competitors.nearest_competitors(places).collect()
+    assert sorted((r["target"], r["fsq_place_id"]) for r in got) == sorted((r["target"], r["fsq_place_id"]) for r in open_places)
+    for r in got[:: max(1, len(got) // 2000)]:
+        at = of_target[r["target"]]
+        others = [metres(at[r["fsq_place_id"]], p) for i, p in at.items() if i != r["fsq_place_id"]]
+        if not others:
+            assert r["nearest_id"] is None and r["distance_m"] is None
+            continue
+        assert r["nearest_id"] != r["fsq_place_id"]
+        assert r["distance_m"] == pytest.approx(min(others), abs=1e-3)
+        assert metres(at[r["fsq_place_id"]], at[r["nearest_id"]]) == pytest.approx(min(others), abs=1e-3)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_nearest_competitors_equal_all_pairs(spark, scale):
+    check_nearest(read_table(spark, f"{data_root()}/{scale}", "places"))
+
+
+def test_nearest_competitors_at_any_distance(spark):
+    at = [("a", 0.0, 0.0), ("b", 0.0, 0.0), ("c", 1.0, 180.0), ("d", 1.0, -180.0), ("e", 90.0, 5.0), ("f", -70.0, 20.0)]
+    at += [(f"g{i}", 48 + i * i * 1e-6, 2 + i * 3e-6) for i in range(60)]
+    rows = make_places(spark, [(i, None, y, x) for i, y, x in at])
+    labels = F.when(F.col("fsq_place_id") == "f", F.array(F.lit("Retail"), F.lit("CAFE"))).otherwise(F.array(F.lit("Cafe > Bar")))
+    check_nearest(rows.withColumn("fsq_category_labels", labels))
