@@ -263,6 +263,7 @@ def cell_stats_in_boxes(
     keys: list[str],
     dense_rows: int = DENSE_CELL_ROWS,
     rows: DataFrame | None = None,
+    whole_tiles: DataFrame | None = None,
 ) -> DataFrame:
     """Per (box, cell) statistics of each box's target over the place rows inside the box.
 
@@ -275,14 +276,18 @@ def cell_stats_in_boxes(
     sub-cell lines one by one (see ``placelens.operators.boxes``). Border counts
     are summed per locality first, so the suburb is picked exactly as ``mode``
     would: the most frequent non-null locality, ties to the smallest. ``rows`` may
-    hold a kept ``flagged_grid_rows`` of the same places and threshold.
+    hold a kept ``flagged_grid_rows`` of the same places and threshold. With
+    ``whole_tiles``, some rows of ``cells``, a 1-degree tile wholly inside a box returns
+    only those of its cells. Rows of dense cells that agree in position and in all that is
+    counted are read as one, so many places at one point cost a box one row.
     Returns ``keys``, cell_x, cell_y, activity, synergy, target_density, suburb.
     """
     ext = boxes.cell_extent(cells)
     bounded = boxes.with_sub_bounds(boxes.with_cell_bounds(boxed))
     out_cols = [*keys, "cell_x", "cell_y", "activity", "synergy", "target_density", "suburb"]
-    stats = cells.select("target", "cell_x", "cell_y", "activity", "synergy", "target_density", "suburb")
-    inner = boxes.interior_pairs(bounded, stats, ext, ["target"]).select(*out_cols)
+    stat_cols = ["target", "cell_x", "cell_y", "activity", "synergy", "target_density", "suburb"]
+    whole_tiles = None if whole_tiles is None else whole_tiles.select(*stat_cols)
+    inner = boxes.interior_pairs(bounded, cells.select(*stat_cols), ext, ["target"], whole_tiles).select(*out_cols)
 
     n_dense = cells.where((F.col("target") == TARGETS[0]) & (F.col("activity") > dense_rows)).count()
     rows = flagged_grid_rows(places, cells, dense_rows) if rows is None else rows
@@ -291,31 +296,35 @@ def cell_stats_in_boxes(
     tcol = F.col("target")
     part_cols = [*keys, "cell_x", "cell_y", "locality", "n", "s", "t"]
 
-    def row_parts(pairs: DataFrame) -> DataFrame:
+    def row_parts(pairs: DataFrame, copies: Column) -> DataFrame:
         return pairs.select(
             *keys,
             "cell_x",
             "cell_y",
             "locality",
-            F.lit(1).cast("bigint").alias("n"),
-            _pick({t: v.cast("bigint") for t, v in syn_flag.items()}, tcol, F.lit(0).cast("bigint")).alias("s"),
-            _pick({t: flags[t].cast("bigint") for t in TARGETS}, tcol, F.lit(0).cast("bigint")).alias("t"),
+            copies.alias("n"),
+            (copies * _pick({t: v.cast("bigint") for t, v in syn_flag.items()}, tcol, F.lit(0).cast("bigint"))).alias("s"),
+            (copies * _pick({t: flags[t].cast("bigint") for t in TARGETS}, tcol, F.lit(0).cast("bigint"))).alias("t"),
         )
 
     # Cut cells of ordinary density: their rows inside the box.
-    sparse_parts = row_parts(boxes.border_pairs(bounded, rows.where(~F.col("dense")), ext))
+    sparse_parts = row_parts(boxes.border_pairs(bounded, rows.where(~F.col("dense")), ext), F.lit(1).cast("bigint"))
 
     # Cut dense cells: aggregates of sub-cells wholly inside the box ...
-    dense_rows_df = rows.where(F.col("dense")).withColumns(
-        {"sub_x": boxes.sub_index("latitude"), "sub_y": boxes.sub_index("longitude")}
+    points = (
+        rows.where(F.col("dense"))
+        .groupBy(*rows.columns)
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .withColumns({"sub_x": boxes.sub_index("latitude"), "sub_y": boxes.sub_index("longitude")})
     )
-    sub_aggs = [F.count(F.lit(1)).alias("n")]
+    copies = F.col("copies")
+    sub_aggs = [F.sum(copies).alias("n")]
     for i, t in enumerate(TARGETS):
         sub_aggs += [
-            F.sum(syn_flag[t].cast("bigint")).alias(f"s{i}"),
-            F.sum(flags[t].cast("bigint")).alias(f"t{i}"),
+            F.sum(copies * syn_flag[t].cast("bigint")).alias(f"s{i}"),
+            F.sum(copies * flags[t].cast("bigint")).alias(f"t{i}"),
         ]
-    sub_cells = dense_rows_df.groupBy("cell_x", "cell_y", "sub_x", "sub_y", "locality").agg(*sub_aggs)
+    sub_cells = points.groupBy("cell_x", "cell_y", "sub_x", "sub_y", "locality").agg(*sub_aggs)
     sub_parts = (
         boxes.border_cell_pairs(bounded, sub_cells, ext)
         .where(boxes.sub_interior())
@@ -330,7 +339,7 @@ def cell_stats_in_boxes(
         )
     )
     # ... and their rows on the box's sub-cell lines, tested exactly.
-    line_parts = row_parts(boxes.sub_line_pairs(bounded, dense_rows_df, ext))
+    line_parts = row_parts(boxes.sub_line_pairs(bounded, points, ext), copies)
 
     parts = sparse_parts.select(*part_cols)
     if n_dense:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placelens.functions.columns import cell_center
+from placelens.operators.boxes import tile_of
 from placelens.operators.grid import cell_stats, cell_stats_all_categories
 from placelens.schema import (
     CANDIDATE_CELLS,
@@ -119,6 +120,21 @@ def rank_all(cells: DataFrame, k: int = CANDIDATE_CELLS) -> DataFrame:
     return scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
+def leading_cells(cells: DataFrame, k: int = CANDIDATE_CELLS) -> DataFrame:
+    """Cells among the best ``k`` of their target and 1-degree tile in any mode.
+
+    No other cell can be among the best ``k`` of an area that holds the whole tile. A tile
+    has at most 10,000 cells, which bounds the groups that are ranked.
+    """
+    tile = [F.col("target"), tile_of("cell_x"), tile_of("cell_y")]
+    ranks = {
+        f"rank_{m}": F.row_number().over(Window.partitionBy(*tile).orderBy(F.desc(score_expr(m)), "cell_x", "cell_y"))
+        for m in MODES
+    }
+    ranked = cells.where(F.col("activity") > HEURISTIC_MIN_ACTIVITY).withColumns(ranks)
+    return ranked.where(F.least(*ranks) <= k).drop(*ranks)
+
+
 def recommend_all(places: DataFrame, k: int = CANDIDATE_CELLS, cells: DataFrame | None = None) -> DataFrame:
     """Top ``k`` cells for every target and every mode, from one aggregation.
 

@@ -9,15 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placelens.functions.columns import upper_key
 from placelens.operators import areas, duplicates, release
 from placelens.schema import PLACE_SCHEMA
 from placelens.sources.tables import (
     load_places,
     publish,
     read_table,
-    run_folder,
+    replace_table,
     table_path,
-    write_parquet,
 )
 
 # Code of the country extract, and the state cleaned on its own.
@@ -32,7 +32,7 @@ def _places(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the place files as one Parquet table; one row with its row count."""
     landed = load_places(spark, table_path(data_dir, "places"))
-    written = publish(landed, spark, "release")
+    written = replace_table(landed, spark, "release")
     return written.agg(F.count(F.lit(1)).alias("num_rows"))
 
 
@@ -82,14 +82,17 @@ def prepare_places(spark: SparkSession, data_dir: str) -> DataFrame:
     country over several tasks and merges small ones, so each folder gets a few
     well-sized files instead of one file per task) and sorted by cell within each
     task, so the row groups of each folder cover narrow coordinate ranges and box
-    filters skip most of them.
+    filters skip most of them. An empty country shares the folder of missing ones, so its
+    key is taken from the stored country.
     """
     prepared = (
         release.prepared_places(_places(spark, data_dir))
         .hint("rebalance", "country_uc")
         .sortWithinPartitions("country_uc", "cell_x", "cell_y")
     )
-    return publish(prepared, spark, "prepared_places", ["country_uc"])
+    written = replace_table(prepared, spark, "prepared_places", ["country_uc"])
+    unnamed = written.where(F.col("country_uc").isNull()).withColumn("country_uc", upper_key("country"))
+    return written.where(F.col("country_uc").isNotNull()).unionByName(unnamed)
 
 
 def export_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,12 +104,8 @@ def export_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     files rather than one small file per task.
     """
     places = _places(spark, data_dir)
-    path = write_parquet(
-        places.withColumn("country_value", F.col("country")).hint("rebalance", "country_value"),
-        run_folder(spark, "places_by_country"),
-        ["country_value"],
-    )
-    return spark.read.parquet(path).select(*PLACE_SCHEMA.fieldNames())
+    keyed = places.withColumn("country_value", F.col("country")).hint("rebalance", "country_value")
+    return replace_table(keyed, spark, "places_by_country", ["country_value"]).select(*PLACE_SCHEMA.fieldNames())
 
 
 def duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:

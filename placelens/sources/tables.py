@@ -6,7 +6,8 @@ missing column or a changed type fails fast instead of silently reading nulls.
 
 Result tables are written under the session's shared checkpoint folder
 (``spark.checkpoint.dir``), one fresh folder per run: a rerun produces a complete
-new table and never appends to, or deletes, an earlier one.
+new table and never appends to, or deletes, an earlier one. ``replace_table`` also
+records the finished run as the table's current version, which ``current_table`` reads.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from placelens.schema import TABLE_SCHEMAS
@@ -128,3 +130,25 @@ def publish(df: DataFrame, spark: SparkSession, name: str, partition_by: list[st
     path = write_parquet(df, run_folder(spark, name), partition_by)
     schema = df.schema
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
+def _versions(spark: SparkSession, name: str) -> str:
+    return f"{work_root(spark)}/placelens/{name}/versions"
+
+
+def replace_table(df: DataFrame, spark: SparkSession, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as the new current version of table ``name`` and return it as read back.
+
+    The version is recorded after its last file, so readers see the former table until the
+    new one is complete, and a run that stops half-way changes nothing.
+    """
+    path = write_parquet(df, run_folder(spark, name), partition_by)
+    version = spark.range(1).select(F.lit(path).alias("path"), F.lit(time.time_ns()).alias("finished"))
+    version.write.mode("append").parquet(_versions(spark, name))
+    return current_table(spark, name, df.schema)
+
+
+def current_table(spark: SparkSession, name: str, schema: T.StructType) -> DataFrame:
+    """The version of table ``name`` that was finished last."""
+    latest = spark.read.parquet(_versions(spark, name)).agg(F.max_by("path", "finished")).first()[0]
+    return spark.read.schema(schema).parquet(latest).select(*schema.fieldNames())

@@ -8,6 +8,7 @@ from __future__ import annotations
 import contextlib
 import io
 import math
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -275,3 +276,22 @@ def test_landed_files_with_a_missing_or_retyped_column_are_refused(spark, places
         load_places(spark, missing)
     with pytest.raises(SchemaMismatch, match="latitude is string"):
         load_places(spark, retyped)
+
+
+def test_a_rerun_replaces_the_current_table(spark):
+    from placelens.sources.tables import current_table, replace_table
+
+    name = f"replaced_{uuid.uuid4().hex}"
+    first, second = spark.range(5), spark.range(10, 13)
+    assert replace_table(first, spark, name).count() == 5
+    replace_table(second, spark, name)
+    assert sorted(r["id"] for r in current_table(spark, name, second.schema).collect()) == [10, 11, 12]
+
+
+def test_prepared_table_keeps_an_empty_country_apart_from_a_missing_one(spark, tmp_path):
+    from placelens.plans.release import prepare_places
+
+    rows = places_frame(spark, [{"country": ""}, {"country": None}, {"country": "us"}])
+    rows.write.parquet(str(tmp_path / "places.parquet"))
+    got = prepare_places(spark, str(tmp_path)).select("country", "country_uc").collect()
+    assert {tuple(r) for r in got} == {("", ""), (None, None), ("us", "US")}

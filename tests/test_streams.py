@@ -103,6 +103,22 @@ def test_apply_updates_in_any_arrival_order(spark):
     assert canonical(got.collect()) == canonical(changes.apply_updates(places, updates).collect())
 
 
+def test_cell_table_follows_moved_and_deleted_places(spark):
+    data_dir = f"{data_root()}/odd"
+    places = read_table(spark, data_dir, "places")
+    updates = read_table(spark, data_dir, "place_updates")
+    root = tempfile.mkdtemp(prefix="placelens-stream-")
+    landing, state = f"{root}/landing", f"{root}/state"
+    late, early = updates.randomSplit([0.4, 0.6], seed=5)
+    _land(early, landing, 2)
+    jobs.stream_cell_stats(spark, places, landing, state, max_files=1)
+    _drop_last_commit(state)
+    _land(late, landing, 2)
+    got = jobs.stream_cell_stats(spark, places, landing, state, max_files=1)
+    want = grid.cell_stats_all_categories(changes.apply_updates(places, updates))
+    assert canonical(got.collect()) == canonical(want.collect())
+
+
 def test_streamed_requests_equal_batch_answers(spark):
     data_dir = f"{data_root()}/sf0.01"
     places = read_table(spark, data_dir, "places")
