@@ -238,8 +238,11 @@ def best_language(shares: np.ndarray, languages: list[str]) -> tuple[list[str],
     return [languages[i] if s > 0 else UNKNOWN for i, s in zip(shares.argmax(axis=1), scores, strict=True)], np.minimum(scores, 1.0)
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_share: float = 0.5) -> DataFrame:
-    """``docs`` without documents of no language: those without letters, or where none has ``min_share`` of them."""
+def keep_identified(docs: DataFrame, model: LanguageModel, min_share: float = 0.3) -> DataFrame:
+    """``docs`` without documents of no language: those without letters, or where none has ``min_share`` of them.
+
+    The default keeps texts that switch between two or three languages.
+    """
     labeller_of, at = _shared_labeller(docs, model), docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
