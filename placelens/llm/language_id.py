@@ -5,6 +5,10 @@ moving from one word's language to the next are learned together. The forward-ba
 algorithm gives every word's language probabilities in its context, so a text that
 switches between languages is labelled word by word; a document's language is the one
 with the largest share of its letters.
+
+The shares say only which known language fits best. Whether any fits at all is told by the
+letter trigrams: how common those of a text's words are in the languages they are labelled
+with, compared with held-back documents of these languages.
 """
 
 from __future__ import annotations
@@ -31,7 +35,12 @@ STEPS = 40
 REMEMBERED = 400_000  # words whose weights a worker keeps
 SLICE_ROWS = 200  # documents labelled side by side
 UNKNOWN = "und"
+#: How many standard deviations a text may be less familiar than documents of its language.
+#: A short text with one quoted sentence of another style reaches 7.
+MAX_STRANGENESS = 8.0
 WORD = re.compile(r"[^\W\d_]+")
+#: Keys, hashes and names with digits, whose letters belong to no language.
+CODE = re.compile(r"\w*\d\w*")
 
 
 def word_features(word: str) -> list[str]:
@@ -87,6 +96,12 @@ class LanguageModel:
     features: dict[str, int] = field(default_factory=dict)
     weights: np.ndarray = field(default_factory=lambda: np.zeros((0, 0)))
     moves: np.ndarray = field(default_factory=lambda: np.zeros((0, 0)))
+    #: Log frequency of letter trigrams (features, languages), 0 for all other features.
+    trigrams: np.ndarray = field(default_factory=lambda: np.zeros((0, 0)))
+    #: Mean and spread of the familiarity of each language's words, and its spread between documents.
+    usual: np.ndarray = field(default_factory=lambda: np.zeros(0))
+    word_spread: np.ndarray = field(default_factory=lambda: np.ones(0))
+    text_spread: float = 0.0
 
     def feature_rows(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """(word number, feature number) of every known feature of the words."""
@@ -94,9 +109,23 @@ class LanguageModel:
         pairs = np.array(found, np.int64).reshape(-1, 2)
         return pairs[:, 0], pairs[:, 1]
 
-    def emission_scores(self, words: list[str]) -> np.ndarray:
+    def word_scores(self, words: list[str], judge: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Emission scores of the words in each language, and with ``judge`` their strangeness there."""
         at, known = self.feature_rows(words)
-        return np.stack([np.bincount(at, self.weights[known, k], len(words)) for k in range(len(self.languages))], axis=1)
+        scores = _summed(self.weights, at, known, len(words))
+        if not judge:
+            return scores, np.zeros_like(scores)
+        return scores, (self.usual - _familiarity(self.trigrams, at, known, words)) / self.word_spread
+
+
+def _summed(values: np.ndarray, at: np.ndarray, known: np.ndarray, n: int) -> np.ndarray:
+    """For each of ``n`` words and each language the sum of its features' values."""
+    return np.stack([np.bincount(at, values[known, k], n) for k in range(values.shape[1])], axis=1)
+
+
+def _familiarity(trigrams: np.ndarray, at: np.ndarray, known: np.ndarray, words: list[str]) -> np.ndarray:
+    """Mean log frequency of each word's letter trigrams in each language."""
+    return _summed(trigrams, at, known, len(words)) / np.array([min(len(w), 40) for w in words])[:, None]
 
 
 def _emissions(scores: np.ndarray) -> np.ndarray:
@@ -104,6 +133,39 @@ def _emissions(scores: np.ndarray) -> np.ndarray:
     return np.exp(np.maximum(scores - scores.max(axis=1, keepdims=True), -30))
 
 
+def _learn_familiarity(model: LanguageModel, distinct: list[str], seen: np.ndarray, truth: np.ndarray, text_of: np.ndarray) -> None:
+    """Sets the model's trigram frequencies, and what is usual for texts that they weren't counted in.
+
+    ``seen``, ``truth`` and ``text_of`` give each word's number in ``distinct``, language and text.
+    """
+    at, rows = model.feature_rows(distinct)
+    k = len(model.languages)
+    is_trigram = np.array([len(f) == 3 and f[0] not in "=^" and f[-1] != "$" for f in model.features], bool)
+
+    def frequencies(used: np.ndarray) -> np.ndarray:
+        found = np.zeros((len(is_trigram), k))
+        for j in range(k):
+            times = np.bincount(seen[used & (truth == j)], minlength=len(distinct))
+            counts = np.bincount(rows, times[at], len(is_trigram)) * is_trigram
+            found[:, j] = np.log1p(1e5 * counts / max(counts.sum(), 1))
+        return found
+
+    model.trigrams = frequencies(np.ones(len(seen), bool))
+    _, once = np.unique(text_of * len(distinct) + seen, return_index=True)
+    familiar = np.zeros(len(once))
+    for half in (0, 1):
+        held_back = text_of[once] % 2 == half
+        of_word = _familiarity(frequencies(text_of % 2 != half), at, rows, distinct)
+        familiar[held_back] = of_word[seen[once], truth[once]][held_back]
+    sizes = np.maximum(np.bincount(truth[once], minlength=k), 1)
+    model.usual = np.bincount(truth[once], familiar, k) / sizes
+    strange = model.usual[truth[once]] - familiar
+    model.word_spread = np.sqrt(np.bincount(truth[once], strange**2, k) / sizes) + 1e-3
+    words_in = np.bincount(text_of[once])
+    means = np.bincount(text_of[once], strange / model.word_spread[truth[once]]) / words_in
+    model.text_spread = float(np.sqrt(max(0.0, np.mean(means**2 - 1 / words_in))))
+
+
 def fit(texts: list[tuple[str, str]], steps: int = STEPS) -> LanguageModel:
     """A model from (text, language) pairs, by gradient ascent on the conditional likelihood.
 
@@ -112,7 +174,7 @@ def fit(texts: list[tuple[str, str]], steps: int = STEPS) -> LanguageModel:
     chains = [(WORD.findall(text.lower()), language) for text, language in texts]
     chains = [c for c in chains if c[0]]
     languages = sorted({language for _, language in chains})
-    if len(languages) < 2:
+    if not languages:
         return LanguageModel(languages)
     words = [w for c in chains for w in c[0]]
     truth = np.repeat([languages.index(x) for _, x in chains], [len(w) for w, _ in chains])
@@ -125,6 +187,10 @@ def fit(texts: list[tuple[str, str]], steps: int = STEPS) -> LanguageModel:
     known = {f: n for n, f in enumerate(f for f, c in counts.items() if c >= MIN_COUNT)}
     k = len(languages)
     model = LanguageModel(languages, known, np.zeros((len(known), k)), np.zeros((k, k)))
+    text_of = np.repeat(np.arange(len(chains)), [len(w) for w, _ in chains])
+    _learn_familiarity(model, list(distinct), seen, truth, text_of)
+    if k == 1:
+        return model
     at, rows = model.feature_rows(list(distinct))
     starts = np.arange(len(words)) == 0
     right = np.zeros((len(words), k))
@@ -147,44 +213,73 @@ def fit(texts: list[tuple[str, str]], steps: int = STEPS) -> LanguageModel:
 
 
 class Labeller:
-    """Applies a model to whole texts; remembers the emission weights of words it has met."""
+    """Applies a model to whole texts; remembers the weights of words it has met.
 
-    def __init__(self, model: LanguageModel) -> None:
-        self.model = model
+    With ``judge`` it also tells how strange texts are to all languages of the model.
+    """
+
+    def __init__(self, model: LanguageModel, judge: bool = False) -> None:
+        self.model, self.judge = model, judge
         self.moves = np.exp(model.moves)
         self._forget()
 
     def _forget(self) -> None:
         self.numbers: dict[str, int] = {}
-        self.table = np.zeros((0, len(self.model.languages)))
+        self.emissions = self.strangeness = np.zeros((0, len(self.model.languages)))
 
-    def _emissions_of(self, words: list[str]) -> np.ndarray:
+    def _numbers_of(self, words: list[str]) -> np.ndarray:
+        """The words' rows in the tables of emissions and strangeness."""
         if len(self.numbers) > REMEMBERED:
             self._forget()
         new = [w for w in dict.fromkeys(words) if w not in self.numbers]
         if new:
-            self.table = np.concatenate([self.table, _emissions(self.model.emission_scores(new))])
+            scores, strangeness = self.model.word_scores(new, self.judge)
+            self.emissions = np.concatenate([self.emissions, _emissions(scores)])
+            self.strangeness = np.concatenate([self.strangeness, strangeness])
             self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new)), strict=True))
-        return self.table[np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))]
+        return np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
 
     def shares(self, texts: list[str | None]) -> np.ndarray:
         """For each text the share of its letters in each language; zeros without letters."""
+        return self.label(texts)[0]
+
+    def label(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The shares of each text, and how strange its words are in standard deviations (0 without ``judge``)."""
         chains = [WORD.findall((t or "").lower()) for t in texts]
         sizes = np.array([len(c) for c in chains])
         words = [w for c in chains for w in c]
         k = len(self.model.languages)
         if not words or not k:
-            return np.zeros((len(texts), k))
+            return np.zeros((len(texts), k)), np.zeros(len(texts))
         text_of = np.repeat(np.arange(len(texts)), sizes)
         letters = np.fromiter(map(len, words), np.float64, len(words))
+        numbers = self._numbers_of(words)
         if k == 1:
             each = np.ones((len(words), 1))
         else:
             starts = np.r_[True, text_of[1:] != text_of[:-1]]
-            forward, backward = forward_backward(self._emissions_of(words), self.moves, starts)
+            forward, backward = forward_backward(self.emissions[numbers], self.moves, starts)
             each = _scaled(forward * backward)
         sums = np.stack([np.bincount(text_of, each[:, j] * letters, len(texts)) for j in range(k)], axis=1)
-        return sums / np.maximum(sums.sum(axis=1, keepdims=True), 1e-300)
+        shares = sums / np.maximum(sums.sum(axis=1, keepdims=True), 1e-300)
+        return shares, self._strangeness_of(text_of, numbers, each, len(texts)) if self.judge else np.zeros(len(texts))
+
+    def _strangeness_of(self, text_of: np.ndarray, numbers: np.ndarray, each: np.ndarray, n: int) -> np.ndarray:
+        """How much less familiar each text is than documents of its languages; a repeated word counts once."""
+        _, once = np.unique(text_of * len(self.numbers) + numbers, return_index=True)
+        strangeness = (each[once] * self.strangeness[numbers[once]]).sum(axis=1)
+        words = np.maximum(np.bincount(text_of[once], minlength=n), 1)
+        return np.bincount(text_of[once], strangeness, n) / words / np.sqrt(self.model.text_spread**2 + 1 / words)
+
+    def known(self, texts: list[str | None], min_share: float) -> np.ndarray:
+        """Whether each text is in languages of the model; texts that seem strange are read again without codes."""
+        shares, strangeness = self.label(texts)
+        found = (shares.max(axis=1, initial=0) >= min_share) & (shares.sum(axis=1) > 0)
+        again = np.flatnonzero(found & (strangeness > MAX_STRANGENESS))
+        if len(again):
+            shares, strangeness = self.label([CODE.sub(" ", texts[i]) for i in again])
+            found[again] = (shares.sum(axis=1) > 0) & (strangeness <= MAX_STRANGENESS)
+        return found
 
 
 def learn_languages(labelled: DataFrame) -> LanguageModel:
@@ -203,10 +298,10 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
     return fit([(r["text"], r["lang"]) for r in sorted(rows, key=lambda r: (r["key"], r["lang"]))])
 
 
-def _shared_labeller(docs: DataFrame, model: LanguageModel) -> Callable[[], Labeller]:
+def _shared_labeller(docs: DataFrame, model: LanguageModel, judge: bool = False) -> Callable[[], Labeller]:
     """Sends the model to the workers; the function returned builds a worker's labeller once."""
     shared, version = docs.sparkSession.sparkContext.broadcast(model), uuid.uuid4().hex
-    return lambda: kept_in_worker("language labeller", version, lambda: Labeller(shared.value))
+    return lambda: kept_in_worker("language labeller", version, lambda: Labeller(shared.value, judge))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -239,16 +334,17 @@ def best_language(shares: np.ndarray, languages: list[str]) -> tuple[list[str],
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_share: float = 0.3) -> DataFrame:
-    """``docs`` without documents of no language: those without letters, or where none has ``min_share`` of them.
+    """``docs`` without documents of no known language.
 
-    The default keeps texts that switch between two or three languages.
+    These have no letters, no language with ``min_share`` of them, or words that are strange
+    to every language of the model: other languages and random letters. Texts of a few words
+    are kept when in doubt. The default share keeps texts that switch between two or three languages.
     """
-    labeller_of, at = _shared_labeller(docs, model), docs.columns.index("text")
+    labeller_of, at = _shared_labeller(docs, model, judge=True), docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         labeller = labeller_of()
         for part in slices(batches, SLICE_ROWS):
-            names, scores = best_language(labeller.shares(part.column(at).to_pylist()), labeller.model.languages)
-            yield part.filter(pa.array([n != UNKNOWN and s >= min_share for n, s in zip(names, scores, strict=True)], pa.bool_()))
+            yield part.filter(pa.array(labeller.known(part.column(at).to_pylist(), min_share), pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
