@@ -71,6 +71,9 @@ def test_odd_rows(spark):
         ("pay GB82 WEST 1234 5698 7654 32 now", [("iban", 4, 31, 0.7)]),
         ("my bank account DE89370400440532013000", [("iban", 16, 38, 0.95)]),
         ("GB82 WEST 1234 5698 7654 33", []),
+        ("DE89370400440532013000 Please pay", [("iban", 0, 22, 0.7)]),
+        ("GB82 WEST 1234 5698 7654 32 EUR 500", [("iban", 0, 27, 0.7)]),
+        ("DE89370400440532013000 GB82WEST12345698765432 7", [("iban", 0, 22, 0.7), ("iban", 23, 45, 0.7)]),
         ("SSN: 219-09-9999", [("ssn", 5, 16, 0.95)]),
         ("part 219-09-9999", []),
         ("write to a@b.cd", [("email", 9, 15, 0.95)]),
