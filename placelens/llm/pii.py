@@ -14,8 +14,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Characters before a span in which context words count.
+#: Characters before and after a span in which context words count, other spans of its kind left out.
 CONTEXT_CHARS = 40
+#: What stands between the items of a list; these share the words around the list.
+LIST_GAP = r"^\P{L}*(?:(?:and|or)\P{L}+)?$"
 
 
 def _digits(span: Column) -> Column:
@@ -70,7 +72,7 @@ ACCOUNT = "|".join(rf"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{n
 
 @dataclass(frozen=True)
 class Kind:
-    """One kind of personal data; ``needs_context``: counts only with a context word before it."""
+    """One kind of personal data; ``needs_context``: counts only with a context word near it."""
 
     name: str
     pattern: str
@@ -123,33 +125,54 @@ KINDS = (
 BASE_KINDS = ("email", "ip", "card", "phone")
 
 
+def _near_context(gaps: Column, context: str, after: bool) -> Column:
+    """For each of the gaps between spans, whether a context word stands shortly before its end.
+
+    ``after``: the gaps come in reverse order, and the word stands shortly after their start.
+    """
+    start = F.struct(F.lit("").alias("text"), F.array().cast("array<boolean>").alias("named"))
+
+    def step(state: Column, gap: Column) -> Column:
+        joined = F.concat(gap, F.lit(" "), state["text"]) if after else F.concat(state["text"], F.lit(" "), gap)
+        cut = F.left(joined, F.lit(CONTEXT_CHARS)) if after else F.right(joined, F.lit(CONTEXT_CHARS))
+        in_list = (F.length(gap) <= CONTEXT_CHARS) & F.lower(gap).rlike(LIST_GAP)
+        named = F.when(in_list & (F.size(state["named"]) > 0), F.element_at(state["named"], -1)).otherwise(F.lower(cut).rlike(rf"\b(?:{context})"))
+        return F.struct(F.when(in_list, state["text"]).otherwise(cut).alias("text"), F.array_append(state["named"], named).alias("named"))
+
+    return F.aggregate(gaps, start, step, lambda state: state["named"])
+
+
 def _spans(text: Column, found: Column, kind: Kind) -> Column:
     """Confirmed spans of one kind from its matches: kind, start, end (code points) and score.
 
     The text between the matches gives their places, summed up in one pass.
     """
     gaps = F.split(text, kind.pattern, -1)
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,value:string,before:string>>").alias("spans"))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,value:string,named:boolean>>").alias("spans"))
 
     def step(state: Column, pair: Column) -> Column:
         begin = state["at"] + F.length(pair["gap"])
-        span = F.struct(begin.alias("start"), pair["value"].alias("value"), F.right(pair["gap"], F.lit(CONTEXT_CHARS)).alias("before"))
+        span = F.struct(begin.alias("start"), pair["value"].alias("value"), (pair["before"] | pair["after"]).alias("named"))
         return F.struct((begin + F.length(pair["value"])).alias("at"), F.array_append(state["spans"], span).alias("spans"))
 
-    pairs = F.arrays_zip(F.slice(gaps, F.lit(1), F.size(found)).alias("gap"), found.alias("value"))
-    placed = F.aggregate(pairs, start, step, lambda state: state["spans"])
+    def placed_in(gaps: Column) -> Column:
+        leading = F.slice(gaps, F.lit(1), F.size(found))
+        before = _near_context(leading, kind.context, after=False)
+        after = F.reverse(_near_context(F.reverse(F.slice(gaps, F.lit(2), F.size(found))), kind.context, after=True))
+        pairs = F.arrays_zip(leading.alias("gap"), found.alias("value"), before.alias("before"), after.alias("after"))
+        return F.aggregate(pairs, start, step, lambda state: state["spans"])
 
-    def named(span: Column) -> Column:
-        return F.lower(span["before"]).rlike(rf"\b(?:{kind.context})")
+    # The one-element array binds the gaps, so that the text is split once.
+    placed = F.get(F.transform(F.array(gaps), placed_in), F.lit(0))
 
-    confirmed = F.filter(placed, lambda s: kind.valid(s["value"]) & (named(s) if kind.needs_context else F.lit(True)))
+    confirmed = F.filter(placed, lambda s: kind.valid(s["value"]) & (s["named"] if kind.needs_context else F.lit(True)))
     return F.transform(
         confirmed,
         lambda s: F.struct(
             F.lit(kind.name).alias("kind"),
             s["start"].alias("start"),
             (s["start"] + F.length(s["value"])).alias("end"),
-            F.when(named(s), F.lit(0.95)).otherwise(F.lit(0.7)).alias("score"),
+            F.when(s["named"], F.lit(0.95)).otherwise(F.lit(0.7)).alias("score"),
         ),
     )
 
@@ -158,7 +181,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """The personal data in each document: doc_id and spans, by kind and then by start.
 
     A span holds kind, start, end (code points, end exclusive) and score (0.95 with a
-    context word shortly before it, else 0.7). Null and empty texts have no spans; every
+    context word shortly before or after it, else 0.7). Null and empty texts have no spans; every
     row is answered, repeated ones too; extra columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))

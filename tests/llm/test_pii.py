@@ -66,7 +66,7 @@ def test_odd_rows(spark):
 
 
 @pytest.mark.parametrize(
-    ("text", "spans"),  # published examples of account numbers, and a made-up social security number
+    ("text", "spans"),  # published examples of account numbers, and made-up social security numbers
     [
         ("pay GB82 WEST 1234 5698 7654 32 now", [("iban", 4, 31, 0.7)]),
         ("my bank account DE89370400440532013000", [("iban", 16, 38, 0.95)]),
@@ -76,6 +76,11 @@ def test_odd_rows(spark):
         ("DE89370400440532013000 GB82WEST12345698765432 7", [("iban", 0, 22, 0.7), ("iban", 23, 45, 0.7)]),
         ("SSN: 219-09-9999", [("ssn", 5, 16, 0.95)]),
         ("part 219-09-9999", []),
+        ("SSN 219-09-9999, 219-09-9998", [("ssn", 4, 15, 0.95), ("ssn", 17, 28, 0.95)]),
+        ("219-09-9999 (SSN)", [("ssn", 0, 11, 0.95)]),
+        ("SSN " + "219-09-9999, " * 30, [("ssn", 4 + 13 * n, 15 + 13 * n, 0.95) for n in range(30)]),
+        ("219-09-9999 and 219-09-9998 are social security numbers", [("ssn", 0, 11, 0.95), ("ssn", 16, 27, 0.95)]),
+        ("SSN 219-09-9999. " + "Some other text follows. " * 3 + "part 219-09-9998", [("ssn", 4, 15, 0.95)]),
         ("write to a@b.cd", [("email", 9, 15, 0.95)]),
     ],
 )
