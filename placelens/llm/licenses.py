@@ -20,6 +20,24 @@ MIN_CONTAINMENT = 0.8
 #: Templates that a broadcast may hold; more are joined by a shuffle.
 BROADCAST_TEMPLATES = 10_000
 
+_CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+_FREE = "is free software; you can redistribute it and/or modify it under the terms of the GNU"
+_PUBLISHED = "as published by the Free Software Foundation; either version"
+_LATER = "of the License, or (at your option) any later version."
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+    "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer "
+    "in the documentation and/or other materials provided with the distribution."
+)
+
 #: Notices by SPDX license name: the short statement and the opening of the standard notice.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -30,12 +48,31 @@ NOTICES = [
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0", f"This program {_FREE} General Public License {_PUBLISHED} 2 {_LATER}"),
+    ("GPL-2.0", f"This program {_FREE} General Public License version 2 as published by the Free Software Foundation."),
+    ("LGPL-2.0", f"This library {_FREE} Library General Public License {_PUBLISHED} 2 {_LATER}"),
+    ("LGPL-2.1", f"This library {_FREE} Lesser General Public License {_PUBLISHED} 2.1 {_LATER}"),
+    ("LGPL-3.0", f"This library {_FREE} Lesser General Public License {_PUBLISHED} 3 {_LATER}"),
+    ("AGPL-3.0", f"This program {_FREE} Affero General Public License {_PUBLISHED} 3 {_LATER}"),
+    ("BSD-2-Clause", f"{_BSD} THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS"),
+    ("BSD-3-Clause", f"{_BSD} 3. Neither the name of the copyright holder nor the names of its contributors may be used"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("0BSD", 'Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted. THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES'),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software."),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("EPL-1.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0 which accompanies this distribution"),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at"),
+    ("MPL-1.1", 'The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you may not use this file except in compliance with the License.'),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
+    *((f"CC-{code}-{v}", f"Licensed under CC {code} {v}.") for code in _CREATIVE_COMMONS for v in ("2.0", "2.5", "3.0", "4.0")),
+    *(
+        (f"CC-{code}-{v[:3]}", f"This work is licensed under a Creative Commons {name} {v} License.")
+        for code, name in _CREATIVE_COMMONS.items()
+        for v in ("3.0 Unported", "4.0 International")
+    ),
 ]
 
 
@@ -80,8 +117,9 @@ def find_licenses(docs: DataFrame, templates: DataFrame | None = None, min_conta
 
     ``templates`` (license, notice) defaults to the built-in ones; a notice needs five words.
     A notice is found where ``min_containment`` of its distinct five-word shingles stand
-    within its own length of each other; of several places the best and then first one is
-    returned. Null, empty and shorter texts have no notice. Rows that repeat a doc_id are
+    within its own length of each other; of several places the best, then narrowest, then
+    first one is returned. Where notices of several licenses match one place, as those of two versions do,
+    the license with the most matching shingles there is returned. Null, empty and shorter texts have no notice. Rows that repeat a doc_id are
     reported together; extra columns are ignored.
     """
     notices = (templates if templates is not None else license_templates(docs.sparkSession)).select("license", "notice").distinct()
@@ -95,25 +133,43 @@ def find_licenses(docs: DataFrame, templates: DataFrame | None = None, min_conta
     first = F.greatest(F.col("at") - F.col("length") + SHINGLE, F.lit(0))
     near = _band_keys(texts, 2).join(known, "key").select(
         "doc_id", "license", "notice", "wanted", first.alias("start"),
-        F.slice("words", first + 1, 2 * F.col("length")).alias("near"),
+        F.slice("words", first + 1, F.col("at") + F.col("length") + SHINGLE - first).alias("near"),
     )
     here = near.select("doc_id", "license", "notice", "wanted", "start", _shingles(F.col("near")).alias("here"))
-    share = F.size(F.array_intersect("wanted", "here")) / F.size("wanted")
+    matched = F.size(F.array_intersect("wanted", "here"))
     places = F.transform("here", lambda s, i: F.when(F.array_contains("wanted", s), i))
-    found = here.select("doc_id", "license", "notice", "start", share.alias("containment"), places.alias("places"))
+    found = here.select("doc_id", "license", "notice", "start", matched.alias("matched"), (matched / F.size("wanted")).alias("containment"), places.alias("places"))
     place = F.struct(
         "containment",
+        (F.array_min("places") - F.array_max("places")).alias("narrow"),
         (-F.col("start") - F.array_min("places")).alias("first"),
-        (F.col("start") + F.array_max("places") + SHINGLE - 1).alias("last"),
+        "matched",
     )
     best = found.groupBy("doc_id", "license", "notice").agg(F.max(place).alias("place"))
     # Filtered after the aggregate: pushed into the join, this test would take it out of
     # generated code, and every window would carry a copy of the whole text.
-    return best.where(F.col("place.containment") >= min_containment).select(
+    passed = best.where(F.col("place.containment") >= min_containment).select(
         "doc_id",
+        "place.matched",
+        "place.containment",
         "license",
         "notice",
-        "place.containment",
         (-F.col("place.first")).alias("first_word"),
-        F.col("place.last").alias("last_word"),
+        (SHINGLE - 1 - F.col("place.first") - F.col("place.narrow")).alias("last_word"),
     )
+    together = passed.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct(*passed.columns[1:])), asc=False).alias("ranked"))
+    # From the best match down, so that only notices that stay themselves displace others.
+    kept = F.aggregate(
+        "ranked",
+        F.slice("ranked", 1, 0),
+        lambda kept, one: F.when(F.exists(kept, lambda other: _outdone(one, other)), kept).otherwise(F.array_append(kept, one)),
+    )
+    return together.select("doc_id", F.inline(kept)).select("doc_id", "license", "notice", "containment", "first_word", "last_word")
+
+
+def _outdone(one: Column, other: Column) -> Column:
+    """Whether the notice of another license matches more of the place where ``one`` was found."""
+    shared = F.least(one["last_word"], other["last_word"]) - F.greatest(one["first_word"], other["first_word"]) + 1
+    same_place = 2 * shared > F.least(*(x["last_word"] - x["first_word"] + 1 for x in (one, other)))
+    better = F.struct(other["matched"], other["containment"]) > F.struct(one["matched"], one["containment"])
+    return (one["license"] != other["license"]) & same_place & better

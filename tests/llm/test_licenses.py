@@ -15,14 +15,21 @@ def shingles(words):
 
 
 def plain_search(docs):
+    """Notices in documents that hold one notice each; of several licenses the best matching one."""
     found = set()
     for doc_id, text in docs:
         here = shingles(tokens(text))
+        passed = []
         for name, notice in licenses.NOTICES:
             wanted = set(shingles(tokens(notice)))
             near = max((len(wanted.intersection(here[i : i + len(tokens(notice))])) for i in range(len(here))), default=0)
             if near >= 0.8 * len(wanted):
-                found.add((doc_id, name, notice))
+                passed.append(((near, near / len(wanted)), name, notice))
+        kept = []
+        for rank, name, notice in sorted(passed, reverse=True):
+            if not any(r > rank and n != name for r, n, _ in kept):
+                kept.append((rank, name, notice))
+        found.update((doc_id, name, notice) for _, name, notice in kept)
     return found
 
 
@@ -55,6 +62,29 @@ def test_odd_rows(spark):
     assert licenses.find_licenses(docs.limit(0)).count() == 0
 
 
+def test_tells_licenses_and_versions_apart(spark):
+    free = "is free software; you can redistribute it and/or modify it under the terms of the GNU"
+    later = "of the License, or (at your option) any later version."
+    gpl2 = f"This program {free} General Public License as published by the Free Software Foundation; either version 2 {later}"
+    mit = next(notice for name, notice in licenses.NOTICES if name == "MIT" and len(notice) > 50)
+    bsd = next(notice for name, notice in licenses.NOTICES if name == "BSD-2-Clause").replace("1.", "*").replace("2.", "*")
+    texts = {
+        gpl2: {"GPL-2.0"},
+        gpl2.replace("version 2", "version 3"): {"GPL-3.0"},
+        gpl2.replace("General", "Affero General").replace("version 2", "version 3"): {"AGPL-3.0"},
+        f"This library {free} Lesser General Public License as published by the Free Software Foundation; either version 2.1 {later}": {"LGPL-2.1"},
+        "This work is licensed under the GNU General Public License, version 2.": {"GPL-2.0"},
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.": {"ISC"},
+        "This is free and unencumbered software released into the public domain.": {"Unlicense"},
+        "Licensed under CC BY-NC-SA 4.0.": {"CC-BY-NC-SA-4.0"},
+        bsd: {"BSD-2-Clause"},
+        f"{gpl2} {mit} {gpl2.replace('version 2', 'version 3')}": {"GPL-2.0", "MIT", "GPL-3.0"},
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [(r["doc_id"], r["license"]) for r in licenses.find_licenses(docs).collect()]
+    assert [{name for n, name in found if n == doc_id} for doc_id in range(len(texts))] == list(texts.values())
+
+
 def test_own_templates(spark):
     own = spark.createDataFrame([("Own", "you may copy this work freely")], "license string, notice string")
     docs = spark.createDataFrame([(1, "now you may copy this work freely today"), (2, "Released under the MIT License.")], "doc_id long, text string")
