@@ -1,7 +1,8 @@
 """Toxicity scores from a weighted lexicon matched by an Aho-Corasick automaton.
 
 Texts are folded first: lower case, look-alike letters of other scripts and digits or
-signs that stand for letters become plain letters, punctuation becomes a space. The
+signs that stand for letters become plain letters, punctuation becomes a space. As 1 and !
+stand for both i and l, all four become i. The
 lexicon holds whole words and word beginnings with weights learned from labelled
 documents. A document's density is the weight it matches, less what exception phrases
 cover, divided by its number of words.
@@ -10,6 +11,7 @@ cover, divided by its number of words.
 from __future__ import annotations
 
 import math
+import re
 import string
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -38,9 +40,12 @@ EXCEPTIONS = ("trash can", "trash bin", "trash bag", "pond scum", "soap scum", "
 
 #: Cyrillic and Greek letters that look like Latin ones, then digits and signs used as letters.
 LOOKALIKES = dict(zip("аеорсухіјѕԁһԛԝαεικνορτυχ", "aeopcyxijsdhqwaeikvoptux", strict=True))
-SUBSTITUTES = dict(zip("01345789@$", "oieastbgas", strict=True))
+SUBSTITUTES = dict(zip("01345789@$l", "oieastbgasi", strict=True))
 _SPACES = {c: " " for c in string.punctuation + string.whitespace if c not in SUBSTITUTES}
 FOLD = str.maketrans({**_SPACES, **LOOKALIKES, **SUBSTITUTES})
+#: An exclamation mark inside a word is a letter or, where a space was left out, ends a sentence.
+INNER_MARK = re.compile(r"(?<=[\w@$])!(?=[\w@$])")
+MARKED_WORD = re.compile(r"(?<![\w@$])[\w@$]+(?:![\w@$]+)+")
 
 
 def fold(text: str | None) -> str:
@@ -51,6 +56,7 @@ def fold(text: str | None) -> str:
 def features(text: str | None) -> set[str]:
     """Candidate lexicon entries: each word (with the spaces around it) and its beginnings."""
     words = set(fold(text).split())
+    words.update(*(fold(INNER_MARK.sub("i", w)).split() for w in MARKED_WORD.findall(text or "")))
     found = {f" {w} " for w in words if len(w) > 2}
     found.update(f" {w[:n]}" for w in words for n in PREFIXES if len(w) > n)
     return found
@@ -67,18 +73,29 @@ class Lexicon:
     def matcher(self):
         """A function from a text to its density."""
         automaton = ahocorasick.Automaton()
-        for entry, weight in self.weights.items():
+        weights = {entry.lower().translate(FOLD): weight for entry, weight in self.weights.items()}
+        for entry, weight in weights.items():
             automaton.add_word(entry, weight)
         for phrase in self.exceptions:
             phrase = fold(phrase)
-            automaton.add_word(phrase, -sum(w for e, w in self.weights.items() if e in phrase))
+            automaton.add_word(phrase, -sum(w for e, w in weights.items() if e in phrase))
         automaton.make_automaton()
 
+        def matched(folded: str) -> float:
+            return sum(weight for _, weight in automaton.iter(folded))
+
+        def read_mark(word: re.Match) -> str:
+            """The word with its marks as letters if more is matched so."""
+            joined = INNER_MARK.sub("i", word[0])
+            return joined if matched(fold(joined)) > matched(fold(word[0])) else word[0]
+
         def density(text: str | None) -> float:
-            folded = fold(text)
-            if not len(automaton) or not (words := len(folded.split())):
+            if not len(automaton):
+                return 0.0
+            folded = fold(MARKED_WORD.sub(read_mark, text) if text and "!" in text else text)
+            if not (words := len(folded.split())):
                 return 0.0
-            return max(0.0, sum(weight for _, weight in automaton.iter(folded))) / words
+            return max(0.0, matched(folded)) / words
 
         return density
 

@@ -51,6 +51,15 @@ def test_folding_exceptions_and_odd_rows(spark, lexicon):
     assert t.score_toxicity(docs.limit(0), lexicon).count() == 0
 
 
+def test_signs_that_stand_for_two_letters():
+    density = t.Lexicon({" clown ": 1.0, " loser": 1.0, " idiot ": 1.0}).matcher()
+    for word in ("clown", "c1own", "C!own", "1oser", "losers", "id!ot", "1d10t", "idiot!", "!idiot"):
+        assert density(f"a {word} b") == 1 / 3, word
+    assert density("you!idiot") == 1 / 2
+    assert density("circus c1own") == density("wow!great") == 0
+    assert " idiot " in t.features("what an id!ot")
+
+
 def test_without_toxic_examples_every_score_is_zero(spark):
     docs = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string")
     labels = spark.createDataFrame([(1, 0), (2, None)], "doc_id long, toxic int")
