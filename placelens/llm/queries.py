@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from placelens.llm import bpe, decontaminate, exact_dedup, language_id, licenses, pii, simhash, toxicity
+from placelens.llm import bpe, decontaminate, exact_dedup, language_id, licenses, middle, pii, simhash, top_k, toxicity, whitening
 from placelens.llm.arrow import held_out
-from placelens.sources.tables import table_path
+from placelens.llm.vectors import integer_vectors
+from placelens.sources.tables import publish, table_path
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
@@ -64,3 +66,32 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that contain a benchmark item, with the item."""
     return decontaminate.contaminated_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding in up to 16 uncorrelated components of variance 1: one row for each component."""
+    vectors = integer_vectors(_table(spark, data_dir, "embeddings"), "embedding", 64, 1_000_000)
+    model = whitening.learn_whitening(vectors)
+    rows = whitening.whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    shares = F.array(*(F.lit(float(x)) for x in (model.explained if model else [])))
+    return rows.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.n if model else 0).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(shares, F.col("at")).cast("double").alias("explained"),
+        F.lit(model.identity_error if model else 0.0).alias("identity_error"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five embeddings with the highest inner product with each embedding whose vec_id is divisible by 50."""
+    vectors = integer_vectors(_table(spark, data_dir, "embeddings"), "embedding", 256)
+    return top_k.exact_top_k(vectors.where("vec_id % 50 = 0"), vectors)
+
+
+def middle_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Form, cuts and digests of a fill-in-the-middle example of every document."""
+    stored = publish(middle.store_texts(_table(spark, data_dir, "documents")), spark, "seekable_texts")
+    return middle.example_digests(middle.fill_in_middle(stored))
