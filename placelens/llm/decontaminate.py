@@ -5,6 +5,10 @@ as windows. Items are partitioned by their number of word shingles; for each siz
 the windows are just long enough to hold any item of the class. A window's MinHash under
 each of ``HASHES`` functions is one band; one shared band makes a candidate, which is
 then verified by the exact share of the item's shingles that the window contains.
+
+An item that repeats itself has few different shingles for its length, and its windows
+would hold mostly others. It is therefore looked for by its stretches of new shingles. If
+a share of an item is in a document, the same share of at least one stretch is.
 """
 
 from __future__ import annotations
@@ -28,6 +32,7 @@ MIN_CONTAINMENT = 0.8
 #: 0.4 or more with it, so all bands miss with a probability of at most 0.6 ** 16 = 0.0003.
 HASHES = 16
 CLASS_RATIO = 1.5
+MIN_NEW = 0.8
 #: Items searched for in one pass over the documents; more items take more passes.
 BLOCK_ITEMS = 50_000
 WORD = re.compile(r"[^\W_]+")
@@ -64,21 +69,47 @@ def size_class(shingles: int) -> int:
     return bound
 
 
+def stretches(shingles: list[str]) -> list[tuple[int, int, list[str]]]:
+    """(start, end, shingles) of the parts in which at least ``MIN_NEW`` of the shingles are new to the item.
+
+    Each different shingle is in one of them, so an item without repetitions is one stretch.
+    """
+    found: list[tuple[int, int, list[str]]] = []
+    seen = set()
+    for at, shingle in enumerate(shingles):
+        if shingle in seen:
+            continue
+        seen.add(shingle)
+        if found and len(found[-1][2]) + 1 >= MIN_NEW * (at + 1 - found[-1][0]):
+            start, _, new = found.pop()
+            found.append((start, at + 1, [*new, shingle]))
+        else:
+            found.append((at, at + 1, [shingle]))
+    return found
+
+
 @dataclass
 class ItemIndex:
-    """Shingles of a block of items, and for each size class and band the items by MinHash."""
+    """Shingles of a block of items, and for each size class and band their stretches by MinHash.
+
+    ``parts`` has the item of each stretch and how far the item reaches beyond it on both sides.
+    """
 
     shingles: dict[int, frozenset[str]]
+    parts: list[tuple[int, int, int]]
     bands: dict[int, list[tuple[np.ndarray, np.ndarray]]]
 
     @classmethod
     def build(cls, items: list[tuple[int, str | None]]) -> ItemIndex:
         """``items`` are (number, text); those without words can't be found and are left out."""
-        sets = {number: frozenset(shingles_of(words_of(text))) for number, text in items}
-        sets = {number: s for number, s in sets.items() if s}
-        classes = defaultdict(list)
-        for number, s in sets.items():
-            classes[size_class(len(s))].append((number, _hashes(sorted(s))))
+        sets, parts, classes = {}, [], defaultdict(list)
+        for number, text in items:
+            shingles = shingles_of(words_of(text))
+            if shingles:
+                sets[number] = frozenset(shingles)
+            for start, end, new in stretches(shingles):
+                classes[size_class(end - start)].append((len(parts), _hashes(new)))
+                parts.append((number, start, len(shingles) - end))
         bands = {}
         for bound, members in classes.items():
             bands[bound] = []
@@ -86,10 +117,10 @@ class ItemIndex:
                 keys = np.array([_permuted(h, k).min() for _, h in members], np.uint64)
                 order = np.argsort(keys, kind="stable")
                 bands[bound].append((keys[order], np.array([n for n, _ in members])[order]))
-        return cls(sets, bands)
+        return cls(sets, parts, bands)
 
     def candidates(self, hashes: np.ndarray) -> set[tuple[int, int, int]]:
-        """(item, start, end) of the windows of a row of shingles that share a band with an item."""
+        """(item, start, end) of the windows of a row of shingles that share a band with an item, widened to hold all of it."""
         found = set()
         for k in range(HASHES):
             mixed = _permuted(hashes, k)
@@ -103,8 +134,9 @@ class ItemIndex:
                 keys, items = bands[k]
                 at = np.searchsorted(keys, windows)
                 for w in np.flatnonzero(keys[np.minimum(at, len(keys) - 1)] == windows):
-                    for item in items[at[w] : np.searchsorted(keys, windows[w], "right")].tolist():
-                        found.add((item, int(w) * step, int(w) * step + steps * step))
+                    for part in items[at[w] : np.searchsorted(keys, windows[w], "right")].tolist():
+                        item, before, after = self.parts[part]
+                        found.add((item, max(0, int(w) * step - before), int(w) * step + steps * step + after))
         return found
 
     def matches(self, texts: list[str | None], min_containment: float) -> list[dict[int, tuple[float, int]]]:

@@ -21,6 +21,8 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,20 +34,21 @@ SAMPLE_CHARS = 8_000
 MAX_LANGUAGES = 200
 MIN_COUNT = 3
 STEPS = 40
-REMEMBERED = 400_000  # words whose weights a worker keeps
+REMEMBERED = 6_000_000  # letters of the words whose weights a worker keeps
 SLICE_ROWS = 200  # documents labelled side by side
 UNKNOWN = "und"
 #: How many standard deviations a text may be less familiar than documents of its language.
 #: A short text with one quoted sentence of another style reaches 7.
 MAX_STRANGENESS = 8.0
-WORD = re.compile(r"[^\W\d_]+")
+#: Letters with their marks; number signs such as ½ are no letters.
+WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 #: Keys, hashes and names with digits, whose letters belong to no language.
 CODE = re.compile(r"\w*\d\w*")
 
 
 def word_features(word: str) -> list[str]:
     """The word itself, its beginnings and endings of 1 to 3 letters, and its letter trigrams."""
-    marked = f"<{word[:40]}>"
+    marked = f"<{word}>"
     found = [f"={word}", *(f"^{word[:n]}" for n in (1, 2, 3)), *(f"{word[-n:]}$" for n in (1, 2, 3))]
     return found + [marked[i : i + 3] for i in range(len(marked) - 2)]
 
@@ -125,7 +128,7 @@ def _summed(values: np.ndarray, at: np.ndarray, known: np.ndarray, n: int) -> np
 
 def _familiarity(trigrams: np.ndarray, at: np.ndarray, known: np.ndarray, words: list[str]) -> np.ndarray:
     """Mean log frequency of each word's letter trigrams in each language."""
-    return _summed(trigrams, at, known, len(words)) / np.array([min(len(w), 40) for w in words])[:, None]
+    return _summed(trigrams, at, known, len(words)) / np.array([len(w) for w in words])[:, None]
 
 
 def _emissions(scores: np.ndarray) -> np.ndarray:
@@ -225,17 +228,19 @@ class Labeller:
 
     def _forget(self) -> None:
         self.numbers: dict[str, int] = {}
+        self.letters = 0
         self.emissions = self.strangeness = np.zeros((0, len(self.model.languages)))
 
     def _numbers_of(self, words: list[str]) -> np.ndarray:
         """The words' rows in the tables of emissions and strangeness."""
-        if len(self.numbers) > REMEMBERED:
+        if self.letters > REMEMBERED:
             self._forget()
         new = [w for w in dict.fromkeys(words) if w not in self.numbers]
         if new:
             scores, strangeness = self.model.word_scores(new, self.judge)
             self.emissions = np.concatenate([self.emissions, _emissions(scores)])
             self.strangeness = np.concatenate([self.strangeness, strangeness])
+            self.letters += sum(map(len, new))
             self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new)), strict=True))
         return np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
 
@@ -271,30 +276,35 @@ class Labeller:
         words = np.maximum(np.bincount(text_of[once], minlength=n), 1)
         return np.bincount(text_of[once], strangeness, n) / words / np.sqrt(self.model.text_spread**2 + 1 / words)
 
-    def known(self, texts: list[str | None], min_share: float) -> np.ndarray:
-        """Whether each text is in languages of the model; texts that seem strange are read again without codes."""
+    def known(self, texts: list[str | None], min_share: float) -> tuple[np.ndarray, list[str]]:
+        """Whether each text is in languages of the model, and its best one; texts that seem strange are read again without codes."""
         shares, strangeness = self.label(texts)
+        names = best_language(shares, self.model.languages)[0]
         found = (shares.max(axis=1, initial=0) >= min_share) & (shares.sum(axis=1) > 0)
         again = np.flatnonzero(found & (strangeness > MAX_STRANGENESS))
         if len(again):
             shares, strangeness = self.label([CODE.sub(" ", texts[i]) for i in again])
             found[again] = (shares.sum(axis=1) > 0) & (strangeness <= MAX_STRANGENESS)
-        return found
+        return found, names
 
 
 def learn_languages(labelled: DataFrame) -> LanguageModel:
     """A model from documents with text and lang; rows with a null in either are ignored.
 
     Up to ``SAMPLE_DOCS`` documents of each language with at most ``SAMPLE_CHARS``
-    characters are used, chosen by the hash of their text, and at most ``MAX_LANGUAGES``
-    times as many in all.
+    characters are used, chosen by the hash of their text, for the ``MAX_LANGUAGES``
+    languages with the most texts.
     """
     key = F.xxhash64("text")
     usable = labelled.select("text", "lang", key.alias("key")).where((F.length("text") <= SAMPLE_CHARS) & F.col("lang").isNotNull())
+    # Only hashes below a language's share are ranked, so that its rows never meet in one task.
+    counts = usable.groupBy("lang").agg(F.approx_count_distinct("key").alias("texts")).orderBy(F.desc("texts"), "lang")
+    shares = [(r["lang"], min(1.0, 4 * SAMPLE_DOCS / r["texts"])) for r in counts.limit(MAX_LANGUAGES).collect()]
+    bounds = [(language, int(2**64 * share) - 2**63 - 1) for language, share in shares]
+    below = labelled.sparkSession.createDataFrame(bounds, "lang string, highest long")
+    few = usable.join(F.broadcast(below), "lang").where("key <= highest").dropDuplicates(["lang", "key"])
     order = Window.partitionBy("lang").orderBy("key")
-    chosen = usable.select("lang", "key").distinct().withColumn("n", F.row_number().over(order)).where(F.col("n") <= SAMPLE_DOCS)
-    keys = [r["key"] for r in chosen.orderBy("n", "lang").limit(SAMPLE_DOCS * MAX_LANGUAGES).collect()]
-    rows = usable.where(F.col("key").isin(keys)).distinct().collect() if keys else []
+    rows = few.withColumn("n", F.row_number().over(order)).where(F.col("n") <= SAMPLE_DOCS).select("text", "lang", "key").collect()
     return fit([(r["text"], r["lang"]) for r in sorted(rows, key=lambda r: (r["key"], r["lang"]))])
 
 
@@ -339,12 +349,17 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_share: float = 0.
     These have no letters, no language with ``min_share`` of them, or words that are strange
     to every language of the model: other languages and random letters. Texts of a few words
     are kept when in doubt. The default share keeps texts that switch between two or three languages.
+    A string column ``lang``, where there is one, gets the language found where it is null.
     """
     labeller_of, at = _shared_labeller(docs, model, judge=True), docs.columns.index("text")
+    named = docs.columns.index("lang") if ("lang", "string") in docs.dtypes else None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         labeller = labeller_of()
         for part in slices(batches, SLICE_ROWS):
-            yield part.filter(pa.array(labeller.known(part.column(at).to_pylist(), min_share), pa.bool_()))
+            known, names = labeller.known(part.column(at).to_pylist(), min_share)
+            if named is not None:
+                part = part.set_column(named, part.schema.field(named), pc.coalesce(part.column(named), pa.array(names, part.column(named).type)))
+            yield part.filter(pa.array(known, pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
