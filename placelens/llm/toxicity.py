@@ -2,14 +2,15 @@
 
 Texts are folded first: lower case, look-alike letters of other scripts and digits or
 signs that stand for letters become plain letters, punctuation becomes a space. As 1 and !
-stand for both i and l, all four become i. The
-lexicon holds whole words and word beginnings with weights learned from labelled
-documents. A document's density is the weight it matches, less what exception phrases
+stand for both i and l, all four become i. Numbers without a letter stay as they are. The
+lexicon holds whole words, and beginnings that several toxic words share, with weights
+learned from labelled documents. A document's density is the weight it matches, less what exception phrases
 cover, divided by its number of words.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 import re
 import string
@@ -28,7 +29,6 @@ from placelens.sources.tables import publish
 #: Labelled documents that a lexicon is learned from, and the longest of them in characters.
 SAMPLE_DOCS = 12_000
 SAMPLE_CHARS = 20_000
-MAX_ENTRIES = 2_000
 MIN_TOXIC_DOCS = 5
 #: How many times likelier an entry must be in a toxic document than in a clean one.
 MIN_RATIO = 20
@@ -41,6 +41,8 @@ EXCEPTIONS = ("trash can", "trash bin", "trash bag", "pond scum", "soap scum", "
 #: Cyrillic and Greek letters that look like Latin ones, then digits and signs used as letters.
 LOOKALIKES = dict(zip("аеорсухіјѕԁһԛԝαεικνορτυχ", "aeopcyxijsdhqwaeikvoptux", strict=True))
 SUBSTITUTES = dict(zip("01345789@$l", "oieastbgasi", strict=True))
+#: A number on its own; put in marks that no entry has, so that its digits don't become letters.
+NUMBER = re.compile(r"(?<![\w@$])\d+(?![\w@$])")
 _SPACES = {c: " " for c in string.punctuation + string.whitespace if c not in SUBSTITUTES}
 FOLD = str.maketrans({**_SPACES, **LOOKALIKES, **SUBSTITUTES})
 #: An exclamation mark inside a word is a letter or, where a space was left out, ends a sentence.
@@ -50,7 +52,7 @@ MARKED_WORD = re.compile(r"(?<![\w@$])[\w@$]+(?:![\w@$]+)+")
 
 def fold(text: str | None) -> str:
     """The folded text with a space before and after each word."""
-    return f" {(text or '').lower().translate(FOLD)} "
+    return f" {NUMBER.sub('№', (text or '').lower()).translate(FOLD)} "
 
 
 def features(text: str | None) -> set[str]:
@@ -134,6 +136,24 @@ def _best_threshold(scored: Iterable[tuple[float, int]]) -> float:
     return threshold if threshold is not None else (positive[0][0] / 2 if positive else 1.0)
 
 
+def choose_entries(listed: dict[str, tuple[int, float]]) -> dict[str, float]:
+    """The weights of the entries to keep, out of features with (toxic documents, weight).
+
+    A beginning is kept only if several listed words share it and no longer feature is in as
+    many toxic documents; otherwise everyday words with the same first letters would count.
+    """
+    ordered, weights = sorted(listed), {}
+    for n, entry in enumerate(ordered):  # a beginning comes before all that it begins
+        if any(entry[:size] in weights for size in range(5, len(entry))):
+            continue  # a kept beginning already counts the word
+        if not entry.endswith(" "):
+            longer = list(itertools.takewhile(lambda x, entry=entry: x.startswith(entry), ordered[n + 1 :]))
+            if sum(x.endswith(" ") for x in longer) < 2 or max(listed[x][0] for x in longer) >= listed[entry][0]:
+                continue
+        weights[entry] = listed[entry][1]
+    return weights
+
+
 def learn_lexicon(docs: DataFrame, labels: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS) -> Lexicon:
     """A lexicon from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic: 0 or 1, others are ignored).
 
@@ -144,19 +164,15 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, exceptions: tuple[str, ...
     usable = labels.where(F.col("toxic").isin(0, 1)).select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic"))
     chosen = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(SAMPLE_DOCS)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where(F.length("text") <= SAMPLE_CHARS)
-    sample = publish(texts.join(F.broadcast(chosen), "doc_id").select("text", "toxic"), docs.sparkSession, "toxicity_sample")
+    # Copies count once: a few documents that are copied often would fill the lexicon with their own words.
+    sample = publish(texts.join(F.broadcast(chosen), "doc_id").select("text", "toxic").distinct(), docs.sparkSession, "toxicity_sample")
     totals = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     toxic_docs, clean_docs = totals.get(1, 0), totals.get(0, 0)
     counts = sample.mapInArrow(_count_features, "feature string, toxic long, clean long")
     counts = counts.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     ratio = ((F.col("toxic") + 0.5) / (toxic_docs + 1)) / ((F.col("clean") + 0.5) / (clean_docs + 1))
     listed = counts.select("feature", "toxic", F.log(ratio).alias("weight")).where((F.col("toxic") >= MIN_TOXIC_DOCS) & (F.col("weight") >= math.log(MIN_RATIO)))
-    weights: dict[str, float] = {}
-    for row in sorted(listed.orderBy(F.desc("toxic"), "feature").limit(MAX_ENTRIES).collect(), key=lambda r: (len(r["feature"]), r["feature"])):
-        entry = row["feature"]
-        if not any(entry[:n] in weights for n in range(5, len(entry))):  # a listed beginning already counts the word
-            weights[entry] = row["weight"]
-    lexicon = Lexicon(weights, exceptions)
+    lexicon = Lexicon(choose_entries({r["feature"]: (r["toxic"], r["weight"]) for r in listed.collect()}), exceptions)
     scored = score_density(sample, lexicon, "toxic").collect()
     lexicon.threshold = _best_threshold((r["density"], r["toxic"]) for r in scored)
     return lexicon
