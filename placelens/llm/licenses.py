@@ -6,7 +6,7 @@ window's MinHash (the smaller hash of its two shingles) under each of ``BANDS``
 is one band. A template of a single shingle shares half of its window's shingles, so one
 of the bands finds it with a probability of 1 - 0.5 ** BANDS = 0.9998; longer templates
 have windows whose shingles agree fully, which every band finds. Candidates are verified
-by the exact share of the template's shingles that stand near the window.
+by the exact share of the template's shingles that stand where the window puts it.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 SHINGLE = 5
 BANDS = 12
 MIN_CONTAINMENT = 0.8
+TAG = "(?i)SPDX-License-Identifier:"
 #: Templates that a broadcast may hold; more are joined by a shuffle.
 BROADCAST_TEMPLATES = 10_000
 
@@ -98,78 +99,109 @@ def _shingles(words_: Column) -> Column:
     return F.when(F.size(words_) >= SHINGLE, F.get(each, F.lit(0))).otherwise(F.array().cast("array<string>"))
 
 
+def _shingle_hash(shift: int) -> Column:
+    """Hash of the shingle ``shift`` words from column ``at``; null beyond the words."""
+    at = F.col("at") + shift
+    return F.when((at >= 0) & (at + SHINGLE <= F.size("words")), F.xxhash64(*(F.get("words", at + i) for i in range(SHINGLE))))
+
+
 def _band_keys(df: DataFrame, step: int) -> DataFrame:
-    """The rows of ``df`` (with words) once for each window and band: columns at and key."""
+    """The rows of ``df`` (with words) once for each window and band: columns at, one, two, band and key."""
     starts = F.when(F.size("words") >= SHINGLE, F.sequence(F.lit(0), F.size("words") - SHINGLE, F.lit(step)))
     windows = df.select("*", F.explode_outer(starts).alias("at")).where("at is not null")
-
-    def shingle(shift: int) -> Column:
-        return F.xxhash64(*(F.get("words", F.col("at") + shift + i) for i in range(SHINGLE)))
-
-    second = F.when(F.col("at") + SHINGLE < F.size("words"), shingle(1))
-    hashed = windows.select("*", shingle(0).alias("one"), second.alias("two"))
+    hashed = windows.select("*", _shingle_hash(0).alias("one"), _shingle_hash(1).alias("two"))
     keys = [F.least(F.xxhash64("one", F.lit(k)), F.when(F.col("two").isNotNull(), F.xxhash64("two", F.lit(k)))) for k in range(BANDS)]
-    return hashed.select(*df.columns, "at", F.explode(F.array(*keys)).alias("key"))
+    return hashed.select(*df.columns, "at", "one", "two", F.posexplode(F.array(*keys)).alias("band", "key"))
 
 
 def find_licenses(docs: DataFrame, templates: DataFrame | None = None, min_containment: float = MIN_CONTAINMENT) -> DataFrame:
-    """Documents with a license notice: doc_id, license, notice, containment, first_word, last_word.
+    """Every license notice in the documents: doc_id, license, notice, containment, first_word, last_word.
 
     ``templates`` (license, notice) defaults to the built-in ones; a notice needs five words.
-    A notice is found where ``min_containment`` of its distinct five-word shingles stand
-    within its own length of each other; of several places the best, then narrowest, then
-    first one is returned. Where notices of several licenses match one place, as those of two versions do,
-    the license with the most matching shingles there is returned. Null, empty and shorter texts have no notice. Rows that repeat a doc_id are
-    reported together; extra columns are ignored.
+    A notice is found wherever a stretch of its own length holds ``min_containment`` of its
+    distinct five-word shingles; of stretches that overlap by more than half, the best, then
+    first one is returned. Where notices of several licenses match one place, as those of two
+    versions do, the license with the most matching shingles there is returned. Lines with
+    an SPDX license identifier are returned too. Null, empty and shorter texts have no
+    notice. Repeated rows are each reported; extra columns are ignored.
     """
     notices = (templates if templates is not None else license_templates(docs.sparkSession)).select("license", "notice").distinct()
-    known = notices.select("license", "notice", words(F.col("notice")).alias("words"))
-    known = _band_keys(known, 1).select(
-        "key", "license", "notice", F.size("words").alias("length"), F.array_distinct(_shingles(F.col("words"))).alias("wanted")
-    ).distinct()
+    known = _band_keys(notices.select("license", "notice", words(F.col("notice")).alias("words")), 1).select(
+        "key",
+        "license",
+        "notice",
+        F.size("words").alias("length"),
+        F.array_distinct(_shingles(F.col("words"))).alias("wanted"),
+        F.col("at").alias("offset"),
+        F.col("one").alias("known_one"),
+        F.col("two").alias("known_two"),
+        _shingle_hash(-1).alias("known_before"),
+        _shingle_hash(2).alias("known_after"),
+    )
     if notices.count() <= BROADCAST_TEMPLATES:
         known = F.broadcast(known)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), words(F.col("text")).alias("words"))
-    first = F.greatest(F.col("at") - F.col("length") + SHINGLE, F.lit(0))
-    near = _band_keys(texts, 2).join(known, "key").select(
-        "doc_id", "license", "notice", "wanted", first.alias("start"),
-        F.slice("words", first + 1, F.col("at") + F.col("length") + SHINGLE - first).alias("near"),
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), words(F.col("text")).alias("words"))
+    # Which shingles agree tells where the notice would start. Windows with the same shingles
+    # agree in every band, and overlap neighbours in some; the first band stands for all.
+    first, second = F.col("one") == F.col("known_one"), F.col("two").eqNullSafe(F.col("known_two"))
+    shift = F.when(first | second, 0).when(F.col("two") == F.col("known_one"), 1).otherwise(-1)
+    neighbour = F.when(shift == 1, F.col("one").eqNullSafe(F.col("known_before"))).when(shift == -1, F.col("two").eqNullSafe(F.col("known_after")))
+    once = F.when(shift == 0, (F.col("band") == 0) | ~first | ~second).otherwise(~neighbour)
+    start = F.greatest(F.col("at") - F.col("offset") + shift, F.lit(0))
+    near = _band_keys(texts, 2).join(known, "key").where(once).select(
+        "row", "doc_id", "license", "notice", "wanted", start.alias("start"), F.slice("words", start + 1, F.col("length")).alias("near")
     )
-    here = near.select("doc_id", "license", "notice", "wanted", "start", _shingles(F.col("near")).alias("here"))
+    here = near.select("row", "doc_id", "license", "notice", "wanted", "start", _shingles(F.col("near")).alias("here"))
     matched = F.size(F.array_intersect("wanted", "here"))
     places = F.transform("here", lambda s, i: F.when(F.array_contains("wanted", s), i))
-    found = here.select("doc_id", "license", "notice", "start", matched.alias("matched"), (matched / F.size("wanted")).alias("containment"), places.alias("places"))
-    place = F.struct(
-        "containment",
-        (F.array_min("places") - F.array_max("places")).alias("narrow"),
-        (-F.col("start") - F.array_min("places")).alias("first"),
-        "matched",
-    )
-    best = found.groupBy("doc_id", "license", "notice").agg(F.max(place).alias("place"))
+    found = here.select("row", "doc_id", "license", "notice", "start", matched.alias("matched"), (matched / F.size("wanted")).alias("containment"), places.alias("places"))
+    place = F.struct("matched", "containment", F.array_min("places").alias("first"), F.array_max("places").alias("last"))
+    best = found.groupBy("row", "doc_id", "license", "notice", "start").agg(F.max(place).alias("place"))
     # Filtered after the aggregate: pushed into the join, this test would take it out of
     # generated code, and every window would carry a copy of the whole text.
     passed = best.where(F.col("place.containment") >= min_containment).select(
+        "row",
         "doc_id",
         "place.matched",
         "place.containment",
+        (-F.col("start")).alias("early"),
         "license",
         "notice",
-        (-F.col("place.first")).alias("first_word"),
-        (SHINGLE - 1 - F.col("place.first") - F.col("place.narrow")).alias("last_word"),
+        (F.col("start") + F.col("place.first")).alias("first_word"),
+        (F.col("start") + F.col("place.last") + SHINGLE - 1).alias("last_word"),
     )
-    together = passed.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct(*passed.columns[1:])), asc=False).alias("ranked"))
+    together = passed.groupBy("row", "doc_id").agg(F.sort_array(F.collect_list(F.struct(*passed.columns[2:])), asc=False).alias("ranked"))
     # From the best match down, so that only notices that stay themselves displace others.
     kept = F.aggregate(
         "ranked",
         F.slice("ranked", 1, 0),
         lambda kept, one: F.when(F.exists(kept, lambda other: _outdone(one, other)), kept).otherwise(F.array_append(kept, one)),
     )
-    return together.select("doc_id", F.inline(kept)).select("doc_id", "license", "notice", "containment", "first_word", "last_word")
+    columns = ["doc_id", "license", "notice", "containment", "first_word", "last_word"]
+    in_words = together.select("doc_id", F.inline(kept)).select(*columns)
+    return in_words if templates is not None else in_words.unionByName(license_tags(docs).select(*columns))
+
+
+def license_tags(docs: DataFrame) -> DataFrame:
+    """Lines such as ``SPDX-License-Identifier: MIT``, in the columns of ``find_licenses``."""
+    pieces = docs.where(F.col("text").rlike(TAG)).select(F.col("doc_id").cast("long").alias("doc_id"), F.split("text", TAG).alias("pieces"))
+    each = pieces.select("doc_id", "pieces", F.explode(F.sequence(F.lit(1), F.size("pieces") - 1)).alias("n"))
+    license_ = F.regexp_extract(F.get("pieces", F.col("n")), r"^[ \t(]*([A-Za-z0-9.+-]+(?: (?:AND|OR|WITH) [A-Za-z0-9.+-]+)*)", 1)
+    before = F.size(words(F.array_join(F.slice("pieces", 1, F.col("n")), " "))) + 3 * (F.col("n") - 1)
+    found = each.select("doc_id", license_.alias("license"), before.alias("first_word")).where("license != ''")
+    return found.select(
+        "doc_id",
+        "license",
+        F.concat(F.lit("SPDX-License-Identifier: "), "license").alias("notice"),
+        F.lit(1.0).alias("containment"),
+        "first_word",
+        (F.col("first_word") + 2 + F.size(words(F.col("license")))).alias("last_word"),
+    )
 
 
 def _outdone(one: Column, other: Column) -> Column:
-    """Whether the notice of another license matches more of the place where ``one`` was found."""
+    """Whether ``one`` is a worse match of the same notice in the same place, or another license's notice matches more of it."""
     shared = F.least(one["last_word"], other["last_word"]) - F.greatest(one["first_word"], other["first_word"]) + 1
     same_place = 2 * shared > F.least(*(x["last_word"] - x["first_word"] + 1 for x in (one, other)))
     better = F.struct(other["matched"], other["containment"]) > F.struct(one["matched"], one["containment"])
-    return (one["license"] != other["license"]) & same_place & better
+    return same_place & ((one["notice"] == other["notice"]) & (one["license"] == other["license"]) | (one["license"] != other["license"]) & better)

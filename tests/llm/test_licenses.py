@@ -58,7 +58,7 @@ def test_odd_rows(spark):
     rows = [(1, None, "x"), (2, "", "x"), (3, notice, "x"), (3, notice, "x"), (None, "so " * 5000 + notice, "x"), (4, "MIT License", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, license string")
     found = licenses.find_licenses(docs).collect()
-    assert sorted((r["doc_id"] or 0, r["first_word"], r["last_word"]) for r in found) == [(0, 5000, 5004), (3, 0, 4)]
+    assert sorted((r["doc_id"] or 0, r["first_word"], r["last_word"]) for r in found) == [(0, 5000, 5004), (3, 0, 4), (3, 0, 4)]
     assert licenses.find_licenses(docs.limit(0)).count() == 0
 
 
@@ -85,6 +85,22 @@ def test_tells_licenses_and_versions_apart(spark):
     assert [{name for n, name in found if n == doc_id} for doc_id in range(len(texts))] == list(texts.values())
 
 
+def test_every_place_of_a_notice(spark):
+    mit = next(notice for name, notice in licenses.NOTICES if name == "MIT" and len(notice) > 50)
+    n = len(tokens(mit))
+    rows = [(None, f"{mit} {mit} some code {mit}"), (None, f"a {mit}"), (2, " ".join(["code", mit] * 60))]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r["first_word"] for r in found if r["doc_id"] is None) == [0, 1, n, 2 * n + 2]
+    assert sorted(r["first_word"] for r in found if r["doc_id"]) == [1 + i * (n + 1) for i in range(60)]
+    assert {(r["license"], r["containment"], r["last_word"] - r["first_word"] + 1) for r in found} == {("MIT", 1.0, n)}
+
+
+def test_license_tags(spark):
+    text = "// SPDX-License-Identifier: Apache-2.0 OR MIT\ncode here\n# spdx-license-identifier: GPL-2.0-only\nSPDX-License-Identifier: "
+    found = licenses.find_licenses(spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string")).collect()
+    assert sorted((r["first_word"], r["last_word"], r["license"]) for r in found) == [(0, 7, "Apache-2.0 OR MIT"), (10, 16, "GPL-2.0-only")]
+
+
 def test_own_templates(spark):
     own = spark.createDataFrame([("Own", "you may copy this work freely")], "license string, notice string")
     docs = spark.createDataFrame([(1, "now you may copy this work freely today"), (2, "Released under the MIT License.")], "doc_id long, text string")
