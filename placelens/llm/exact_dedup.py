@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import string
 from collections.abc import Iterator
 from functools import partial
 
@@ -152,6 +153,15 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of each text: the one with the largest doc_id."""
-    kept = exact_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
+    """``docs`` with one row of each text: the one with the largest doc_id.
+
+    A null text counts as empty. Of repeated rows, and of equal texts without an id, one stays.
+    """
+    # Written first, so that Spark knows its size and broadcasts it while it is small; only
+    # texts that have copies are then shuffled.
+    copied = publish(exact_duplicates(docs).where("group_size > 1").select(F.col("text_sha256").alias("digest")).distinct(), docs.sparkSession, "copied_texts")
+    lowered = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    rows = docs.select(F.sha2(lowered, 256).alias("digest"), F.struct("*").alias("row"))
+    best = F.max_by("row", F.struct(F.col("row.doc_id").isNotNull(), "row.doc_id")).alias("row")
+    one_of_each = rows.join(copied, "digest", "left_semi").groupBy("digest").agg(best)
+    return rows.join(copied, "digest", "left_anti").unionByName(one_of_each).select("row.*")

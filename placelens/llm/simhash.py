@@ -246,7 +246,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 3) ->
 
 
 def keep_one_of_each_group(docs: DataFrame, shingle: int = 3, max_distance: int = 3) -> DataFrame:
-    """``docs`` without near copies: of each component the document with the smallest doc_id stays."""
+    """``docs`` without near copies: of each component the document with the smallest doc_id stays.
+
+    Rows that repeat a doc_id stay or go together. Documents without an id can't be told
+    apart, so they stay.
+    """
     found = near_duplicates(docs, shingle, max_distance)
-    kept = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id")
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
+    # Written first, so that Spark knows its size and broadcasts it while it is small.
+    dropped = publish(found.where("doc_id != component_id").select("doc_id"), docs.sparkSession, "near_copies")
+    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
