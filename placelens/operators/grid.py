@@ -176,7 +176,11 @@ def cell_stats_all_categories(
     for i, t in enumerate(TARGETS):
         aggs.append(_count_if(any_of([flags[s] for s in SYNERGY_MAP[t]])).alias(f"s{i}"))
         aggs.append(_count_if(flags[t]).alias(f"t{i}"))
-    wide = rows.groupBy("cell_x", "cell_y").agg(*aggs)
+    return per_target(rows.groupBy("cell_x", "cell_y").agg(*aggs))
+
+
+def per_target(wide: DataFrame) -> DataFrame:
+    """One row per (target, cell) from one row per cell with activity, suburb, and s<i> and t<i> for target i."""
     stack_args = ", ".join(
         f"'{t.replace(chr(39), chr(39) * 2)}', s{i}, t{i}" for i, t in enumerate(TARGETS)
     )

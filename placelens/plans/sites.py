@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from placelens.operators import changes, competitors, districts, grid, release, scoring
-from placelens.sources.tables import publish, read_table
+from placelens.sources.tables import publish, read_table, replace_table
 
 
 def _places(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,10 +86,10 @@ def recommend_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the change feed, rank all sites again and show how each top cell moved."""
+    """Merge the change feed, rank all sites again and show how each top cell moved; a rerun replaces the rankings."""
     places = _places(spark, data_dir)
     merged = publish(changes.apply_updates(places, read_table(spark, data_dir, "place_updates")), spark, "merged_places")
-    return publish(scoring.ranking_moves(release.dedupe_release(places), merged), spark, "ranking_moves")
+    return replace_table(scoring.ranking_moves(release.dedupe_release(places), merged), spark, "ranking_moves")
 
 
 def business_districts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import canonical, data_root
-from placelens.operators import changes, grid, release
+from placelens.operators import cell_changes, changes, grid, release
 from placelens.operators.requests import answer_recommend_requests
 from placelens.plans import streams
-from placelens.sources.tables import read_table
+from placelens.plans import sites
+from placelens.sources.tables import current_table, read_table
 from placelens.streaming import jobs
 
 
@@ -160,3 +161,23 @@ def test_streamed_requests_survive_a_restart_and_answer_once(spark):
     rows = got.collect()
     assert len({(r["request_id"], r["rank"]) for r in rows}) == len(rows)
     assert canonical(rows) == canonical(answer_recommend_requests(places, log).collect())
+
+
+def test_a_changed_place_moves_between_cells(spark):
+    places = read_table(spark, f"{data_root()}/sf0.001", "places")
+    known = cell_changes.counted(changes.release_versions(places))
+    updates = read_table(spark, f"{data_root()}/sf0.001", "place_updates")
+    new = cell_changes.counted(changes.change_versions(changes.valid_changes(updates)))
+    moved = cell_changes.moves(new, known)
+    assert 0 < moved.count() < new.count()
+    assert cell_changes.moves(moved.drop("left"), known.unionByName(moved.drop("left"))).count() == 0
+    want = grid.cell_stats_all_categories(changes.apply_updates(places, updates))
+    assert canonical(cell_changes.cell_table(known, moved).collect()) == canonical(want.collect())
+
+
+def test_refreshed_rankings_replace_the_former_ones(spark):
+    data_dir = f"{data_root()}/sf0.001"
+    first = sites.refresh_rankings(spark, data_dir)
+    again = sites.refresh_rankings(spark, data_dir)
+    current = current_table(spark, "ranking_moves", again.schema)
+    assert current.inputFiles() == again.inputFiles() != first.inputFiles()
