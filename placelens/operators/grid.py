@@ -171,27 +171,35 @@ def cell_stats_all_categories(
     rows = with_term_flags(
         grid_rows(places, min_lat, max_lat, min_lng, max_lng), ["cell_x", "cell_y", "locality"], TERMS
     )
+    return per_target(rows.groupBy("cell_x", "cell_y").agg(*counts_of_all_targets()))
+
+
+def counts_of_all_targets() -> list[Column]:
+    """Aggregates over flagged rows: activity, suburb, and s<i> and t<i> for target i."""
     flags = {t: F.col(term_column(t)) for t in TERMS}
     aggs = [F.count(F.lit(1)).alias("activity"), F.mode("locality", deterministic=True).alias("suburb")]
     for i, t in enumerate(TARGETS):
         aggs.append(_count_if(any_of([flags[s] for s in SYNERGY_MAP[t]])).alias(f"s{i}"))
         aggs.append(_count_if(flags[t]).alias(f"t{i}"))
-    return per_target(rows.groupBy("cell_x", "cell_y").agg(*aggs))
+    return aggs
 
 
-def per_target(wide: DataFrame) -> DataFrame:
-    """One row per (target, cell) from one row per cell with activity, suburb, and s<i> and t<i> for target i."""
+def unpivot_targets(wide: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per target from rows with ``keys``, activity, suburb, and s<i> and t<i> for target i."""
     stack_args = ", ".join(
         f"'{t.replace(chr(39), chr(39) * 2)}', s{i}, t{i}" for i, t in enumerate(TARGETS)
     )
-    long = wide.selectExpr(
-        "cell_x",
-        "cell_y",
+    return wide.selectExpr(
+        *keys,
         "activity",
         "suburb",
         f"stack({len(TARGETS)}, {stack_args}) as (target, synergy, target_density)",
     )
-    return long.select(
+
+
+def per_target(wide: DataFrame) -> DataFrame:
+    """One row per (target, cell) from one row per cell; see ``unpivot_targets``."""
+    return unpivot_targets(wide, ["cell_x", "cell_y"]).select(
         "target",
         "cell_x",
         "cell_y",

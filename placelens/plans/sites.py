@@ -8,10 +8,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placelens.operators import changes, competitors, districts, grid, release, scoring
+from placelens.operators import adaptive, changes, competitors, coverage, districts, grid, hot_spots, release, scoring, synergies, trade_areas
 from placelens.sources.tables import publish, read_table, replace_table
 
 
+#: Outlines of areas that are compared as sites: corners as (latitude, longitude).
+TRADE_AREAS = {
+    "market": [(-1.2405, 0.2795), (-1.2405, 0.3105), (-1.2255, 0.3105), (-1.2255, 0.2955), (-1.2095, 0.2955), (-1.2095, 0.2795)],
+    "harbour": [(-1.3005, 0.2505), (-1.2155, 0.3055), (-1.3005, 0.3505)],
+    "hills": [(-1.2155, 0.2855), (-1.1505, 0.2205), (-1.1005, 0.3505), (-1.2005, 0.3305)],
+}
+
+
 def _places(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "places")
 
@@ -100,3 +108,28 @@ def business_districts(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_competitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest other open place of the same category for every open place of each target."""
     return competitors.nearest_competitors(_places(spark, data_dir))
+
+
+def cover_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fifty cafe sites for a chain that together reach the most complementary places."""
+    return coverage.cover_sites(_places(spark, data_dir))
+
+
+def measure_synergies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more common each business category is beside each target category than everywhere."""
+    return synergies.measure_synergies(_places(spark, data_dir), read_table(spark, data_dir, "categories"))
+
+
+def competition_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells around which businesses of each target category cluster more than chance explains."""
+    return hot_spots.competition_hot_spots(_places(spark, data_dir))
+
+
+def adaptive_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cafe statistics in cells that are small downtown and wide in the country."""
+    return adaptive.adaptive_cells(_places(spark, data_dir))
+
+
+def compare_trade_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three trade areas of free outline compared as sites for every target category."""
+    return trade_areas.compare_trade_areas(_places(spark, data_dir), TRADE_AREAS)
