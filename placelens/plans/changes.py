@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placelens.operators import changes
+from placelens.operators import changes, history
 from placelens.sources.tables import publish, read_table
 
 # Moment at which places_as_of rebuilds the merged table.
@@ -33,6 +33,11 @@ def late_update_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(changes.late_updates(places, updates), spark, "late_updates")
 
 
+def place_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which version of every place was current from when to when, written and read back."""
+    return publish(history.place_history(*_inputs(spark, data_dir)), spark, "place_history")
+
+
 def update_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change rows with an unknown operation, written and read back."""
     updates = read_table(spark, data_dir, "place_updates")

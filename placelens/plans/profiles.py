@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placelens.operators import breakdown, profile, taxonomy
+from placelens.operators import breakdown, profile, survival, taxonomy
 from placelens.sources.tables import read_table
 
 
@@ -12,6 +12,11 @@ def _places(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "places")
 
 
+def business_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per target category and age in years, how likely a business is still open."""
+    return survival.business_survival(read_table(spark, data_dir, "places"))
+
+
 def count_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of rows of the landed place table."""
     return profile.count_places(_places(spark, data_dir))
