@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placelens.operators import changes, ml, model_batches
+from placelens.operators import changes, ml, model_batches, validation
 from placelens.schema import ML_CELL_CAP
-from placelens.sources.tables import publish, read_table, run_folder
+from placelens.sources.tables import publish, read_table, replace_table, run_folder
 
 
 def _places(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +74,16 @@ def ml_predict_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml.predictions(site)
 
 
+def ml_cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cafe training cell with its label and the prediction of a model that hasn't seen its area.
+
+    The error of each fold is written to the table ``site_model_errors``.
+    """
+    found = publish(validation.cross_validate(ml.training_cells(_places(spark, data_dir), "Cafe")), spark, "held_back_predictions")
+    replace_table(validation.fold_errors(found), spark, "site_model_errors")
+    return found
+
+
 def ml_recommend_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top five cells of one site model per target and mode."""
     return model_batches.ml_recommend_all(_places(spark, data_dir))
