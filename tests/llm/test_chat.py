@@ -48,3 +48,10 @@ def test_long_conversations_cross_batches(spark):
     for conv_id in (0, 1):
         text = "".join(f"assistant\n{i}\n" for i in range(conv_id, 25_000, 2))
         assert found[conv_id]["turns_sha256"] == hashlib.sha256(text.encode()).hexdigest()
+
+
+def test_very_long_text(spark):
+    text = "so on </s> and " * 200_000
+    turns = spark.createDataFrame([(1, 0, "assistant", text)], "conv_id long, turn long, role string, text string")
+    found = chat.conversation_digests(chat.format_conversations(turns)).first()
+    assert (found["loss_chars"], found["loss_sha256"]) == (len(text), hashlib.sha256(text.encode()).hexdigest())
