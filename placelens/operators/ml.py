@@ -7,8 +7,8 @@ heuristic score of the chosen mode. Boosted regression trees (100 trees, depth 3
 step 0.1, squared error) fit the label and predict every training cell; the
 best-predicted cells are the recommendation.
 
-One model is fitted by Spark ML's GBTRegressor; ``placelens.operators.model_batches`` fits
-many models in one job.
+The trainer is Spark ML's GBTRegressor; ``placelens.operators.model_batches`` fits many
+models in one job.
 """
 
 from __future__ import annotations
@@ -156,6 +156,22 @@ def predict(model: GBTRegressionModel, vectors: DataFrame, moments: dict[str, tu
     return model.transform(vectors).drop("features").withColumn("prediction", kept)
 
 
+def tree_regressor(
+    trees: int = GBT_TREES, depth: int = GBT_DEPTH, rate: float = GBT_RATE, seed: int = GBT_SEED
+) -> GBTRegressor:
+    """The trainer of every site model; it reads ``features`` and ``label``."""
+    return GBTRegressor(
+        maxIter=trees,
+        maxDepth=depth,
+        stepSize=rate,
+        seed=seed,
+        lossType="squared",
+        maxBins=MAX_BINS,
+        subsamplingRate=1.0,
+        featureSubsetStrategy="all",
+    )
+
+
 def fit_site_model(
     cells: DataFrame,
     mode: str,
@@ -180,17 +196,7 @@ def fit_site_model(
     assembled = with_vectors(prepared, moments)
     ordered = assembled.repartition(parts, "cell_x", "cell_y").sortWithinPartitions("cell_x", "cell_y")
     train = ordered.persist(StorageLevel.MEMORY_AND_DISK)
-    gbt = GBTRegressor(
-        maxIter=trees,
-        maxDepth=depth,
-        stepSize=rate,
-        seed=seed,
-        lossType="squared",
-        maxBins=MAX_BINS,
-        subsamplingRate=1.0,
-        featureSubsetStrategy="all",
-    )
-    model = gbt.fit(train)
+    model = tree_regressor(trees, depth, rate, seed).fit(train)
     predicted = predict(model, train, moments)
     predicted = publish(predicted, cells.sparkSession, "site_model_cells")
     train.unpersist()

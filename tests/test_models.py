@@ -82,32 +82,27 @@ def test_capped_training_uses_at_most_the_cap(spark):
     assert capped.select("cell_x", "cell_y").distinct().count() == 50
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
-def test_many_models_follow_their_labels(spark, scale):
-    cells = cell_stats_all_categories(read_table(spark, f"{data_root()}/{scale}", "places")).where("activity > 2")
-    for mode in MODES:
-        training = cells.withColumns({"model": F.col("target"), "mode": F.lit(mode)})
-        fitted = model_batches.fit_models(training)
-        labelled = training.join(fitted, ["model", *model_batches.COUNTS]).withColumn("label", ml.label_expr(mode))
-        for r in labelled.groupBy("model").agg(
-            F.corr("label", "prediction").alias("corr"),
-            F.stddev_pop("label").alias("spread"),
-            F.first("importances").alias("shares"),
-            F.count("*").alias("n"),
-            F.first("n_cells").alias("n_cells"),
-        ).collect():
-            assert r["n"] == r["n_cells"]
-            assert r["spread"] == 0 or r["corr"] >= 0.95, (r["model"], mode)
-            assert min(r["shares"]) >= 0 and abs(sum(r["shares"]) - (r["spread"] > 0)) < 1e-9
-
-
-def test_weighted_rows_fit_like_repeated_rows():
-    random = np.random.default_rng(3)
-    x = random.integers(0, 9, (60, 2)).astype(float)
-    y, weights = x[:, 0] * 2 - x[:, 1], random.integers(1, 5, 60)
-    once, shares = model_batches.boosted_trees(x, y, weights.astype(float))
-    repeated = model_batches.boosted_trees(x.repeat(weights, axis=0), y.repeat(weights), np.ones(weights.sum()))
-    assert np.allclose(once.repeat(weights), repeated[0]) and np.allclose(shares, repeated[1])
+def test_many_models_follow_their_labels(spark):
+    """Models of two targets in every mode, one of equal cells and one of too few."""
+    cells = cell_stats_all_categories(read_table(spark, f"{data_root()}/sf0.1", "places")).where("activity > 2")
+    modes = F.explode(F.array(*[F.lit(mode) for mode in MODES]))
+    real = cells.where(F.col("target").isin("Cafe", "Office")).withColumn("mode", modes).withColumn("model", F.concat_ws("|", "target", "mode"))
+    counts = [F.lit(n).cast("long").alias(c) for n, c in zip((5, 1, 0), model_batches.COUNTS, strict=True)]
+    equal = spark.range(12).select(F.lit("equal").alias("model"), F.lit("smart").alias("mode"), *counts)
+    few = equal.limit(9).withColumn("model", F.lit("few"))
+    training = real.select(*equal.columns).unionByName(equal).unionByName(few)
+    fitted = model_batches.fit_models(training)
+    labels = {(mode, tuple(r)[:3]): r["label"] for mode in MODES for r in training.select(*model_batches.COUNTS, ml.label_expr(mode).alias("label")).distinct().collect()}
+    found = {}
+    for r in training.join(fitted, ["model", *model_batches.COUNTS]).collect():
+        found.setdefault(r["model"], []).append((labels[r["mode"], tuple(r[c] for c in model_batches.COUNTS)], r["prediction"], r))
+    assert len(found) == 7 and "few" not in found
+    for model, rows in found.items():
+        actual, predicted, one = np.array([r[0] for r in rows]), np.array([r[1] for r in rows]), rows[0][2]
+        assert len(rows) == one["n_cells"]
+        assert actual.min() <= predicted.min() and predicted.max() <= actual.max()
+        assert model == "equal" or np.corrcoef(actual, predicted)[0, 1] >= 0.95, model
+        assert min(one["importances"]) >= 0 and abs(sum(one["importances"]) - (model != "equal")) < 1e-9
 
 
 def test_recommend_all_models_rank_training_cells(spark):
