@@ -62,8 +62,11 @@ def nearest_competitors(places: DataFrame) -> DataFrame:
         "target", "level", F.struct("x", "y", "z").alias("cube"), F.col("first").alias("asks"),
         F.col("latitude").alias("lat"), F.col("longitude").alias("lng"),
     )
+    asking = publish(asking, spark, "competitor_searches")
+    # Places are laid out only in sizes that are searched: the largest cubes, which hold all of a target, hardly ever are.
+    searched = asking.select("target", "level").distinct()  # at most one row for each target and size
     nearest = (
-        asking.join(laid, ["target", "level", "cube"])
+        asking.join(laid.join(F.broadcast(searched), ["target", "level"], "left_semi"), ["target", "level", "cube"])
         .where(F.col("asks") != F.col("first"))
         .groupBy("target", F.col("asks").alias(PLACE_ID))
         .agg(F.min(F.struct(distance("lat", "lng", "latitude", "longitude").alias("d"), F.col("first").alias("id"))).alias("near"))
