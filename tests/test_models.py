@@ -82,11 +82,12 @@ def test_capped_training_uses_at_most_the_cap(spark):
     assert capped.select("cell_x", "cell_y").distinct().count() == 50
 
 
-def test_many_models_follow_their_labels(spark):
-    """Models of two targets in every mode, one of equal cells and one of too few."""
-    cells = cell_stats_all_categories(read_table(spark, f"{data_root()}/sf0.1", "places")).where("activity > 2")
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_many_models_follow_their_labels(spark, scale):
+    """Models of every target and mode, one of equal cells and one of too few."""
+    cells = cell_stats_all_categories(read_table(spark, f"{data_root()}/{scale}", "places")).where("activity > 2")
     modes = F.explode(F.array(*[F.lit(mode) for mode in MODES]))
-    real = cells.where(F.col("target").isin("Cafe", "Office")).withColumn("mode", modes).withColumn("model", F.concat_ws("|", "target", "mode"))
+    real = cells.withColumn("mode", modes).withColumn("model", F.concat_ws("|", "target", "mode"))
     counts = [F.lit(n).cast("long").alias(c) for n, c in zip((5, 1, 0), model_batches.COUNTS, strict=True)]
     equal = spark.range(12).select(F.lit("equal").alias("model"), F.lit("smart").alias("mode"), *counts)
     few = equal.limit(9).withColumn("model", F.lit("few"))
@@ -96,7 +97,7 @@ def test_many_models_follow_their_labels(spark):
     found = {}
     for r in training.join(fitted, ["model", *model_batches.COUNTS]).collect():
         found.setdefault(r["model"], []).append((labels[r["mode"], tuple(r[c] for c in model_batches.COUNTS)], r["prediction"], r))
-    assert len(found) == 7 and "few" not in found
+    assert len(found) == 34 and "few" not in found
     for model, rows in found.items():
         actual, predicted, one = np.array([r[0] for r in rows]), np.array([r[1] for r in rows]), rows[0][2]
         assert len(rows) == one["n_cells"]
