@@ -35,13 +35,34 @@ def _described(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _halves(lengths: list[Column]) -> Column:
-    """Keys of the first and last half of a name, as if it had each of the given lengths."""
+    """The first and last half of a name, as if it had each of the given lengths."""
     name = F.col("about.name")
-    first = [F.xxhash64(F.lit("first"), F.substr(name, F.lit(1), F.floor(n / 2).cast("int"))) for n in lengths]
-    last = [F.xxhash64(F.lit("last"), F.right(name, F.ceil(n / 2).cast("int"))) for n in lengths]
+    first = [F.struct(F.lit(False).alias("last"), F.left(name, F.floor(n / 2).cast("int")).alias("text")) for n in lengths]
+    last = [F.struct(F.lit(True).alias("last"), F.right(name, F.ceil(n / 2).cast("int")).alias("text")) for n in lengths]
     return F.array_distinct(F.array(*first, *last))
 
 
+def _laid(rows: DataFrame, lengths: list[Column], cubes: Column) -> DataFrame:
+    """Each row once for each half of its name and each cube: ``key`` stands for both, ``last`` tells the half."""
+    laid = rows.withColumn("half", F.explode(_halves(lengths))).withColumn("cube", F.explode(cubes))
+    return laid.select("number", "copies", "about", "half.last", F.xxhash64("half", "cube").alias("key"))
+
+
+def _cubes_within(metres: float, side: float) -> Column:
+    """The cubes that hold a point at most ``metres`` away."""
+    numbers = {a: F.sequence(*[F.floor((F.col(f"s{a}") + d) / side).cast("long") for d in (-metres, metres)]) for a in "xyz"}
+
+    def gap(axis: str, number: Column) -> Column:
+        outside = F.greatest(number * side - F.col(f"s{axis}"), F.col(f"s{axis}") - (number + 1) * side, F.lit(0.0))
+        return outside * outside
+
+    def cubes_at(x: Column) -> Column:
+        return F.flatten(F.transform(numbers["y"], lambda y: F.transform(numbers["z"], lambda z: F.struct(x.alias("x"), y.alias("y"), z.alias("z")))))
+
+    near = F.flatten(F.transform(numbers["x"], cubes_at))
+    return F.filter(near, lambda c: gap("x", c["x"]) + gap("y", c["y"]) + gap("z", c["z"]) <= (metres * 1.001) ** 2)
+
+
 def _with_axes(rows: DataFrame) -> DataFrame:
     return rows.withColumns(space_axes("about.latitude", "about.longitude"))
 
@@ -94,25 +115,28 @@ def link_entries(entries: DataFrame, places: DataFrame, metres: float = 200.0) -
     or the entry has no name or position.
     """
     spark = places.sparkSession
-    side = 2 * metres
     length = F.length("about.name")
-    asked = publish(_described(entries, "entry_id"), spark, "list_entries")
-    known = publish(_with_axes(_described(places, PLACE_ID)).withColumn("cube", cube(side)), spark, "described_places")
-
-    asking = _with_axes(asked.withColumn("half", F.explode(_halves([length - 1, length, length + 1]))))
-    for axis in "xyz":
-        reach = [F.floor((F.col(f"s{axis}") + d) / side).cast("long") for d in (-metres, metres)]
-        asking = asking.withColumn(axis, F.explode(F.sequence(*reach)))
-    asking = asking.select("entry_id", F.col("about").alias("entry"), "half", F.struct("x", "y", "z").alias("cube"))
-    listed = known.select(PLACE_ID, "copies", F.col("about").alias("place"), "cube", F.explode(_halves([length])).alias("half"))
-    within = distance("entry.latitude", "entry.longitude", "place.latitude", "place.longitude") <= metres
-    pairs = asking.join(listed, ["half", "cube"]).where(within).select("entry_id", PLACE_ID, "copies", *_levels("entry", "place"))
-    pairs = publish(pairs.distinct(), spark, "possible_links")
+    number = F.monotonically_increasing_id().alias("number")
+    asked = publish(_with_axes(_described(entries, "entry_id")).select("*", number), spark, "list_entries")
+    known = publish(_with_axes(_described(places, PLACE_ID)).select("*", number, cube(2 * metres).alias("cube")), spark, "described_places")
+
+    side = 4 * metres
+    asking = _laid(asked, [length - 1, length, length + 1], F.array(cube(side))).select("key", F.col("number").alias("entry"), F.col("about").alias("a"))
+    listed = _laid(known, [length], _cubes_within(metres, side)).select("key", "last", "copies", F.col("number").alias("place"), F.col("about").alias("b"))
+    # A pair that shares both halves meets twice and counts where it shares the first one.
+    half = F.floor(F.length("b.name") / 2).cast("int")
+    first_too = half.between(F.floor((F.length("a.name") - 1) / 2), F.floor((F.length("a.name") + 1) / 2))
+    first_too &= F.left("a.name", half) == F.left("b.name", half)
+    within = distance("a.latitude", "a.longitude", "b.latitude", "b.longitude") <= metres
+    pairs = asking.join(listed, "key").where(within & ~(F.col("last") & first_too)).select("entry", "place", "copies", *_levels("a", "b"))
+    # An entry's places that agree with it equally well are one row, so crowded blocks add no more than their patterns.
+    alike = pairs.groupBy("entry", *LEVELS).agg(F.count("*").alias("pairs"), F.sum("copies").alias("copies"), F.max("place").alias("place"))
+    alike = publish(alike, spark, "possible_links")
 
     # Each place next to one other of its surroundings shows how often different places agree.
     one = known.groupBy("cube").agg(F.max_by(F.struct(PLACE_ID, "about"), F.xxhash64(PLACE_ID)).alias("one"))
     strangers = known.join(one, "cube").where(F.col(PLACE_ID) != F.col(f"one.{PLACE_ID}")).withColumn("other", F.col("one.about"))
-    counted = pairs.select(*LEVELS, F.lit(1).alias("pairs"), F.lit(0).alias("strangers")).unionByName(
+    counted = alike.select(*LEVELS, "pairs", F.lit(0).alias("strangers")).unionByName(
         strangers.select(*_levels("about", "other"), F.lit(0).alias("pairs"), F.lit(1).alias("strangers"))
     )
     patterns = counted.groupBy(*LEVELS).agg(F.sum("pairs").alias("pairs"), F.sum("strangers").alias("strangers")).collect()
@@ -120,15 +144,16 @@ def link_entries(entries: DataFrame, places: DataFrame, metres: float = 200.0) -
     odds = F.broadcast(spark.createDataFrame(match_odds(patterns), schema))  # at most 81 patterns
 
     best = (
-        pairs.join(odds, list(LEVELS))
-        .groupBy("entry_id")
-        .agg(F.max(F.struct("odds", PLACE_ID)).alias("best"), F.sum(F.col("odds") * F.col("copies")).alias("all"))
-        .select("entry_id", F.col(f"best.{PLACE_ID}").alias("place"), (F.col("best.odds") / (1 + F.col("all"))).alias("match_probability"))
+        alike.join(odds, list(LEVELS))
+        .groupBy(F.col("entry").alias("number"))
+        .agg(F.max("odds").alias("odds"), F.max_by("place", "odds").alias("place"), F.sum(F.col("odds") * F.col("copies")).alias("all"))
+        .select("number", "place", (F.col("odds") / (1 + F.col("all"))).alias("match_probability"))
     )
-    answers = asked.join(best, "entry_id").select("about", "place", "match_probability")
+    named = known.select(F.col("number").alias("place"), PLACE_ID)
+    answers = asked.select("number", "about").join(best, "number").join(named, "place").select("about", PLACE_ID, "match_probability")
     about = F.struct(F.lower(F.trim("name")).alias("name"), "latitude", "longitude", "postcode", "tel")
     return (
         entries.select("entry_id", about.alias("about"))
         .join(answers, "about", "left")
-        .select("entry_id", F.when(F.col("match_probability") >= 0.5, F.col("place")).alias(PLACE_ID), "match_probability")
+        .select("entry_id", F.when(F.col("match_probability") >= 0.5, F.col(PLACE_ID)).alias(PLACE_ID), "match_probability")
     )

@@ -46,3 +46,21 @@ def sf0001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return f"{data_root()}/odd"
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """Tables that a module publishes while the test runs, by name: call it with the module."""
+    tables: dict = {}
+
+    def watch(module):
+        publish = module.publish
+
+        def keep(df, spark, name, *args):
+            tables[name] = publish(df, spark, name, *args)
+            return tables[name]
+
+        monkeypatch.setattr(module, "publish", keep)
+        return tables
+
+    return watch

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from placelens.operators import linkage
 from placelens.operators.linkage import link_entries
 from placelens.schema import PLACE_ID
 
@@ -55,3 +56,13 @@ def test_empty_tables_link_nothing(spark):
     places = spark.createDataFrame([], PLACES)
     assert [tuple(r) for r in link_entries(entries, places).collect()] == [("e", None, None)]
     assert link_entries(entries.limit(0), places).collect() == []
+
+
+def test_a_crowded_block_adds_no_row_for_each_pair(spark, written):
+    tables = written(linkage)
+    places = [(f"p{i:03d}", f"{i:03d}xx Kitchen", 10 + i * 1e-6, 10.0, None, f"555-{i:03d}") for i in range(200)]
+    found = link_entries(spark.createDataFrame(places, ENTRIES), spark.createDataFrame(places, PLACES)).collect()
+    assert all(r["entry_id"] == r[PLACE_ID] for r in found) and len(found) == 200
+    links = tables["possible_links"]
+    assert links.count() <= 5 * 200
+    assert links.agg({"pairs": "sum"}).first()[0] == 200 * 200
