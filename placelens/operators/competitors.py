@@ -4,33 +4,65 @@ Each distinct position of a target category looks for another one in cubes of th
 that suits its surroundings: the smallest of a ladder of cubes in which it isn't alone
 bounds how far away the nearest one can be. Positions that search at one size are alone in
 the next smaller cubes, so a crowded cube is read by a bounded number of them, and the work
-grows with the number of places, not with its square.
+grows with the number of places, not with its square. That smallest cube is found by sorting:
+in an order that keeps every cube's positions together, it is shared with the position before
+or after.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placelens.functions.columns import joined_labels
-from placelens.operators.geometry import EARTH_RADIUS, cube, distance, on_map, space_axes
+from placelens.operators.geometry import EARTH_RADIUS, distance, on_map, space_axes
 from placelens.operators.release import dedupe_release
 from placelens.schema import LABELS, PLACE_ID, TARGETS
 from placelens.sources.tables import publish
 
 # Cubes of 1 m, 4 m, 16 m and so on; the last two sizes hold the whole globe.
 LEVELS = 14
+# Positions are sorted within cubes that are this many sizes larger.
+STEPS = 5
+# Sizes searched in at most this many cubes lay out places in those cubes only.
+FEW_CUBES = 50_000
 SPOT = ["target", "latitude", "longitude"]
 
 
 def _open_places(places: DataFrame) -> DataFrame:
     """(target, place id, position) of every open place, once for each target in its labels."""
-    current = dedupe_release(places).where(F.col("date_closed").isNull() & on_map())
+    current = dedupe_release(places, [PLACE_ID, "latitude", "longitude", "date_closed", LABELS]).where(F.col("date_closed").isNull() & on_map())
     text = current.select(PLACE_ID, "latitude", "longitude", F.lower(joined_labels(LABELS)).alias("text"))
     targets = F.array(*[F.when(F.col("text").contains(t.lower()), F.lit(t)) for t in TARGETS])
     return text.select(F.explode(F.array_compact(targets)).alias("target"), PLACE_ID, "latitude", "longitude")
 
 
+def _with_shared_size(points: DataFrame, below: int = 0) -> DataFrame:
+    """Add ``level``, the smallest size of cube that the point shares with another one of its target.
+
+    x, y and z number the point's cube of size ``below``; the level is null if no other point exists.
+    """
+    order = sum(
+        F.shiftleft(F.shiftright(axis, 2 * step).bitwiseAND(3), 6 * step + 2 * i) for step in range(STEPS) for i, axis in enumerate("xyz")
+    )
+    group = ["target", "up_x", "up_y", "up_z"]
+    placed = points.withColumns({f"up_{axis}": F.shiftright(axis, 2 * STEPS) for axis in "xyz"} | {"place_in_order": order})
+    along = Window.partitionBy(*group).orderBy("place_in_order")
+    apart = F.least(*[F.col("place_in_order").bitwiseXOR(near("place_in_order").over(along)) for near in (F.lag, F.lead)])
+    level = F.coalesce(*[F.when(F.col("apart") < 64**step, below + step) for step in range(STEPS + 1)])
+    found = placed.withColumn("apart", apart).withColumn("level", level).drop("apart", "place_in_order")
+    if below + STEPS < LEVELS - 1:
+        cubes = found.select("target", *[F.col(f"up_{axis}").alias(axis) for axis in "xyz"]).distinct()
+        above = _with_shared_size(cubes, below + STEPS).select("target", *[F.col(axis).alias(f"up_{axis}") for axis in "xyz"], F.col("level").alias("above"))
+        found = found.join(above, group).withColumn("level", F.coalesce("level", "above")).drop("above")
+    return found.drop(*group[1:])
+
+
+def _cube_key(axes: list[Column]) -> Column:
+    """One number for a target's cube of one size."""
+    return F.xxhash64("target", "level", *axes)
+
+
 def nearest_competitors(places: DataFrame) -> DataFrame:
     """(target, place id, nearest_id, distance_m) for every open place of each target category.
 
@@ -40,40 +72,45 @@ def nearest_competitors(places: DataFrame) -> DataFrame:
     listed = publish(_open_places(places), spark, "open_places")
     spots = listed.groupBy(*SPOT).agg(F.min(PLACE_ID).alias("first"), F.max(PLACE_ID).alias("last"))
     axes = {name: axis + EARTH_RADIUS for name, axis in space_axes().items()}  # all of the globe above 0
-    spots = publish(spots.withColumns(axes), spark, "competitor_spots")
-
-    side = F.pow(F.lit(4.0), "level")
-    laid = spots.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1)))).withColumn("cube", cube(side))
-    shared = laid.where(F.col("level") < LEVELS - 1).groupBy("target", "level", "cube").count().where(F.col("count") > 1)
-    alone = spots.where(F.col("first") == F.col("last"))
-    own = laid.where(F.col("first") == F.col("last")).join(shared, ["target", "level", "cube"], "left_semi")
-    reach = own.groupBy(*SPOT).agg(F.min("level").alias("level"))
+    spots = spots.withColumns(axes).withColumns({a: F.floor(f"s{a}").cast("long") for a in "xyz"})
+    spots = publish(_with_shared_size(spots).withColumn("number", F.monotonically_increasing_id()), spark, "competitor_spots")
 
     # The nearest one is within the diagonal of that cube: search the next larger cubes in reach.
+    alone = spots.where(F.col("first") == F.col("last"))
     limit = F.pow(F.lit(4.0), F.col("level") - 1) * 3**0.5 * 1.001
-    corners = [
-        F.sequence(F.floor((F.col(f"s{a}") - limit) / side).cast("long"), F.floor((F.col(f"s{a}") + limit) / side).cast("long"))
-        for a in "xyz"
-    ]
-    asking = alone.join(reach, SPOT).withColumn("level", F.col("level") + 1)
-    for axis, numbers in zip("xyz", corners, strict=True):
-        asking = asking.withColumn(axis, F.explode(numbers))
-    asking = asking.select(
-        "target", "level", F.struct("x", "y", "z").alias("cube"), F.col("first").alias("asks"),
-        F.col("latitude").alias("lat"), F.col("longitude").alias("lng"),
+    side = F.pow(F.lit(4.0), "level")
+    asking = alone.where("level is not null").withColumn("level", F.col("level") + 1)
+    for a in "xyz":
+        reach = [F.floor((F.col(f"s{a}") + d) / side).cast("long") for d in (-limit, limit)]
+        asking = asking.withColumn(a, F.explode(F.sequence(*reach)))
+    beside = [F.greatest(F.col(a) * side - F.col(f"s{a}"), F.col(f"s{a}") - (F.col(a) + 1) * side, F.lit(0.0)) for a in "xyz"]
+    asking = asking.where(sum(gap * gap for gap in beside) <= limit * limit).select(
+        "level", _cube_key(["x", "y", "z"]).alias("cube"), F.col("number").alias("asks"), F.col("latitude").alias("lat"), F.col("longitude").alias("lng")
     )
     asking = publish(asking, spark, "competitor_searches")
-    # Places are laid out only in sizes that are searched: the largest cubes, which hold all of a target, hardly ever are.
-    searched = asking.select("target", "level").distinct()  # at most one row for each target and size
+
+    # Places are laid out only in sizes that are searched, and where few cubes are searched only in those.
+    searched = {r["level"]: r["count"] for r in asking.groupBy("level").count().collect()}  # at most one row for each size
+    few = [level for level, cubes in searched.items() if cubes <= FEW_CUBES]
+
+    def laid(levels: list[int]) -> DataFrame:
+        sizes = spots.withColumn("level", F.explode(F.array(*[F.lit(n) for n in levels]).cast("array<int>")))
+        return sizes.select(_cube_key([F.floor(F.col(f"s{a}") / side).cast("long") for a in "xyz"]).alias("cube"), "number", "latitude", "longitude")
+
+    wanted = F.broadcast(asking.where(F.col("level").isin(few)).select("cube").distinct())
+    others = laid([level for level in searched if level not in few]).unionByName(laid(few).join(wanted, "cube", "left_semi"))
+    metres = distance("lat", "lng", "latitude", "longitude")
     nearest = (
-        asking.join(laid.join(F.broadcast(searched), ["target", "level"], "left_semi"), ["target", "level", "cube"])
-        .where(F.col("asks") != F.col("first"))
-        .groupBy("target", F.col("asks").alias(PLACE_ID))
-        .agg(F.min(F.struct(distance("lat", "lng", "latitude", "longitude").alias("d"), F.col("first").alias("id"))).alias("near"))
+        asking.join(others, "cube")
+        .where(F.col("asks") != F.col("number"))
+        .select("asks", "number", metres.alias("metres"))
+        .groupBy("asks")
+        .agg(F.min("metres").alias("distance_m"), F.min_by("number", "metres").alias("near"))
     )
-    single = alone.select("target", F.col("first").alias(PLACE_ID)).join(nearest, ["target", PLACE_ID], "left")
+    named = nearest.join(spots.select(F.col("number").alias("near"), F.col("first").alias("nearest_id")), "near")
+    single = alone.join(named.withColumnRenamed("asks", "number"), "number", "left")
     crowded = listed.join(spots.where(F.col("first") != F.col("last")).select(*SPOT, "first", "last"), SPOT)
     other = F.when(F.col(PLACE_ID) == F.col("first"), F.col("last")).otherwise(F.col("first"))
-    return single.select("target", PLACE_ID, F.col("near.id").alias("nearest_id"), F.col("near.d").alias("distance_m")).unionByName(
+    return single.select("target", F.col("first").alias(PLACE_ID), "nearest_id", "distance_m").unionByName(
         crowded.select("target", PLACE_ID, other.alias("nearest_id"), F.lit(0.0).alias("distance_m"))
     )

@@ -112,3 +112,14 @@ def test_nearest_competitors_at_any_distance(spark):
     rows = make_places(spark, [(i, None, y, x) for i, y, x in at])
     labels = F.when(F.col("fsq_place_id") == "f", F.array(F.lit("Retail"), F.lit("CAFE"))).otherwise(F.array(F.lit("Cafe > Bar")))
     check_nearest(rows.withColumn("fsq_category_labels", labels))
+
+
+def test_the_smallest_shared_cube_is_found_by_sorting(spark):
+    at = [(0, 0, 0), (3, 0, 0), (4, 0, 0), (1023, 5, 5), (1024, 5, 5), (5_000_000, 7, 9), (12_000_000, 12_000_000, 3), (0, 0, 0)]
+    rows = spark.createDataFrame([("Cafe", i, *p) for i, p in enumerate(at)] + [("Bank", 99, 1, 1, 1)], "target string, i int, x long, y long, z long")
+    got = {r["i"]: r["level"] for r in competitors._with_shared_size(rows).collect()}
+
+    def level(a, b) -> int:
+        return next(n for n in range(14) if [v >> 2 * n for v in a] == [v >> 2 * n for v in b])
+
+    assert got == {i: min(level(p, q) for j, q in enumerate(at) if i != j) for i, p in enumerate(at)} | {99: None}
