@@ -123,3 +123,11 @@ def test_the_smallest_shared_cube_is_found_by_sorting(spark):
         return next(n for n in range(14) if [v >> 2 * n for v in a] == [v >> 2 * n for v in b])
 
     assert got == {i: min(level(p, q) for j, q in enumerate(at) if i != j) for i, p in enumerate(at)} | {99: None}
+
+
+def test_only_names_with_others_around_are_compared(spark, written):
+    tables = written(duplicates)
+    rows = [(f"far{i}", "Kiosk", 5.0 + i, 5.0) for i in range(50)] + [("a", "Stall", 5.0, 5.0), ("b", "Stall", 5.002, 5.0)]
+    got = duplicates.duplicate_listings(make_places(spark, rows)).collect()
+    assert {tuple(r) for r in got} == {("a", "a", 2), ("b", "a", 2)}
+    assert tables["repeated_names_nearby"].select("name").distinct().collect() == [("stall",)]
