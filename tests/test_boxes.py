@@ -15,7 +15,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from placelens.functions.columns import cell_index
-from placelens.operators import boxes
+from placelens.operators import boxes, grid
+from placelens.sources.tables import read_table
 
 # Coordinates on and near 0.01-degree edges, negative ones and a few off the grid.
 EDGES = [i / 100 for i in range(-6, 7)]
@@ -154,3 +155,13 @@ def test_cap_per_group_keeps_min_of_cap_and_size(spark, sizes, caps, copies):
             assert g not in got
         else:
             assert got[g] == (k, 1, k)
+
+
+def test_boxes_and_cells_are_never_broadcast(spark, sf0001):
+    places = read_table(spark, sf0001, "places")
+    kept = [grid.cell_stats_all_categories(places), grid.flagged_grid_rows(places, grid.cell_stats_all_categories(places))]
+    cells, rows = (spark.createDataFrame(t.collect(), t.schema) for t in kept)
+    box = spark.createDataFrame([("Cafe", -80.0, 80.0, None, None)], "target string, min_lat double, max_lat double, min_lng double, max_lng double")
+    found = grid.cell_stats_in_boxes(places, box, cells, ["target"], rows=rows, whole_tiles=cells)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
