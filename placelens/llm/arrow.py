@@ -35,26 +35,42 @@ def slices(batches: Iterable[pa.RecordBatch], rows: int = SLICE_ROWS) -> Iterato
             yield batch.slice(at, rows)
 
 
-_KEPT: dict[str, tuple[str, object]] = {}  # of this Python worker
+_KEPT: dict[str, object] = {}  # of this Python worker
 
 
-def kept_in_worker(name: str, version: str, build: Callable[[], object]) -> object:
-    """What ``build`` makes, kept between the tasks of a worker; one version of each name at a time."""
-    if name not in _KEPT or _KEPT[name][0] != version:
-        _KEPT[name] = (version, build())
-    return _KEPT[name][1]
+def let_go(version: str = "") -> None:
+    """Frees what a worker keeps, unless it is of ``version``."""
+    if version not in _KEPT:
+        _KEPT.clear()
+
+
+def kept_in_worker(version: str, build: Callable[[], object]) -> object:
+    """What ``build`` makes, kept between the tasks of a worker until it does another step.
+
+    Spark hands workers from one step to the next, so they would otherwise hold the objects of all of them.
+    """
+    let_go(version)
+    if version not in _KEPT:
+        _KEPT[version] = build()
+    return _KEPT[version]
 
 
 def map_slices(
-    df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], Iterable]], schema: str, rows: int = SLICE_ROWS
+    df: DataFrame,
+    make: Callable[[], Callable[[pa.RecordBatch], Iterable]],
+    schema: str,
+    rows: int = SLICE_ROWS,
+    version: str = "",
 ) -> DataFrame:
     """Apply a function to slices of ``df``; ``make`` builds it once in each task.
 
-    The function returns the output columns in the order of ``schema``.
+    The function returns the output columns in the order of ``schema``. ``version`` is that
+    of what ``make`` keeps in the workers, if anything.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = arrow_schema(schema)
+        let_go(version)
         apply = make()
         for part in slices(batches, rows):
             yield pa.record_batch([pa.array(c, f.type) for c, f in zip(apply(part), out, strict=True)], schema=out)

@@ -109,13 +109,18 @@ class Encoder:
         self.seen: dict[str, bytes] = {}
         self.seen_pieces: dict[str, bytes] = {}
 
-    def _encode_piece(self, piece: str) -> bytes:
+    def _merged(self, piece: str) -> bytes:
         ids = merge_piece(piece.encode(), self.ranks)
-        return self._remember(self.seen_pieces, piece, struct.pack(f"<{len(ids)}I", *ids))
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _encode_piece(self, piece: str) -> bytes:
+        return self._remember(self.seen_pieces, piece, self._merged(piece))
 
     def _encode_word(self, word: str) -> bytes:
-        seen = self.seen_pieces.get
-        return self._remember(self.seen, word, b"".join([seen(p) or self._encode_piece(p) for p in self.pieces(word)]))
+        seen, pieces = self.seen_pieces.get, self.pieces(word)
+        if len(pieces) == 1:  # remembered once, as a word
+            return self._remember(self.seen, word, seen(pieces[0]) or self._merged(pieces[0]))
+        return self._remember(self.seen, word, b"".join([seen(p) or self._encode_piece(p) for p in pieces]))
 
     @staticmethod
     def _remember(seen: dict[str, bytes], text: str, ids: bytes) -> bytes:
@@ -147,7 +152,7 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], keep_ids: bool =
     version = uuid.uuid4().hex
 
     def make():
-        encoder = kept_in_worker("bpe encoder", version, lambda: Encoder(shared.value))
+        encoder = kept_in_worker(version, lambda: Encoder(shared.value))
 
         def apply(batch: pa.RecordBatch):
             counts, ids_sha, text_sha, packed = [], [], [], []
@@ -163,4 +168,4 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], keep_ids: bool =
         return apply
 
     schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string" + ", token_ids binary" * keep_ids
-    return map_slices(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), make, schema)
+    return map_slices(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), make, schema, version=version)

@@ -308,10 +308,10 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
     return fit([(r["text"], r["lang"]) for r in sorted(rows, key=lambda r: (r["key"], r["lang"]))])
 
 
-def _shared_labeller(docs: DataFrame, model: LanguageModel, judge: bool = False) -> Callable[[], Labeller]:
-    """Sends the model to the workers; the function returned builds a worker's labeller once."""
+def _shared_labeller(docs: DataFrame, model: LanguageModel, judge: bool = False) -> tuple[Callable[[], Labeller], str]:
+    """Sends the model to the workers; the function returned builds a worker's labeller once, of the version returned."""
     shared, version = docs.sparkSession.sparkContext.broadcast(model), uuid.uuid4().hex
-    return lambda: kept_in_worker("language labeller", version, lambda: Labeller(shared.value, judge))
+    return lambda: kept_in_worker(version, lambda: Labeller(shared.value, judge)), version
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -320,7 +320,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A null text, or one without letters, is ``und`` with score 0. Repeated rows are
     answered alike; extra columns are ignored.
     """
-    labeller_of = _shared_labeller(docs, model)
+    labeller_of, version = _shared_labeller(docs, model)
 
     def make():
         labeller = labeller_of()
@@ -333,7 +333,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return apply
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return map_slices(rows, make, "doc_id long, lang_pred string, score double", SLICE_ROWS)
+    return map_slices(rows, make, "doc_id long, lang_pred string, score double", SLICE_ROWS, version)
 
 
 def best_language(shares: np.ndarray, languages: list[str]) -> tuple[list[str], np.ndarray]:
@@ -351,7 +351,8 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_share: float = 0.
     are kept when in doubt. The default share keeps texts that switch between two or three languages.
     A string column ``lang``, where there is one, gets the language found where it is null.
     """
-    labeller_of, at = _shared_labeller(docs, model, judge=True), docs.columns.index("text")
+    labeller_of, _ = _shared_labeller(docs, model, judge=True)
+    at = docs.columns.index("text")
     named = docs.columns.index("lang") if ("lang", "string") in docs.dtypes else None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
