@@ -157,11 +157,9 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
 
     A null text counts as empty. Of repeated rows, and of equal texts without an id, one stays.
     """
-    # Written first, so that Spark knows its size and broadcasts it while it is small; only
-    # texts that have copies are then shuffled.
-    copied = publish(exact_duplicates(docs).where("group_size > 1").select(F.col("text_sha256").alias("digest")).distinct(), docs.sparkSession, "copied_texts")
     lowered = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    rows = docs.select(F.sha2(lowered, 256).alias("digest"), F.struct("*").alias("row"))
-    best = F.max_by("row", F.struct(F.col("row.doc_id").isNotNull(), "row.doc_id")).alias("row")
-    one_of_each = rows.join(copied, "digest", "left_semi").groupBy("digest").agg(best)
-    return rows.join(copied, "digest", "left_anti").unionByName(one_of_each).select("row.*")
+    # Text and id together, so that the copies of a text spread over the tasks. The join and
+    # the choice among repeated rows share this key: whole texts are shuffled only once.
+    rows = docs.select(F.concat_ws(":", F.sha2(lowered, 256), "doc_id").alias("key"), F.struct("*").alias("row"))
+    kept = exact_duplicates(docs).where("kept").select(F.concat_ws(":", "text_sha256", "doc_id").alias("key"))
+    return rows.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
 
 from placelens.llm import exact_dedup
 
@@ -71,3 +72,15 @@ def test_removed_documents_take_their_copies_out(spark):
     digests = exact_dedup.text_digests(docs)
     live = exact_dedup.live_digests(digests, digests.where("doc_id in (1, 3)")).collect()
     assert sorted((r["keep_id"], r["copies"]) for r in live) == [(2, 1), (4, 1)]
+
+
+def test_whole_texts_are_shuffled_once(spark, capsys):
+    docs = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b")], "doc_id long, text string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables that are too large for it
+    try:
+        exact_dedup.drop_exact_duplicates(docs).explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    shuffles = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert sum("row#" in columns for columns in shuffles) == 1
