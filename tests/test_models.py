@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml import Estimator
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, data_root
 from placelens.operators import ml, model_batches
 from placelens.operators.grid import cell_stats_all_categories
 from placelens.plans import models, reference_sql
-from placelens.schema import MODES
+from placelens.schema import FEATURES, MODES
 from placelens.sources.tables import read_table
 
 WITH_SQL = {
@@ -106,6 +108,32 @@ def test_many_models_follow_their_labels(spark, scale):
         assert min(one["importances"]) >= 0 and abs(sum(one["importances"]) - (model != "equal")) < 1e-9
 
 
+def test_models_share_trees_and_equal_models_fitted_alone(spark, monkeypatch):
+    """Thirty small models take one fit for each tree, not one for each model, and none reads another's cells."""
+    trees, fits, fit = 4, [], Estimator.fit
+    # Made-up counts: each model has its own mix of 40 cells.
+    number, cell = F.floor(F.col("id") / 40), F.col("id") % 40
+    counts = {"activity": 3 + cell * (number + 1) % 23, "synergy": cell * cell % (number + 5), "target_density": cell % 3}
+    training = spark.range(30 * 40).select(
+        F.format_string("area %02d", number).alias("model"),
+        F.element_at(F.array(*[F.lit(m) for m in MODES]), (number % 3 + 1).cast("int")).alias("mode"),
+        *[value.cast("long").alias(name) for name, value in counts.items()],
+    )
+    monkeypatch.setattr(Estimator, "fit", lambda self, *args: fits.append(self) or fit(self, *args))
+    fitted = model_batches.fit_models(training, trees).toPandas()
+    assert len(fits) <= trees
+    assert fitted["model"].nunique() == 30
+    for model in ("area 00", "area 16", "area 29"):
+        rows = ml.with_features(training.where(F.col("model") == model).groupBy("mode", *model_batches.COUNTS).agg(F.count("*").alias("cells")))
+        rows = rows.withColumn("label", ml.label_expr(rows.first()["mode"]))
+        vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows).coalesce(1)
+        alone = ml.tree_regressor(trees).setWeightCol("cells").fit(vectors).transform(vectors).toPandas()
+        both = alone.merge(fitted[fitted["model"] == model], on=model_batches.COUNTS, suffixes=("_alone", ""))
+        assert len(both) == len(alone)
+        kept = both["prediction_alone"].clip(both["label"].min(), both["label"].max())
+        assert both["prediction"].to_numpy() == pytest.approx(kept.to_numpy(), abs=1e-6)
+
+
 def test_recommend_all_models_rank_training_cells(spark):
     places = read_table(spark, f"{data_root()}/sf0.01", "places")
     tops = model_batches.ml_recommend_all(places).collect()
