@@ -131,6 +131,7 @@ def test_models_share_trees_and_equal_models_fitted_alone(spark, monkeypatch):
         both = alone.merge(fitted[fitted["model"] == model], on=model_batches.COUNTS, suffixes=("_alone", ""))
         assert len(both) == len(alone)
         kept = both["prediction_alone"].clip(both["label"].min(), both["label"].max())
+        assert both["prediction"].between(both["label"].min(), both["label"].max()).all()
         assert both["prediction"].to_numpy() == pytest.approx(kept.to_numpy(), abs=1e-6)
 
 
