nearest_competitors: keep one row for each search instead of one for each cube

Symptom: nearest_competitors read 26 times as many rows as the place table has and wrote several times its input to disk.
Evidence: Every position was written once for each of the five to six cubes it searched, and that table was read three times: 13 of the 21.7 million rows read over 0.10 GB. The search radius came from the cube size, not from a real neighbour.
Fix: Positions take their radius from the next one in sorted order and are stored once; cubes are worked out where they are joined. The few searches of the rarest cube sizes, at most 20,000, are broadcast, so places aren't shuffled for those sizes. Labels are reduced to targets before repeated places are merged.
Effect: at 1 GB of input CPU 2062 -> 1274 s, shuffle 6.93 -> 5.32 GB, spill 0.00 -> 0.00 GB, read 4.06 -> 2.86 GB, longest task 32 -> 16 s, peak JVM execution memory of a task 403 -> 319 MB; at 6 GB of input CPU 11214 -> 5221 s, shuffle 41.69 -> 32.73 GB, spill 0.00 -> 0.00 GB, read 23.67 -> 16.33 GB, longest task 67 -> 30 s, peak JVM execution memory of a task 839 -> 453 MB; with hot keys, at 1 GB of input CPU 1778 -> 1224 s, shuffle 6.93 -> 5.32 GB, spill 0.00 -> 0.00 GB, read 4.06 -> 2.86 GB, longest task 30 -> 18 s, peak JVM execution memory of a task 403 -> 319 MB.

@@ -1,16 +1,16 @@
 """The nearest competitor of every open place, however far away it is.
 
-Each distinct position of a target category looks for another one in cubes of the size
-that suits its surroundings: the smallest of a ladder of cubes in which it isn't alone
-bounds how far away the nearest one can be. Positions that search at one size are alone in
-the next smaller cubes, so a crowded cube is read by a bounded number of them, and the work
-grows with the number of places, not with its square. That smallest cube is found by sorting:
-in an order that keeps every cube's positions together, it is shared with the position before
-or after.
+Positions of a target category are sorted so that every cube's positions stay together; the
+distance to the one before or after bounds how far away the nearest one can be. Each position
+then searches the cubes within that reach, in the size of cube that suits it. Positions that
+search far are far from each other, so a crowded cube is read by a bounded number of them, and
+the work grows with the number of places, not with its square.
 """
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,23 +24,24 @@ from placelens.sources.tables import publish
 LEVELS = 14
 # Positions are sorted within cubes that are this many sizes larger.
 STEPS = 5
-# Sizes searched in at most this many cubes lay out places in those cubes only.
-FEW_CUBES = 50_000
+# So many searches, those of the rarest sizes, are sent to every task instead of being shuffled.
+FEW_SEARCHES = 20_000
 SPOT = ["target", "latitude", "longitude"]
 
 
 def _open_places(places: DataFrame) -> DataFrame:
     """(target, place id, position) of every open place, once for each target in its labels."""
-    current = dedupe_release(places, [PLACE_ID, "latitude", "longitude", "date_closed", LABELS]).where(F.col("date_closed").isNull() & on_map())
-    text = current.select(PLACE_ID, "latitude", "longitude", F.lower(joined_labels(LABELS)).alias("text"))
-    targets = F.array(*[F.when(F.col("text").contains(t.lower()), F.lit(t)) for t in TARGETS])
-    return text.select(F.explode(F.array_compact(targets)).alias("target"), PLACE_ID, "latitude", "longitude")
+    text = places.withColumn("text", F.lower(joined_labels(LABELS)))
+    found = text.withColumn("targets", F.array_compact(F.array(*[F.when(F.col("text").contains(t.lower()), F.lit(t)) for t in TARGETS])))
+    current = dedupe_release(found, [PLACE_ID, "latitude", "longitude", "date_closed", "targets"]).where(F.col("date_closed").isNull() & on_map())
+    return current.select(F.explode("targets").alias("target"), PLACE_ID, "latitude", "longitude")
 
 
 def _with_shared_size(points: DataFrame, below: int = 0) -> DataFrame:
-    """Add ``level``, the smallest size of cube that the point shares with another one of its target.
+    """Add ``level``, the smallest size of cube that the point shares with another one of its target,
+    and ``reach``, a distance in metres within which another one lies.
 
-    x, y and z number the point's cube of size ``below``; the level is null if no other point exists.
+    x, y and z number the point's cube of size ``below``; both are null if no other point exists.
     """
     order = sum(
         F.shiftleft(F.shiftright(axis, 2 * step).bitwiseAND(3), 6 * step + 2 * i) for step in range(STEPS) for i, axis in enumerate("xyz")
@@ -48,13 +49,18 @@ def _with_shared_size(points: DataFrame, below: int = 0) -> DataFrame:
     group = ["target", "up_x", "up_y", "up_z"]
     placed = points.withColumns({f"up_{axis}": F.shiftright(axis, 2 * STEPS) for axis in "xyz"} | {"place_in_order": order})
     along = Window.partitionBy(*group).orderBy("place_in_order")
-    apart = F.least(*[F.col("place_in_order").bitwiseXOR(near("place_in_order").over(along)) for near in (F.lag, F.lead)])
+    placed = placed.withColumns({name: beside(F.struct("place_in_order", *"xyz")).over(along) for name, beside in (("last", F.lag), ("next", F.lead))})
+    apart = F.least(*[F.col("place_in_order").bitwiseXOR(F.col(f"{b}.place_in_order")) for b in ("last", "next")])
+    cubes_away = F.least(*[F.sqrt(sum(F.pow(F.col(a) - F.col(f"{b}.{a}"), F.lit(2.0)) for a in "xyz")) for b in ("last", "next")])
     level = F.coalesce(*[F.when(F.col("apart") < 64**step, below + step) for step in range(STEPS + 1)])
-    found = placed.withColumn("apart", apart).withColumn("level", level).drop("apart", "place_in_order")
+    reach = (cubes_away + 3**0.5) * 4.0**below  # each of the two is anywhere in its cube
+    found = placed.withColumns({"apart": apart, "reach": reach}).withColumn("level", level).drop("apart", "place_in_order", "last", "next")
     if below + STEPS < LEVELS - 1:
         cubes = found.select("target", *[F.col(f"up_{axis}").alias(axis) for axis in "xyz"]).distinct()
-        above = _with_shared_size(cubes, below + STEPS).select("target", *[F.col(axis).alias(f"up_{axis}") for axis in "xyz"], F.col("level").alias("above"))
-        found = found.join(above, group).withColumn("level", F.coalesce("level", "above")).drop("above")
+        above = _with_shared_size(cubes, below + STEPS).withColumnsRenamed(
+            {axis: f"up_{axis}" for axis in "xyz"} | {"level": "level_above", "reach": "reach_above"}
+        )
+        found = found.join(above, group).withColumns({c: F.coalesce(c, f"{c}_above") for c in ("level", "reach")}).drop("level_above", "reach_above")
     return found.drop(*group[1:])
 
 
@@ -70,46 +76,48 @@ def nearest_competitors(places: DataFrame) -> DataFrame:
     """
     spark = places.sparkSession
     listed = publish(_open_places(places), spark, "open_places")
-    spots = listed.groupBy(*SPOT).agg(F.min(PLACE_ID).alias("first"), F.max(PLACE_ID).alias("last"))
+    # ``last`` is null where only one place stands.
+    spots = listed.groupBy(*SPOT).agg(F.min(PLACE_ID).alias("first"), F.nullif(F.max(PLACE_ID), F.min(PLACE_ID)).alias("last"))
+    spots = publish(spots.withColumn("number", F.monotonically_increasing_id()), spark, "competitor_spots")
+    alone = F.col("first").isNotNull() & F.col("last").isNull()
     axes = {name: axis + EARTH_RADIUS for name, axis in space_axes().items()}  # all of the globe above 0
-    spots = spots.withColumns(axes).withColumns({a: F.floor(f"s{a}").cast("long") for a in "xyz"})
-    spots = publish(_with_shared_size(spots).withColumn("number", F.monotonically_increasing_id()), spark, "competitor_spots")
-
-    # The nearest one is within the diagonal of that cube: search the next larger cubes in reach.
-    alone = spots.where(F.col("first") == F.col("last"))
-    limit = F.pow(F.lit(4.0), F.col("level") - 1) * 3**0.5 * 1.001
-    side = F.pow(F.lit(4.0), "level")
-    asking = alone.where("level is not null").withColumn("level", F.col("level") + 1)
+    points = spots.select(*SPOT, "number", alone.alias("alone"))
+    points = points.withColumns(axes).withColumns({a: F.floor(f"s{a}").cast("long") for a in "xyz"}).drop(*axes)
+    sized = _with_shared_size(points).where("level is not null").withColumn("level", F.ceil(F.log(4.0, 2 * F.col("reach"))).cast("int"))
+    sized = publish(sized.select(*SPOT, "number", "alone", "level", "reach"), spark, "competitor_searches").withColumns(axes)
+
+    # A search meets the cubes within its reach, of a size that is at least twice as wide.
+    side, reach = F.pow(F.lit(4.0), "level"), F.col("reach")
+    asking = sized.where("alone")
     for a in "xyz":
-        reach = [F.floor((F.col(f"s{a}") + d) / side).cast("long") for d in (-limit, limit)]
-        asking = asking.withColumn(a, F.explode(F.sequence(*reach)))
+        asking = asking.withColumn(a, F.explode(F.sequence(*[F.floor((F.col(f"s{a}") + d) / side).cast("long") for d in (-reach, reach)])))
     beside = [F.greatest(F.col(a) * side - F.col(f"s{a}"), F.col(f"s{a}") - (F.col(a) + 1) * side, F.lit(0.0)) for a in "xyz"]
-    asking = asking.where(sum(gap * gap for gap in beside) <= limit * limit).select(
+    asking = asking.where(sum(gap * gap for gap in beside) <= reach * reach).select(
         "level", _cube_key(["x", "y", "z"]).alias("cube"), F.col("number").alias("asks"), F.col("latitude").alias("lat"), F.col("longitude").alias("lng")
     )
-    asking = publish(asking, spark, "competitor_searches")
 
-    # Places are laid out only in sizes that are searched, and where few cubes are searched only in those.
-    searched = {r["level"]: r["count"] for r in asking.groupBy("level").count().collect()}  # at most one row for each size
-    few = [level for level, cubes in searched.items() if cubes <= FEW_CUBES]
+    # Places are laid out only in sizes that are searched, and shuffled only where more than a few search.
+    searches = {r["level"]: r["count"] for r in sized.where("alone").groupBy("level").count().collect()}  # at most one row for each size
+    rarest = sorted(searches, key=searches.get)
+    few = [level for level, total in zip(rarest, accumulate(searches[n] for n in rarest), strict=True) if total <= FEW_SEARCHES]
 
-    def laid(levels: list[int]) -> DataFrame:
-        sizes = spots.withColumn("level", F.explode(F.array(*[F.lit(n) for n in levels]).cast("array<int>")))
-        return sizes.select(_cube_key([F.floor(F.col(f"s{a}") / side).cast("long") for a in "xyz"]).alias("cube"), "number", "latitude", "longitude")
+    def met(levels: list[int], searching: DataFrame) -> DataFrame:
+        laid = sized.withColumn("level", F.explode(F.array(*[F.lit(n) for n in levels]).cast("array<int>")))
+        cubes = _cube_key([F.floor(F.col(f"s{a}") / side).cast("long") for a in "xyz"])
+        return laid.select(cubes.alias("cube"), "number", "latitude", "longitude").join(searching.drop("level"), "cube")
 
-    wanted = F.broadcast(asking.where(F.col("level").isin(few)).select("cube").distinct())
-    others = laid([level for level in searched if level not in few]).unionByName(laid(few).join(wanted, "cube", "left_semi"))
+    rare = F.col("level").isin(few)
+    pairs = met([n for n in rarest if n not in few], asking.where(~rare)).unionByName(met(few, F.broadcast(asking.where(rare))))
     metres = distance("lat", "lng", "latitude", "longitude")
     nearest = (
-        asking.join(others, "cube")
-        .where(F.col("asks") != F.col("number"))
+        pairs.where(F.col("asks") != F.col("number"))
         .select("asks", "number", metres.alias("metres"))
         .groupBy("asks")
         .agg(F.min("metres").alias("distance_m"), F.min_by("number", "metres").alias("near"))
     )
-    named = nearest.join(spots.select(F.col("number").alias("near"), F.col("first").alias("nearest_id")), "near")
-    single = alone.join(named.withColumnRenamed("asks", "number"), "number", "left")
-    crowded = listed.join(spots.where(F.col("first") != F.col("last")).select(*SPOT, "first", "last"), SPOT)
+    single = spots.where(alone).join(nearest.withColumnRenamed("asks", "number"), "number", "left")
+    single = single.join(spots.select(F.col("number").alias("near"), F.col("first").alias("nearest_id")), "near", "left")
+    crowded = listed.join(spots.where("last is not null").select(*SPOT, "first", "last"), SPOT)
     other = F.when(F.col(PLACE_ID) == F.col("first"), F.col("last")).otherwise(F.col("first"))
     return single.select("target", F.col("first").alias(PLACE_ID), "nearest_id", "distance_m").unionByName(
         crowded.select("target", PLACE_ID, other.alias("nearest_id"), F.lit(0.0).alias("distance_m"))

@@ -125,6 +125,34 @@ def test_the_smallest_shared_cube_is_found_by_sorting(spark):
     assert got == {i: min(level(p, q) for j, q in enumerate(at) if i != j) for i, p in enumerate(at)} | {99: None}
 
 
+def test_places_without_an_id_are_competitors_without_an_answer(spark):
+    rows = make_places(spark, [("a", None, 1.0, 1.0), (None, None, 1.0, 1.001), ("b", None, 1.0, 1.01), ("b", None, 1.0, 1.01)])
+    got = competitors.nearest_competitors(rows.withColumn("fsq_category_labels", F.array(F.lit("Cafe"), F.lit(None)))).collect()
+    assert {r["fsq_place_id"]: (r["nearest_id"], round(r["distance_m"])) for r in got} == {"a": (None, 111), "b": (None, 1001)}
+
+
+def test_another_position_lies_within_reach(spark):
+    at = [(0, 0, 0), (3, 0, 0), (1023, 5, 5), (1024, 5, 5), (5_000_000, 7, 9), (12_000_000, 12_000_000, 3), (12_000_000, 12_003_000, 3)]
+    rows = spark.createDataFrame([("Cafe", i, *p) for i, p in enumerate(at)] + [("Bank", 99, 1, 1, 1)], "target string, i int, x long, y long, z long")
+    reach = {r["i"]: r["reach"] for r in competitors._with_shared_size(rows).collect()}
+    assert reach.pop(99) is None
+    assert all(reach[i] > min(math.dist(p, q) for j, q in enumerate(at) if i != j) for i, p in enumerate(at))
+    assert reach[2] < 3 * 1024 and reach[4] > 1_000_000
+
+
+def test_searches_are_kept_once_for_each_position(spark, sf0001, written):
+    tables = written(competitors)
+    competitors.nearest_competitors(read_table(spark, sf0001, "places")).count()
+    positions = tables["open_places"].select(*competitors.SPOT).distinct().count()
+    assert 0 < tables["competitor_searches"].count() <= positions
+
+
+@pytest.mark.parametrize("few", [0, 300])
+def test_nearest_competitors_by_shuffled_and_sent_searches(spark, sf0001, monkeypatch, few):
+    monkeypatch.setattr(competitors, "FEW_SEARCHES", few)
+    check_nearest(read_table(spark, sf0001, "places"))
+
+
 def test_only_names_with_others_around_are_compared(spark, written):
     tables = written(duplicates)
     rows = [(f"far{i}", "Kiosk", 5.0 + i, 5.0) for i in range(50)] + [("a", "Stall", 5.0, 5.0), ("b", "Stall", 5.002, 5.0)]
