adaptive_cells: settle six levels with one shuffle instead of a row for each level

Symptom: adaptive_cells shuffled 4.5 times its input and broadcast a list of split cells that grows with the number of places.
Evidence: Every place was copied to all 23 levels before counting, and the 4.5 million cells found were written and read twice to keep 22,556 of them.
Fix: Places are grouped by a cell six levels up, which holds at most 4,096 of the smaller cells; one sort then counts all levels in between. Cells that are split go on as a single count, so groups stay small at every step. The join with the split cells and its broadcast are gone.
Effect: at 1 GB of input CPU 716 -> 401 s, shuffle 3.94 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.39 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 705 -> 453 MB; at 6 GB of input CPU 3952 -> 962 s, shuffle 16.49 -> 2.27 GB, spill 5.10 -> 0.00 GB, read 4.21 -> 2.30 GB, longest task 172 -> 21 s, peak JVM execution memory of a task 1804 -> 1376 MB; with hot keys, at 1 GB of input CPU 880 -> 381 s, shuffle 3.94 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.39 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 705 -> 453 MB.

@@ -1,8 +1,15 @@
-"""Cells that are small downtown and wide in the country: the map halved both ways until few places are left."""
+"""Cells that are small downtown and wide in the country: the map halved both ways until few places are left.
+
+Places are counted in the smallest cells first. A few levels at a time, the cells inside one
+larger cell are then counted together: their number is bounded, so all these levels are settled
+by one shuffle and one sort, and no row is made for each place and level.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placelens.functions.columns import any_of
@@ -11,6 +18,10 @@ from placelens.operators.grid import grid_rows, synergy_terms, with_term_flags
 from placelens.schema import term_column
 from placelens.sources.tables import publish
 
+# Levels that are settled together: a cell holds at most 4 ** STEPS cells that are so many levels below it.
+STEPS = 6
+COUNTS = ["activity", "synergy", "target_density"]
+
 
 def _part(c: str, low: float, width: float, levels: int) -> Column:
     """Which of 2 ** ``levels`` equal parts holds the coordinate; the last one includes its upper bound."""
@@ -20,6 +31,37 @@ def _part(c: str, low: float, width: float, levels: int) -> Column:
     return (guess + F.when(F.col(c) < start, -1).when((F.col(c) >= start + step) & (guess < last), 1).otherwise(0)).cast("long")
 
 
+def _unsplit_cells(smallest: DataFrame, most: int, levels: int) -> DataFrame:
+    """Level, x and y within the level, counts and suburb of every cell that holds places and isn't split."""
+    sums = [F.sum(n).alias(n) for n in COUNTS]
+    suburb = F.min(F.when(F.col("locality").isNotNull(), F.struct((-F.col("activity")).alias("n"), "locality")))["locality"]
+    around, found, rows = ["around_x", "around_y"], [], smallest
+    for high in range(levels, 0, -STEPS) or [0]:
+        low = max(high - STEPS, 0)
+        up = {f"around_{c}": F.shiftright(c, high - low) for c in "xy"}
+        rows = rows.repartition(*up.values()).withColumns(up)
+
+        # Each level's cells are told apart by which quarter of the cell above they are, so one sort serves every level.
+        quarters = {f"quarter{n}": 2 * F.shiftright("y", high - n).bitwiseAND(1) + F.shiftright("x", high - n).bitwiseAND(1) for n in range(low + 1, high + 1)}
+        counted = rows.withColumns(quarters).sortWithinPartitions(*around, *quarters)
+        for n in range(high, low - 1, -1):
+            cell = Window.partitionBy(*around, *[f"quarter{m}" for m in range(low + 1, n + 1)])
+            counted = counted.withColumn(f"places{n}", F.sum("activity").over(cell))
+        unsplit = [F.when(F.col(f"places{n}") <= most, n) for n in range(low, high + 1)]
+        level = F.coalesce(*unsplit, F.lit(levels if high == levels else None).cast("int"))
+        settled = counted.withColumn("level", level).where(F.col("level") > low if low else F.col("level").isNotNull())
+        cell = [*around, "level", "x", "y"]
+        settled = settled.withColumns({c: F.expr(f"shiftright({c}, {high} - level)") for c in "xy"}).groupBy(*cell, "locality").agg(*sums)
+        found.append(settled.groupBy(*cell).agg(*sums, suburb.alias("suburb")).drop(*around))
+
+        # The larger cells go on: one that is split only as a count, any other with its few localities.
+        # x and y are kept until the end, so that both uses of these rows share one shuffle.
+        few = F.sum("activity").over(Window.partitionBy(*around)) <= most
+        rows = rows.withColumn("locality", F.when(few, F.col("locality"))).groupBy(*around, "locality").agg(F.min("x").alias("x"), F.min("y").alias("y"), *sums)
+        rows = rows.select(*[F.shiftright(c, high - low).alias(c) for c in "xy"], "locality", *COUNTS)
+    return reduce(DataFrame.unionByName, found)
+
+
 def adaptive_cells(places: DataFrame, target: str = "Cafe", most: int = 100, levels: int = 22) -> DataFrame:
     """Level, bounds and statistics of every cell that holds places and isn't split.
 
@@ -37,16 +79,7 @@ def adaptive_cells(places: DataFrame, target: str = "Cafe", most: int = 100, lev
     ]
     # Places in one smallest cell are one row from here on, so a crowded point costs no more than any other.
     smallest = publish(flags.groupBy("x", "y", "locality").agg(*counts), spark, "smallest_cells")
-    names = ["activity", "synergy", "target_density"]
-    above = smallest.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(levels))))
-    keys = [F.expr(f"shiftright({c}, {levels} - level)").alias(c) for c in "xy"]
-    of_locality = above.groupBy("level", *keys, "locality").agg(*[F.sum(n).alias(n) for n in names])
-    suburb = F.min(F.when(F.col("locality").isNotNull(), F.struct((-F.col("activity")).alias("n"), "locality")))["locality"]
-    cells = publish(of_locality.groupBy("level", "x", "y").agg(suburb.alias("suburb"), *[F.sum(n).alias(n) for n in names]), spark, "nested_cells")
-    split = (F.col("activity") > most) & (F.col("level") < levels)
-    parents = cells.where(split).select((F.col("level") + 1).alias("level"), F.col("x").alias("px"), F.col("y").alias("py"))
-    inner = cells.where(~split).withColumns({"px": F.shiftright("x", 1), "py": F.shiftright("y", 1)})
-    whole = inner.where("level = 0").unionByName(inner.join(parents, ["level", "px", "py"], "left_semi"))
+    whole = _unsplit_cells(smallest, most, levels)
 
     def bound(c: str, low: float, width: float, more: int) -> Column:
         return low + (F.col(c) + more) * (F.lit(width) / F.pow(F.lit(2.0), "level"))
@@ -57,6 +90,6 @@ def adaptive_cells(places: DataFrame, target: str = "Cafe", most: int = 100, lev
         bound("y", -90.0, 180.0, 1).alias("max_lat"),
         bound("x", -180.0, 360.0, 0).alias("min_lng"),
         bound("x", -180.0, 360.0, 1).alias("max_lng"),
-        *names,
+        *COUNTS,
         "suburb",
     )

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from functools import cache
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import data_root
 from placelens.operators import adaptive, coverage, trade_areas
@@ -127,12 +128,12 @@ def test_hot_spots_equal_the_plain_statistic(spark, scale):
     assert "hot" in {v[2] for v in got.values()}
 
 
-@pytest.mark.parametrize(("scale", "most"), [("sf0.001", 20), ("odd", 100)])
-def test_adaptive_cells_equal_plain_splitting(spark, scale, most):
+@pytest.mark.parametrize(("scale", "most", "levels"), [("sf0.001", 20, 22), ("odd", 100, 22), ("sf0.001", 20, 11), ("sf0.001", 10**6, 22)])
+def test_adaptive_cells_equal_plain_splitting(spark, scale, most, levels):
     expected = {}
 
     def split(rows, level, south, north, west, east):
-        if len(rows) > most and level < 22:
+        if len(rows) > most and level < levels:
             lat, lng = (south + north) / 2, (west + east) / 2
             for up in (False, True):
                 for right in (False, True):
@@ -143,10 +144,25 @@ def test_adaptive_cells_equal_plain_splitting(spark, scale, most):
             expected[level, south, north, west, east] = (*counts, main_suburb(rows))
 
     split(plain_rows(spark, scale), 0, -90.0, 90.0, -180.0, 180.0)
-    got = adaptive.adaptive_cells(read_table(spark, f"{data_root()}/{scale}", "places"), most=most).collect()
+    got = adaptive.adaptive_cells(read_table(spark, f"{data_root()}/{scale}", "places"), most=most, levels=levels).collect()
     assert {tuple(r)[:5]: tuple(r)[5:] for r in got} == expected
 
 
+def test_adaptive_cells_of_one_crowded_point(spark):
+    # Made-up places: a crowd at one point, partly without a locality, and one place far away.
+    rows = [(10.0, 10.0, ["Mill", None, "Abbey"][i % 3]) for i in range(300)] + [(-45.0, -90.0, None)]
+    places = spark.createDataFrame(rows, "latitude double, longitude double, locality string").withColumn("fsq_category_labels", F.array(F.lit("Cafe")))
+    got = {(r["level"], r["activity"], r["target_density"], r["suburb"]) for r in adaptive.adaptive_cells(places).collect()}
+    assert got == {(22, 300, 300, "Abbey"), (1, 1, 1, None)}
+
+
+def test_adaptive_cells_write_no_row_for_each_level(spark, sf0001, written):
+    tables = written(adaptive)
+    places = read_table(spark, sf0001, "places")
+    adaptive.adaptive_cells(places).collect()
+    assert 0 < sum(t.count() for t in tables.values()) <= places.count()
+
+
 def test_trade_areas(spark):
     # Made-up outlines over the busiest block, one far out at sea, and corners on places.
     rows = plain_rows(spark, "sf0.01", False)
